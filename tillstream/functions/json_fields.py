@@ -77,7 +77,11 @@ def is_finite(d: Column) -> Column:
 
 def as_integral(x: Column, kind: Column) -> Column:
     """The number as bigint when it is a whole number in range, else null."""
-    d = as_double(x, kind)
+    return integral_from_double(x, as_double(x, kind))
+
+
+def integral_from_double(x: Column, d: Column) -> Column:
+    """As ``as_integral``, given the member's double value ``d``."""
     whole = is_finite(d) & (d == F.floor(d)) & (F.abs(d) < F.lit(_LONG_MAX))
     return F.when(whole, F.try_variant_get(x, "$", "bigint"))
 

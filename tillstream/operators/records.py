@@ -21,6 +21,18 @@ QUARANTINE_REASONS = (
 USABLE_AMOUNT_KINDS = ("absent", "null", "number")
 
 
+def _type_sql(n: str) -> str:
+    m, sch = f"_m_{n}", f"_s_{n}"
+    return (f"CASE WHEN {m} IS NULL THEN 'absent' WHEN {sch} = 'VOID' THEN 'null' "
+            f"WHEN {sch} = 'STRING' THEN 'string' WHEN {sch} = 'BOOLEAN' THEN 'boolean' "
+            f"WHEN startswith({sch}, 'ARRAY') THEN 'array' WHEN startswith({sch}, 'OBJECT') THEN 'object' "
+            f"ELSE 'number' END AS {n}_type")
+
+
+def _finite_sql(d: str) -> str:
+    return f"(NOT isnan({d}) AND abs({d}) != double('Infinity'))"
+
+
 def decode_records(topic: DataFrame) -> DataFrame:
     """Adds typed purchase columns to every landed row.
 
@@ -32,49 +44,52 @@ def decode_records(topic: DataFrame) -> DataFrame:
     ``amount6`` (the amount as decimal(38,6), 0 when absent or null) and
     ``usable``.
 
-    Each expensive expression (parsing, member lookup, type inspection) sits in
-    its own projection and is evaluated once per row.
+    VARIANT expressions run interpreted, without common-subexpression
+    elimination, so every intermediate value (parse, member, type, number) is
+    its own projection stage and is computed once per row.  The stages are SQL
+    text, which keeps plan construction to one call per stage.
     """
-    text = F.col("value").cast("string")
-    staged = topic.withColumns({"event_time": F.col("timestamp"), "_utf8": F.is_valid_utf8(text)})
-    staged = staged.withColumn("_parsed", J.parse_json(F.when(F.col("_utf8"), text)))
-    status = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~F.col("_utf8"), F.lit("not_utf8"))
-        .when(F.col("_parsed").isNull(), F.lit("not_json"))
-        .when(~J.is_object_text(text), F.lit("not_object"))
-        .otherwise(F.lit("ok"))
-    )
-    staged = staged.withColumn("decode_status", status)
-    staged = staged.withColumn("doc", F.when(F.col("decode_status") == "ok", F.col("_parsed")))
-    staged = staged.withColumns({f"_m_{name}": J.member(F.col("doc"), name) for name in J.PURCHASE_FIELDS})
-    staged = staged.withColumns(
-        {f"_s_{name}": F.schema_of_variant(F.col(f"_m_{name}")) for name in J.PURCHASE_FIELDS})
-    staged = staged.withColumns(
-        {f"{name}_type": J.type_from_schema(F.col(f"_m_{name}"), F.col(f"_s_{name}"))
-         for name in J.PURCHASE_FIELDS})
-    typed: dict[str, Column] = {}
-    for name in J.PURCHASE_FIELDS:
-        x, kind = F.col(f"_m_{name}"), F.col(f"{name}_type")
-        if name in J.TEXT_FIELDS:
-            typed[name] = J.as_text(x, kind)
-        elif name in J.INTEGRAL_FIELDS:
-            typed[name] = J.as_integral(x, kind)
-        else:
-            typed[name] = J.as_double(x, kind)
-    typed["product_quantity"] = typed["product_quantity"].try_cast("int")
-    typed["amount6"] = F.when(
-        F.col("decode_status") == "ok",
-        J.amount_micros(F.col("_m_total_amount"), F.col("total_amount_type")))
-    out = staged.withColumns(typed)
-    out = out.withColumn("amount_kind", F.when(
-        F.col("decode_status") == "ok", J.amount_kind(F.col("total_amount_type"), F.col("total_amount"))))
-    out = out.withColumns({
-        "decode_ok": F.col("decode_status") == "ok",
-        "usable": (F.col("decode_status") == "ok") & F.col("amount_kind").isin(*USABLE_AMOUNT_KINDS),
-    })
-    helpers = ["_utf8", "_parsed"] + [f"_{p}_{name}" for p in "ms" for name in J.PURCHASE_FIELDS]
-    return out.drop(*helpers)
+    fields = J.PURCHASE_FIELDS
+    numeric = J.INTEGRAL_FIELDS + J.NUMBER_FIELDS
+    ok = "decode_status = 'ok'"
+    staged = topic.selectExpr("*", "timestamp AS event_time", "CAST(value AS STRING) AS _text")
+    staged = staged.selectExpr("*", "is_valid_utf8(_text) AS _utf8")
+    staged = staged.selectExpr("*", "from_json(CASE WHEN _utf8 THEN _text END, 'variant') AS _parsed")
+    staged = staged.selectExpr("*", (
+        "CASE WHEN value IS NULL THEN 'null_value' WHEN NOT _utf8 THEN 'not_utf8' "
+        "WHEN _parsed IS NULL THEN 'not_json' "
+        "WHEN NOT startswith(TRIM(LEADING ' \\t\\r\\n' FROM _text), '{') THEN 'not_object' "
+        "ELSE 'ok' END AS decode_status"))
+    staged = staged.selectExpr("*", f"CASE WHEN {ok} THEN _parsed END AS doc")
+    staged = staged.selectExpr("*", *[f"try_variant_get(doc, '$[\\'{n}\\']', 'variant') AS _m_{n}" for n in fields])
+    staged = staged.selectExpr("*", *[f"schema_of_variant(_m_{n}) AS _s_{n}" for n in fields])
+    staged = staged.selectExpr("*", *[_type_sql(n) for n in fields])
+    values = [f"CASE WHEN {n}_type = 'string' THEN try_variant_get(_m_{n}, '$', 'string') END AS {n}"
+              for n in J.TEXT_FIELDS]
+    values += [f"CASE WHEN {n}_type = 'number' THEN try_variant_get(_m_{n}, '$', 'double') END AS _d_{n}"
+               for n in numeric]
+    values.append(
+        f"CASE WHEN {ok} THEN CASE WHEN total_amount_type IN ('absent', 'null') THEN CAST(0 AS DECIMAL(38,6)) "
+        "WHEN total_amount_type = 'number' THEN try_variant_get(_m_total_amount, '$', 'decimal(38,6)') END "
+        "END AS amount6")
+    staged = staged.selectExpr("*", *values)
+    typed = [f"CASE WHEN {_finite_sql(f'_d_{n}')} AND _d_{n} = floor(_d_{n}) AND abs(_d_{n}) < 9.2e18 "
+             f"THEN try_variant_get(_m_{n}, '$', 'bigint') END AS {n}" for n in J.INTEGRAL_FIELDS]
+    typed += [f"_d_{n} AS {n}" for n in J.NUMBER_FIELDS]
+    typed.append(
+        f"CASE WHEN {ok} THEN CASE WHEN total_amount_type = 'absent' THEN 'absent' "
+        "WHEN total_amount_type = 'null' THEN 'null' "
+        f"WHEN total_amount_type = 'number' AND {_finite_sql('_d_total_amount')} THEN 'number' "
+        "WHEN total_amount_type = 'number' THEN 'non_finite' "
+        "WHEN total_amount_type = 'string' THEN 'text' ELSE 'other' END END AS amount_kind")
+    staged = staged.selectExpr("*", *typed)
+    helpers = ["_text", "_utf8", "_parsed"] + [f"_{p}_{n}" for p in "ms" for n in fields] \
+        + [f"_d_{n}" for n in numeric]
+    keep = [c for c in staged.columns if c not in helpers and c != "product_quantity"]
+    return staged.selectExpr(
+        *keep, "try_cast(product_quantity AS INT) AS product_quantity",
+        f"{ok} AS decode_ok",
+        f"{ok} AND amount_kind IN ('absent', 'null', 'number') AS usable")
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
