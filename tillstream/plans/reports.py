@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream.session import ship_with_tasks
+
 from tillstream.functions import json_fields as J
 from tillstream.functions import money, timefmt
 from tillstream.operators import records as R
@@ -169,3 +171,6 @@ SELECT date_trunc('hour', event_time) AS bucket_start, date_trunc('hour', event_
   CAST(round(sum(amount6), 2) AS DECIMAL(24,2)) AS total_revenue, count(*) AS transaction_count
 FROM usable GROUP BY 1, 2
 """
+
+
+ship_with_tasks(__name__)

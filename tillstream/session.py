@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
@@ -57,3 +58,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def join_path(root: str, *parts: str) -> str:
     """Joins path parts for local paths and URIs alike."""
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickles a module's functions by value, so Python workers run them
+    without the package being installed on the executors."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
