@@ -147,3 +147,79 @@ def publish_tables(spark: SparkSession, work_dir: str, version: int = 0) -> dict
         table = rows.filter(F.col("table_name") == name).drop("table_name")
         out[name] = files.write_version(table, join_path(work_dir, "tables", name), version)
     return out
+
+
+def _closed_window_sql(label_sql: str, label_cols: str, *, window_us: int, lateness_us: int,
+                       grace_us: int, order_by: str, close_by: str) -> str:
+    """DuckDB statement of a stream's final rows before the conform rules."""
+    return R.USABLE_RECORDS_SQL + f"""
+, labelled AS (
+  SELECT * EXCLUDE (product_category, product_brand, payment_method), {label_sql} FROM usable
+), marked AS (
+  SELECT *, max(event_time) OVER (PARTITION BY {order_by} ORDER BY "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM labelled
+), on_time AS (
+  SELECT * FROM marked WHERE watermark IS NULL OR
+    make_timestamp((epoch_us(event_time) // {lateness_us}) * {lateness_us} + {lateness_us} + {grace_us})
+      > watermark
+), horizon AS (
+  SELECT {close_by} max(event_time) AS h FROM usable {"GROUP BY " + close_by.rstrip(", ") if close_by else ""}
+), grouped AS (
+  SELECT make_timestamp((epoch_us(event_time) // {window_us}) * {window_us}) AS window_start,
+    {label_cols}, round(sum(amount6), 2) AS rev
+  FROM on_time GROUP BY ALL
+)
+SELECT g.* FROM grouped g {"JOIN horizon USING (" + close_by.rstrip(", ") + ")" if close_by else ", horizon"}
+WHERE g.window_start + INTERVAL {(window_us + grace_us) // 1_000_000} SECOND <= horizon.h
+"""
+
+
+# DuckDB statements of the streamed brand summaries, used to test the stream.
+STREAM_BRAND_SUMMARY_SQL = """
+SELECT product_brand, CAST(rev AS DECIMAL(15,2)) AS total_revenue, window_start,
+  window_start + INTERVAL 5 SECOND AS window_end, window_start AS "timestamp"
+FROM ({}) WHERE abs(rev) <= 9999999999999.99 AND length(product_brand) <= 100
+""".format(_closed_window_sql("brand_label AS product_brand", "product_brand", window_us=5_000_000,
+                              lateness_us=5_000_000, grace_us=0, order_by="partition", close_by=""))
+
+STREAM_BRAND_SUMMARY_WITH_GRACE_SQL = """
+SELECT product_brand, CAST(rev AS DECIMAL(15,2)) AS total_revenue, window_start,
+  window_start + INTERVAL 5 SECOND AS window_end, window_start AS "timestamp"
+FROM ({}) WHERE abs(rev) <= 9999999999999.99 AND length(product_brand) <= 100
+""".format(_closed_window_sql("brand_label AS product_brand", "product_brand", window_us=5_000_000,
+                              lateness_us=5_000_000, grace_us=30_000_000, order_by="partition", close_by=""))
+
+STREAM_BRAND_SUMMARY_PER_KEY_CLOSE_SQL = """
+SELECT product_brand, CAST(rev AS DECIMAL(15,2)) AS total_revenue, window_start,
+  window_start + INTERVAL 5 SECOND AS window_end, window_start AS "timestamp"
+FROM ({}) WHERE abs(rev) <= 9999999999999.99 AND length(product_brand) <= 100
+""".format(_closed_window_sql("brand_label AS product_brand", "product_brand", window_us=5_000_000,
+                              lateness_us=5_000_000, grace_us=0, order_by="product_brand, partition",
+                              close_by="brand_label AS product_brand, ").replace(
+    "SELECT brand_label AS product_brand,  max(event_time) AS h FROM usable GROUP BY brand_label AS product_brand",
+    "SELECT brand_label AS product_brand, max(event_time) AS h FROM usable GROUP BY brand_label").replace(
+    "JOIN horizon USING (brand_label AS product_brand)", "JOIN horizon USING (product_brand)"))
+
+STREAM_CATEGORY_PAYMENT_SUMMARY_SQL = """
+SELECT product_category, payment_method, CAST(rev AS DECIMAL(15,2)) AS total_revenue, window_start,
+  window_start + INTERVAL 5 SECOND AS window_end, window_start AS "timestamp"
+FROM ({}) WHERE abs(rev) <= 9999999999999.99 AND length(product_category) <= 100
+  AND length(payment_method) <= 100
+""".format(_closed_window_sql("category_label AS product_category, payment_label AS payment_method",
+                              "product_category, payment_method", window_us=5_000_000,
+                              lateness_us=5_000_000, grace_us=0, order_by="partition", close_by=""))
+
+STREAM_MINUTE_SUMMARY_SQL = """
+SELECT product_category, CAST(rev AS DECIMAL(15,2)) AS total_revenue, window_start,
+  window_start + INTERVAL 1 MINUTE AS window_end, window_start AS "timestamp"
+FROM ({}) WHERE abs(rev) <= 9999999999999.99 AND length(product_category) <= 100
+""".format(_closed_window_sql("category_label AS product_category", "product_category", window_us=60_000_000,
+                              lateness_us=60_000_000, grace_us=0, order_by="partition", close_by=""))
+
+STREAM_CATEGORY_HOURLY_REVENUE_SQL = """
+SELECT product_category, strftime(window_start, '%Y-%m-%d %H:%M:%S') AS hour_bucket,
+  CAST(rev AS DECIMAL(15,2)) AS total_revenue, window_start, window_start + INTERVAL 1 HOUR AS window_end
+FROM ({}) WHERE abs(rev) <= 9999999999999.99 AND length(product_category) <= 100
+""".format(_closed_window_sql("category_label AS product_category", "product_category", window_us=3_600_000_000,
+                              lateness_us=5_000_000, grace_us=0, order_by="partition", close_by=""))
