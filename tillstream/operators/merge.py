@@ -41,5 +41,5 @@ def merge_summary(saved: DataFrame, new_rows: DataFrame, key: Sequence[str]) ->
     fresh = joined.withColumn(
         "id", F.coalesce(F.col("_kept_id"), max_id + 1 + F.monotonically_increasing_id()))
     replaced = fresh.withColumn("timestamp", F.col("window_start")).select(*columns)
-    untouched = saved.join(new_rows.select(*key), key, "left_anti")
+    untouched = saved.join(new_rows.select(*key), key, "left_anti").select(*columns)
     return untouched.unionByName(replaced)
