@@ -64,3 +64,18 @@ def resume_records(topic: DataFrame, commits: DataFrame, group: str, topic_name:
     records = topic.dropDuplicates(["partition", "offset"])
     joined = records.join(starts.select("partition", F.col("committed_offset").alias("_start")), "partition")
     return joined.filter(F.col("offset") >= F.col("_start")).select("partition", "offset", "timestamp", "value")
+
+
+def kafka_starting_offsets(commits: DataFrame, group: str, topic_name: str = "transactions") -> str:
+    """Kafka ``startingOffsets`` JSON resuming ``group`` from its last commits.
+
+    The commit log is compacted to one row per partition first, so only that
+    small result reaches the driver.  Partitions without a commit are left out
+    and start at the end of the log (-1, "latest").
+    """
+    import json
+
+    latest = latest_commits(commits.filter((F.col("group_id") == group) & (F.col("topic") == topic_name)))
+    offsets = {str(r["partition"]): int(r["committed_offset"]) for r in
+               latest.select("partition", "committed_offset").collect()}
+    return json.dumps({topic_name: offsets})
