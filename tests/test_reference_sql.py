@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import duck, norm
-from tillstream.plans import lateness, offsets, reports, saved, summaries
+from tillstream.plans import lateness, offsets, records, reports, saved, summaries
 from tillstream.streaming import jobs as stream_jobs
 from tillstream.streaming import summaries as stream_summaries
 
@@ -26,6 +26,13 @@ BATCH_CASES = [
     (offsets.commit_regressions, offsets.COMMIT_REGRESSIONS_SQL),
     (offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),
     (saved.hourly_rollup_saved, saved.HOURLY_ROLLUP_SAVED_SQL),
+    (records.dedupe_transactions_by_id, records.DEDUPE_TRANSACTIONS_BY_ID_SQL),
+    (records.repeated_transaction_report, records.REPEATED_TRANSACTION_REPORT_SQL),
+    (summaries.windowed_revenue_by_product, summaries.WINDOWED_REVENUE_BY_PRODUCT_SQL),
+    (summaries.category_summary_by_transaction_date, summaries.CATEGORY_SUMMARY_BY_TRANSACTION_DATE_SQL),
+    (lateness.late_data_report, lateness.LATE_DATA_REPORT_SQL),
+    (saved.dedupe_saved_summaries, saved.DEDUPE_SAVED_SUMMARIES_SQL),
+    (offsets.resume_from_committed_offsets, offsets.RESUME_FROM_COMMITTED_OFFSETS_SQL),
 ]
 
 STREAM_CASES = [

@@ -104,3 +104,18 @@ SELECT partition, "offset", event_time AS "timestamp", window_start, watermark,
   CAST(CASE WHEN amount_type IS NULL OR amount_type = 'NULL' THEN 0 ELSE CAST(amount_text AS DOUBLE) END AS DOUBLE) AS total_amount
 FROM marked WHERE window_start + INTERVAL 5 SECOND <= watermark
 """
+
+LATE_DATA_REPORT_SQL = R.USABLE_RECORDS_SQL + """
+, marked AS (
+  SELECT *, max(event_time) OVER (PARTITION BY partition ORDER BY "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM usable
+), late AS (
+  SELECT * FROM marked
+  WHERE make_timestamp((epoch_us(event_time) // 5000000) * 5000000 + 5000000) <= watermark
+)
+SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS late_count,
+  CAST(round(sum(amount6), 2) AS DECIMAL(24,2)) AS late_revenue,
+  max(epoch_ms(watermark) - epoch_ms(event_time)) AS max_lateness_ms
+FROM late GROUP BY 1
+"""

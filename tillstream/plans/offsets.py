@@ -59,3 +59,13 @@ SELECT g.group_id, e.partition, e.end_offset, l.committed_offset, e.end_offset -
 FROM groups g CROSS JOIN ends e
 LEFT JOIN latest l ON l.group_id = g.group_id AND l.partition = e.partition
 """
+
+RESUME_FROM_COMMITTED_OFFSETS_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+      ORDER BY committed_at DESC, committed_offset DESC, metadata DESC NULLS LAST) AS rn
+    FROM consumer_commits WHERE group_id = 'sales-aggregation' AND topic = 'transactions') WHERE rn = 1
+), records AS (SELECT DISTINCT partition, "offset", "timestamp", value FROM topic_records)
+SELECT r.partition, r."offset", CAST(r."timestamp" AS TIMESTAMP) AS "timestamp", r.value
+FROM records r JOIN latest l ON r.partition = l.partition AND r."offset" >= l.committed_offset
+"""

@@ -95,3 +95,21 @@ WITH kept AS (
 SELECT product_category, hour_bucket, CAST(sum(total_revenue) AS DECIMAL(25,2)) AS total_revenue,
   count(*) AS window_count FROM kept GROUP BY 1, 2
 """
+
+DEDUPE_SAVED_SUMMARIES_SQL = """
+SELECT 'category_payment_summary' AS table_name, id, product_category, payment_method,
+  NULL AS product_brand, NULL AS hour_bucket, total_revenue, CAST(window_start AS TIMESTAMP),
+  CAST(window_end AS TIMESTAMP), CAST("timestamp" AS TIMESTAMP)
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start, window_end, product_category, payment_method
+  ORDER BY id DESC) AS rn FROM saved_category_payment_summary) WHERE rn = 1
+UNION ALL
+SELECT 'brand_summary', id, NULL, NULL, product_brand, NULL, total_revenue, CAST(window_start AS TIMESTAMP),
+  CAST(window_end AS TIMESTAMP), CAST("timestamp" AS TIMESTAMP)
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start, window_end, product_brand
+  ORDER BY id DESC) AS rn FROM saved_brand_summary) WHERE rn = 1
+UNION ALL
+SELECT 'category_hour_summary', id, product_category, NULL, NULL, hour_bucket, total_revenue,
+  CAST(window_start AS TIMESTAMP), CAST(window_end AS TIMESTAMP), CAST("timestamp" AS TIMESTAMP)
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start, window_end, product_category
+  ORDER BY id DESC) AS rn FROM saved_category_hour_summary) WHERE rn = 1
+"""

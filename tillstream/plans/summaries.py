@@ -248,3 +248,35 @@ SELECT customer_id, date_trunc('hour', event_time) AS hour_start,
   CAST(round(sum(amount6), 2) AS DECIMAL(24,2)) AS total_revenue, count(*) AS record_count
 FROM ids GROUP BY 1, 2
 """
+
+WINDOWED_REVENUE_BY_PRODUCT_SQL = R.USABLE_RECORDS_SQL + """
+, ids AS (
+  SELECT u.*, CASE WHEN json_type(d.doc, '$.product_id') IN ('BIGINT', 'UBIGINT')
+      THEN CAST(json_extract_string(d.doc, '$.product_id') AS BIGINT) END AS product_id
+  FROM usable u JOIN docs d USING (partition, "offset")
+), grouped AS (
+  SELECT product_id, make_timestamp((epoch_us(event_time) // 60000000) * 60000000) AS window_start,
+    round(sum(amount6), 2) AS rev, count(*) AS record_count
+  FROM ids GROUP BY 1, 2
+)
+SELECT product_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end,
+  CAST(rev AS DECIMAL(24,2)) AS total_revenue, record_count FROM grouped
+"""
+
+CATEGORY_SUMMARY_BY_TRANSACTION_DATE_SQL = R.USABLE_RECORDS_SQL + """
+, stamped AS (
+  SELECT u.*, CASE WHEN json_type(d.doc, '$.transaction_date') = 'VARCHAR'
+      AND regexp_full_match(json_extract_string(d.doc, '$.transaction_date'),
+                            '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?Z')
+      THEN try_cast(replace(json_extract_string(d.doc, '$.transaction_date'), 'Z', '') AS TIMESTAMP) END
+      AS stamped_time
+  FROM usable u JOIN docs d USING (partition, "offset")
+), grouped AS (
+  SELECT make_timestamp((epoch_us(stamped_time) // 5000000) * 5000000) AS window_start,
+    category_label AS product_category, round(sum(amount6), 2) AS rev
+  FROM stamped WHERE stamped_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT product_category, CAST(rev AS DECIMAL(15,2)) AS total_revenue, window_start,
+  window_start + INTERVAL 5 SECOND AS window_end
+FROM grouped WHERE abs(rev) <= 9999999999999.99 AND length(product_category) <= 100
+"""
