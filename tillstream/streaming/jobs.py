@@ -47,8 +47,7 @@ def _closed_table(spark: SparkSession, work_dir: str, table_name: str, **options
 def stream_sales_aggregation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One streaming read of the topic feeding the three summary tables."""
     work = _run(spark, tables_dir, "sales-aggregation")
-    S.publish_tables(spark, work)
-    return S.closed_summaries(spark, work)
+    return S.read_published(spark, S.publish_tables(spark, work))
 
 
 def stream_brand_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

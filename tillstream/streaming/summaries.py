@@ -107,6 +107,11 @@ def read_partials(spark: SparkSession, work_dir: str) -> DataFrame:
     return files.read_log(spark, join_path(work_dir, "partials"), PARTIALS_SCHEMA)
 
 
+def horizon(partials: DataFrame):
+    """The greatest timestamp of the run (one small aggregate)."""
+    return partials.agg(F.max("last_seen")).first()[0]
+
+
 def closed_candidates(
     partials: DataFrame,
     labels: Sequence[str],
@@ -114,39 +119,49 @@ def closed_candidates(
     window_seconds: int = 5,
     grace_seconds: int = 0,
     close_by: Sequence[str] = (),
+    until=None,
 ) -> DataFrame:
     """Summed partials of windows whose end plus grace is at or before the
-    greatest timestamp seen (per ``close_by`` key when given)."""
+    greatest timestamp seen (per ``close_by`` key when given, else ``until``
+    or the run's horizon)."""
     labels = list(labels)
     totals = partials.groupBy("window_start", *labels).agg(F.sum("raw_revenue").alias("raw_revenue"))
     closes_at = timefmt.plus_seconds(F.col("window_start"), window_seconds + grace_seconds)
     if close_by:
-        horizon = partials.groupBy(*close_by).agg(F.max("last_seen").alias("_horizon"))
-        closed = totals.join(horizon, list(close_by)).filter(closes_at <= F.col("_horizon")).drop("_horizon")
+        per_key = partials.groupBy(*close_by).agg(F.max("last_seen").alias("_horizon"))
+        closed = totals.join(per_key, list(close_by)).filter(closes_at <= F.col("_horizon")).drop("_horizon")
     else:
-        horizon = partials.agg(F.max("last_seen")).scalar()
-        closed = totals.filter(closes_at <= horizon)
+        limit = until if until is not None else horizon(partials)
+        closed = totals.filter(closes_at <= F.lit(limit)) if limit is not None else totals.limit(0)
     return closed.withColumn("window_end", timefmt.plus_seconds(F.col("window_start"), window_seconds))
 
 
+def closed_tables(spark: SparkSession, work_dir: str, *, grace_seconds: int = 0) -> dict[str, DataFrame]:
+    """Each summary table of a run, rolled up from the partial sums."""
+    partials = read_partials(spark, work_dir)
+    until = horizon(partials)
+    return {name: W.summary_rows(closed_candidates(partials, W.SUMMARY_LABELS[name], grace_seconds=grace_seconds,
+                                                   until=until), name)
+            for name in W.SUMMARY_TABLES}
+
+
 def closed_summaries(spark: SparkSession, work_dir: str, *, grace_seconds: int = 0) -> DataFrame:
     """The three summary tables from a finished run, in the multi-table layout."""
-    partials = read_partials(spark, work_dir)
-    parts = []
-    for name in W.SUMMARY_TABLES:
-        cands = closed_candidates(partials, W.SUMMARY_LABELS[name], grace_seconds=grace_seconds)
-        parts.append(W.to_union_layout(W.summary_rows(cands, name), name))
+    parts = [W.to_union_layout(rows, name)
+             for name, rows in closed_tables(spark, work_dir, grace_seconds=grace_seconds).items()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def publish_tables(spark: SparkSession, work_dir: str, version: int = 0) -> dict[str, str]:
     """Writes each summary table of a run as a new version of its folder."""
-    rows = closed_summaries(spark, work_dir)
-    out = {}
-    for name in W.SUMMARY_TABLES:
-        table = rows.filter(F.col("table_name") == name).drop("table_name")
-        out[name] = files.write_version(table, join_path(work_dir, "tables", name), version)
-    return out
+    return {name: files.write_version(rows, join_path(work_dir, "tables", name), version)
+            for name, rows in closed_tables(spark, work_dir).items()}
+
+
+def read_published(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Published summary tables in the multi-table layout."""
+    return reduce(DataFrame.unionByName,
+                  [W.to_union_layout(spark.read.parquet(path), name) for name, path in paths.items()])
 
 
 def _closed_window_sql(label_sql: str, label_cols: str, *, window_us: int, lateness_us: int,
