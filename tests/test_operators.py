@@ -87,3 +87,16 @@ def test_generator_ranges_uniformity_and_repeatability(spark):
     again = generate.generate_purchases(spark, 200_000, seed=7, partitions=13)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
     assert df.agg(F.max(F.abs(F.col("total_amount") - F.col("product_price") * F.col("product_quantity")))).first()[0] == 0
+
+
+def test_chunked_previous_value_matches_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(g, d, rng.randint(0, 10_000), rng.randint(0, 99)) for g in range(3) for d in range(6)
+            for _ in range(rng.randint(0, 12))]
+    df = spark.createDataFrame(rows, "g int, day int, t int, v int").dropDuplicates(["g", "day", "t", "v"])
+    got = ordering.previous_value(df, "v", group_cols=["g"], order_cols=["day", "t", "v"], chunk_col="day")
+    result = {(r["g"], r["day"], r["t"], r["v"]): r["previous"] for r in got.collect()}
+    for g in range(3):
+        ordered = sorted(k for k in result if k[0] == g)
+        for i, k in enumerate(ordered):
+            assert result[k] == (ordered[i - 1][3] if i else None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from tillstream.operators import ordering
 
 COMMIT_KEY = ("group_id", "topic", "partition")
 
@@ -22,10 +22,15 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 
 
 def commit_regressions(commits: DataFrame) -> DataFrame:
-    """Commits whose offset is lower than the commit just before them."""
-    distinct = commits.dropDuplicates()
-    order = Window.partitionBy(*COMMIT_KEY).orderBy("committed_at", "committed_offset")
-    prev = distinct.withColumn("previous_offset", F.lag("committed_offset").over(order))
+    """Commits whose offset is lower than the commit just before them.
+
+    The previous commit comes from ``ordering.previous_value`` over daily
+    chunks, so a long-lived partition's commit history is never one task.
+    """
+    distinct = commits.dropDuplicates().withColumn("_day", F.to_date("committed_at"))
+    prev = ordering.previous_value(
+        distinct, "committed_offset", group_cols=COMMIT_KEY, order_cols=("committed_at", "committed_offset"),
+        chunk_col="_day", out_col="previous_offset")
     return prev.filter(F.col("committed_offset") < F.col("previous_offset")).select(
         *COMMIT_KEY, "committed_at", "committed_offset", "previous_offset",
         (F.col("previous_offset") - F.col("committed_offset")).alias("replayed"))

@@ -45,3 +45,30 @@ def prior_max(
     joined = chunked.join(before, [*groups, "_chunk"], "left")
     return joined.withColumn(out_col, F.greatest(F.max(value_col).over(inside), F.col("_before"))).drop(
         "_chunk", "_before")
+
+
+def previous_value(
+    rows: DataFrame,
+    value_col: str,
+    *,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    chunk_col: str,
+    out_col: str = "previous",
+) -> DataFrame:
+    """Adds ``out_col``: ``value_col`` of the row just before in ``order_cols``
+    within the group (null for the first).
+
+    ``chunk_col`` must be non-decreasing along the order (for example the day
+    of a timestamp that leads the order).  The last row of every chunk forms a
+    small table whose own lag gives the value before each chunk's first row,
+    so a window task holds one chunk, never a whole group's history.
+    """
+    groups, order = list(group_cols), list(order_cols)
+    last = rows.groupBy(*groups, chunk_col).agg(
+        F.max_by(F.col(value_col), F.struct(*order)).alias("_last"))
+    before = last.select(*groups, chunk_col, F.lag("_last").over(
+        Window.partitionBy(*groups).orderBy(chunk_col)).alias("_before"))
+    inside = Window.partitionBy(*groups, chunk_col).orderBy(*order)
+    joined = rows.join(before, [*groups, chunk_col], "left")
+    return joined.withColumn(out_col, F.coalesce(F.lag(value_col).over(inside), F.col("_before"))).drop("_before")
