@@ -21,5 +21,5 @@ def test_backfill_decodes_the_topic_once(spark, sf001):
     # The three tables roll up one fine-grain aggregate; adaptive execution
     # reuses its exchange, so the final plan shows the other two as reused.
     df = summaries.backfill_summaries(spark, sf001)
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()
     assert plan_text(df).count("ReusedExchange") >= 2
