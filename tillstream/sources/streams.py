@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from tillstream.session import use_job_settings
 from tillstream.sources.schemas import INGEST_REQUESTS, TOPIC_RECORDS
 
+# Micro-batch bounds.  Per-partition arrival state sees one partition's rows of
+# a batch at once, so a backlog must arrive in bounded batches, not in one.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 20_000_000
+
 
 def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     use_job_settings(spark)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER)
     if path.endswith(".parquet") and os.path.isfile(path):
         # A single landed file: stream its folder, filtered to that file.
         folder, name = os.path.split(path)
@@ -41,7 +45,8 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets))
+              .option("startingOffsets", starting_offsets)
+              .option("maxOffsetsPerTrigger", DEFAULT_MAX_OFFSETS_PER_TRIGGER))
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load().select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_RECORDS.fields])
