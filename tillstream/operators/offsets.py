@@ -51,7 +51,8 @@ def consumer_lag(commits: DataFrame, topic: DataFrame, topic_name: str = "transa
     groups = on_topic.select("group_id", "topic").distinct()
     ends = partition_ends(topic.filter(F.col("topic") == topic_name))
     latest = latest_commits(on_topic).select("group_id", "topic", "partition", "committed_offset")
-    pairs = groups.join(ends, "topic")
+    # One row per topic partition: a size bound that does not grow with records.
+    pairs = groups.join(F.broadcast(ends), "topic")
     out = pairs.join(latest, ["group_id", "topic", "partition"], "left")
     return out.select("group_id", "partition", "end_offset", "committed_offset",
                       (F.col("end_offset") - F.col("committed_offset")).alias("lag"))
@@ -62,12 +63,14 @@ def resume_records(topic: DataFrame, commits: DataFrame, group: str, topic_name:
 
     Partitions without a commit start at the end of the log and give nothing,
     as a consumer with ``auto.offset.reset=latest`` does.  The commit side has
-    one row per partition; AQE broadcasts it when it is small and falls back to
-    a shuffle join otherwise.
+    one row per partition, a bound that does not grow with the records, so it
+    is broadcast; a shuffle join on the partition would put each Kafka
+    partition's records in one task.
     """
     starts = latest_commits(commits.filter((F.col("group_id") == group) & (F.col("topic") == topic_name)))
     records = topic.dropDuplicates(["partition", "offset"])
-    joined = records.join(starts.select("partition", F.col("committed_offset").alias("_start")), "partition")
+    joined = records.join(F.broadcast(starts.select("partition", F.col("committed_offset").alias("_start"))),
+                          "partition")
     return joined.filter(F.col("offset") >= F.col("_start")).select("partition", "offset", "timestamp", "value")
 
 
