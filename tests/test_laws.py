@@ -60,3 +60,19 @@ def test_percentiles_within_rank_bounds(spark, sf01):
             lo = min(max(math.floor((q - 0.01) * n), 1), n)
             hi = min(max(math.ceil((q + 0.01) * n), 1), n)
             assert xs[lo - 1] <= got[hour][col] <= xs[hi - 1], (hour, q)
+
+
+def test_stream_late_side_output_equals_batch_late_records(spark, sf001):
+    from tillstream.plans import lateness
+    from tillstream.streaming import jobs
+
+    assert norm(jobs.stream_late_records(spark, sf001).collect()) == \
+        norm(lateness.late_records(spark, sf001).collect())
+
+
+def test_stream_rejects_and_rows_cover_closed_groups(spark, sf001):
+    from tillstream.streaming import jobs
+
+    rejects = jobs.stream_summary_rejects(spark, sf001)
+    assert set(rejects.columns) >= {"table_name", "window_start", "raw_revenue", "reasons"}
+    assert rejects.filter(F.size("reasons") == 0).count() == 0

@@ -264,3 +264,27 @@ def stream_ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFram
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return files.read_log(spark, published_log, PUBLISHED_SCHEMA).drop("batch_id", "received_at")
+
+
+def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The late side output of the aggregation stream: records it did not count
+    because their 5-second window had already closed in their partition."""
+    from tillstream.functions import timefmt
+
+    work = _run(spark, tables_dir, "late-records")
+    late = spark.read.option("basePath", join_path(work, "late")).parquet(join_path(work, "late"))
+    return late.select(
+        "partition", "offset", F.col("event_time").alias("timestamp"),
+        timefmt.bucket_start(F.col("event_time"), 5).alias("window_start"), "watermark",
+        timefmt.millis_between(F.col("watermark"), F.col("event_time")).alias("lateness_ms"),
+        "total_amount")
+
+
+def stream_summary_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed streamed groups the summary tables' conform rules leave out."""
+    work = _run(spark, tables_dir, "summary-rejects")
+    partials = S.read_partials(spark, work)
+    until = S.horizon(partials)
+    parts = [W.summary_reject_rows(S.closed_candidates(partials, W.SUMMARY_LABELS[name], until=until), name)
+             for name in W.SUMMARY_TABLES]
+    return reduce(DataFrame.unionByName, parts)

@@ -51,6 +51,7 @@ def labelled_stream(topic: DataFrame) -> DataFrame:
     decoded = R.decode_records(topic)
     return decoded.select(
         "partition", "offset", "event_time", "usable", "amount6",
+        F.coalesce(F.col("total_amount"), F.lit(0.0)).alias("total_amount"),
         *[J.label_or_unknown(F.col(n)).alias(n) for n in W.ALL_LABELS])
 
 
