@@ -115,7 +115,8 @@ def summary_reject_rows(candidates: DataFrame, table_name: str) -> DataFrame:
 
 
 def as_written(rows: DataFrame, table_name: str) -> DataFrame:
-    """Masks every label as 'unknown' after grouping, as the original job writes."""
+    """Masks every label as 'unknown' after grouping: what a job writes when it
+    looks its labels up in the window result instead of the record."""
     return rows.withColumns({name: F.lit(J.UNKNOWN) for name in SUMMARY_LABELS[table_name]})
 
 

@@ -44,8 +44,9 @@ def category_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_payment_summary_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The category-payment table as the original job writes it: grouped by
-    window and category alone, both labels then masked as 'unknown'."""
+    """The category-payment table as a job writes it when it groups by category
+    alone and reads its labels from the window result, where they are absent:
+    grouped by window and category, both labels then 'unknown'."""
     cands = W.windowed_revenue(usable(spark, tables_dir), W.label_columns(["product_category"]))
     rows = cands.filter(money.fits_summary_revenue(F.col("raw_revenue"))).select(
         F.lit(J.UNKNOWN).alias("product_category"),
@@ -126,7 +127,8 @@ def windowed_custom_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of the three summaries that break the table contract, with reasons."""
+    """Groups of the three summaries whose revenue or labels do not fit the
+    tables' column types, with reasons."""
     fine = W.fine_grain_candidates(usable(spark, tables_dir))
     parts = [W.summary_reject_rows(W.roll_up(fine, name), name) for name in W.SUMMARY_TABLES]
     return reduce(DataFrame.unionByName, parts)
