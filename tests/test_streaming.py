@@ -97,3 +97,11 @@ def test_replayed_batch_overwrites_itself(spark):
     files.write_batch(df, root, 7)
     files.write_batch(df, root, 7)
     assert files.read_log(spark, root).count() == 3
+
+
+def test_compaction_keeps_the_result(spark):
+    src, work = tmp_folder(), tmp_folder()
+    land(spark, src, LATE_BATCHES)
+    S.run_summary_stream(spark, src, work, max_files_per_trigger=1, compact_every=1)
+    assert os.path.isdir(os.path.join(work, "compacted"))
+    assert brand_rows(spark, work) == [(0, "A", "10.00"), (0, "B", "1020.00"), (5, "A", "1.00")]

@@ -67,11 +67,13 @@ def run_summary_stream(
     max_files_per_trigger: int | None = None,
     topic: DataFrame | None = None,
     after_batch=None,
+    compact_every: int = 100,
 ) -> str:
     """Runs the aggregation stream over everything available and stops.
 
     ``work_dir`` holds the checkpoint, the partial sums and the late records.
-    ``after_batch(batch_id)`` runs once a batch's partial sums are written.
+    ``after_batch(batch_id)`` runs once a batch's partial sums are written;
+    every ``compact_every`` batches the partial sums so far are compacted.
     Passing ``topic`` (for example ``sources.streams.kafka_topic_stream``)
     reads a live topic instead of landed files.  Returns ``work_dir``.
     """
@@ -94,6 +96,8 @@ def run_summary_stream(
             files.write_batch(batch.filter(F.col("late")), late_root, batch_id)
         finally:
             batch.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_partials(spark, work_dir, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -105,7 +109,29 @@ def run_summary_stream(
 
 
 def read_partials(spark: SparkSession, work_dir: str) -> DataFrame:
-    return files.read_log(spark, join_path(work_dir, "partials"), PARTIALS_SCHEMA)
+    """Partial sums of a run: the newest compaction plus the batches after it."""
+    log = files.read_log(spark, join_path(work_dir, "partials"), PARTIALS_SCHEMA)
+    compacted = files.latest_version_path(spark, join_path(work_dir, "compacted"))
+    if compacted is None:
+        return log
+    through = int(compacted.rstrip("/").rsplit("=", 1)[1])
+    older = spark.read.schema(PARTIALS_SCHEMA).parquet(compacted)
+    return older.unionByName(log.filter(F.col("batch_id") > through))
+
+
+def compact_partials(spark: SparkSession, work_dir: str, through_batch: int) -> str:
+    """Sums the partials of batches up to ``through_batch`` into one version.
+
+    Readers then skip those batch folders (partition pruning on batch_id), so
+    reading a long-running stream's result no longer grows with its age.
+    Rewriting the same version after a retry gives the same rows.
+    """
+    current = read_partials(spark, work_dir).filter(F.col("batch_id") <= through_batch)
+    summed = current.groupBy("window_start", *W.ALL_LABELS).agg(
+        F.sum("raw_revenue").alias("raw_revenue"), F.sum("record_count").alias("record_count"),
+        F.max("last_seen").alias("last_seen")).withColumn("batch_id", F.lit(int(through_batch)))
+    return files.write_version(summed.select(*PARTIALS_SCHEMA.fieldNames()),
+                               join_path(work_dir, "compacted"), through_batch)
 
 
 def horizon(partials: DataFrame):
