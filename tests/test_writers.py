@@ -27,3 +27,15 @@ def test_documents_and_ingest_outputs(spark, sf001):
     ingest = writers.run_ingest(spark, sf001, out)
     topic = spark.read.parquet(ingest["topic"])
     assert topic.filter("key is not null").count() == 0 and topic.count() > 0
+
+
+def test_command_line_aggregate_publishes_tables(spark, sf001):
+    from tillstream import app
+    from tillstream.files_layout import summary_table_dirs
+
+    work = tmp_folder()
+    app.main(["aggregate", "--topic-path", os.path.join(sf001, "topic_records.parquet"), "--work", work])
+    for name, path in summary_table_dirs(work).items():
+        versions = [d for d in os.listdir(path) if d.startswith("version=")]
+        assert versions, name
+        assert spark.read.parquet(os.path.join(path, versions[0])).count() > 0

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream import files_layout as layout
 from tillstream.functions import json_fields as J
 from tillstream.operators import ingest as I
 from tillstream.operators import merge
@@ -272,7 +273,8 @@ def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillstream.functions import timefmt
 
     work = _run(spark, tables_dir, "late-records")
-    late = spark.read.option("basePath", join_path(work, "late")).parquet(join_path(work, "late"))
+    late_root = layout.late_dir(work)
+    late = spark.read.option("basePath", late_root).parquet(late_root)
     return late.select(
         "partition", "offset", F.col("event_time").alias("timestamp"),
         timefmt.bucket_start(F.col("event_time"), 5).alias("window_start"), "watermark",

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream import files_layout as layout
 from tillstream.functions import json_fields as J
 from tillstream.functions import timefmt
 from tillstream.operators import records as R
@@ -82,8 +83,8 @@ def run_summary_stream(
     ordered = in_arrival_order(
         labelled_stream(topic), keys=order_keys,
         window_seconds=lateness_window_seconds or window_seconds, grace_seconds=grace_seconds)
-    partials_root = join_path(work_dir, "partials")
-    late_root = join_path(work_dir, "late")
+    partials_root = layout.partials_dir(work_dir)
+    late_root = layout.late_dir(work_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -110,7 +111,7 @@ def run_summary_stream(
 
 def read_partials(spark: SparkSession, work_dir: str) -> DataFrame:
     """Partial sums of a run: the newest compaction plus the batches after it."""
-    log = files.read_log(spark, join_path(work_dir, "partials"), PARTIALS_SCHEMA)
+    log = files.read_log(spark, layout.partials_dir(work_dir), PARTIALS_SCHEMA)
     compacted = files.latest_version_path(spark, join_path(work_dir, "compacted"))
     if compacted is None:
         return log
@@ -181,7 +182,8 @@ def closed_summaries(spark: SparkSession, work_dir: str, *, grace_seconds: int =
 
 def publish_tables(spark: SparkSession, work_dir: str, version: int = 0) -> dict[str, str]:
     """Writes each summary table of a run as a new version of its folder."""
-    return {name: files.write_version(rows, join_path(work_dir, "tables", name), version)
+    dirs = layout.summary_table_dirs(work_dir)
+    return {name: files.write_version(rows, dirs[name], version)
             for name, rows in closed_tables(spark, work_dir).items()}
 
 
