@@ -100,3 +100,21 @@ def test_chunked_previous_value_matches_brute_force(spark):
         ordered = sorted(k for k in result if k[0] == g)
         for i, k in enumerate(ordered):
             assert result[k] == (ordered[i - 1][3] if i else None)
+
+
+def test_tap_observes_without_changing_rows(spark):
+    from tillstream.operators.tap import tap
+
+    df = spark.createDataFrame([(Decimal("1.50"),), (Decimal("2.25"),)], "total_revenue decimal(15,2)")
+    tapped, seen = tap(df, "brand_summary")
+    tapped.write.format("noop").mode("overwrite").save()
+    assert seen.get == {"rows": 2, "revenue": Decimal("3.75")}
+
+
+def test_windowed_revenue_extra_columns(spark):
+    from tillstream.functions import timefmt
+    from tillstream.operators import windows
+
+    df = spark.createDataFrame([(at(1), "A", Decimal("1.000000"))], "event_time timestamp, k string, amount6 decimal(38,6)")
+    out = windows.windowed_revenue(df, ["k"], extra={"hour_bucket": timefmt.hour_text(F.col("window_start"))}).first()
+    assert out["hour_bucket"] == "2024-01-01 00:00:00" and out["raw_revenue"] == Decimal("1.000000")

@@ -14,6 +14,11 @@ def bucket_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(int(seconds) * 1_000_000)))
 
 
+def from_epoch_millis(ms: Column) -> Column:
+    """Epoch milliseconds to a timestamp (how window bounds travel as numbers)."""
+    return F.timestamp_millis(ms)
+
+
 def plus_seconds(ts: Column, seconds: int) -> Column:
     return ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(int(seconds)))
 

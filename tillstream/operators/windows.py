@@ -35,12 +35,14 @@ def windowed_revenue(
     time_col: str | Column = "event_time",
     seconds: int = WINDOW_SECONDS,
     measures: Mapping[str, Column] | None = None,
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Sums ``amount6`` per tumbling window and key.
 
     Returns ``window_start``, ``window_end``, the keys, ``raw_revenue`` (exact
-    decimal sum) and the extra measures.  Rows whose time is null fall in no
-    window and are left out.
+    decimal sum) and the extra measures.  ``extra`` adds caller-defined columns
+    computed from a result row; they replace columns of the same name.  Rows
+    whose time is null fall in no window and are left out.
     """
     ts = F.col(time_col) if isinstance(time_col, str) else time_col
     key_cols = dict(keys) if isinstance(keys, Mapping) else {k: F.col(k) for k in keys}
@@ -49,7 +51,8 @@ def windowed_revenue(
     aggs = [F.sum("amount6").alias("raw_revenue")]
     aggs += [c.alias(name) for name, c in (measures or {}).items()]
     out = framed.groupBy("window_start", *key_cols).agg(*aggs)
-    return out.withColumn("window_end", timefmt.plus_seconds(F.col("window_start"), seconds))
+    out = out.withColumn("window_end", timefmt.plus_seconds(F.col("window_start"), seconds))
+    return out.withColumns(dict(extra)) if extra else out
 
 
 def label_columns(labels: Sequence[str]) -> dict[str, Column]:

@@ -32,6 +32,7 @@ from tillstream.functions import json_fields as J
 from tillstream.functions import timefmt
 from tillstream.operators import records as R
 from tillstream.operators import windows as W
+from tillstream.operators.tap import tap_stream
 from tillstream.session import join_path
 from tillstream.sinks import files
 from tillstream.sources import streams
@@ -83,6 +84,8 @@ def run_summary_stream(
     ordered = in_arrival_order(
         labelled_stream(topic), keys=order_keys,
         window_seconds=lateness_window_seconds or window_seconds, grace_seconds=grace_seconds)
+    # Records and revenue taken in per micro-batch appear in each progress report.
+    ordered = tap_stream(ordered, "arrivals", revenue_col="amount6")
     partials_root = layout.partials_dir(work_dir)
     late_root = layout.late_dir(work_dir)
 
