@@ -76,14 +76,17 @@ def upsert_summary(spark: SparkSession, tables_dir: str, table_name: str,
 
 
 def upsert_brand_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved brand table after merging fresh brand windows; reruns change nothing."""
     return upsert_summary(spark, tables_dir, "brand_summary")
 
 
 def upsert_category_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved category-payment table after merging fresh windows; reruns change nothing."""
     return upsert_summary(spark, tables_dir, "category_payment_summary")
 
 
 def upsert_category_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved category-hour table after merging fresh windows; reruns change nothing."""
     return upsert_summary(spark, tables_dir, "category_hour_summary")
 
 

@@ -52,16 +52,19 @@ def stream_sales_aggregation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_brand_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed 5-second brand windows from the topic stream, zero grace, each once."""
     work = _run(spark, tables_dir, "brand-summary")
     return _closed_table(spark, work, "brand_summary")
 
 
 def stream_category_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed 5-second category and payment windows from the topic stream, each once."""
     work = _run(spark, tables_dir, "category-payment-summary")
     return _closed_table(spark, work, "category_payment_summary")
 
 
 def stream_category_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed 5-second category windows with their hour tag from the topic stream."""
     work = _run(spark, tables_dir, "category-hour-summary")
     return _closed_table(spark, work, "category_hour_summary")
 
