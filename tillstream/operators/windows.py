@@ -126,7 +126,8 @@ def as_written(rows: DataFrame, table_name: str) -> DataFrame:
 def fine_grain_candidates(records: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """One aggregate at (window, category, payment, brand); every summary
     table is an exact roll-up of it, so a backfill reads and shuffles once."""
-    return windowed_revenue(records, label_columns(ALL_LABELS), seconds=seconds)
+    return windowed_revenue(records, label_columns(ALL_LABELS), seconds=seconds,
+                            measures={"record_count": F.count(F.lit(1))})
 
 
 def roll_up(fine: DataFrame, table_name: str) -> DataFrame:

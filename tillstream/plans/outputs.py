@@ -31,23 +31,33 @@ def search_documents_summaries(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def validate_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count and revenue per output, reconciled with the input."""
-    recs = summaries.usable(spark, tables_dir)
-    all_rows = summaries.all_summaries(recs)
-    checks = [recs.agg(F.lit("input").alias("output"), F.count(F.lit(1)).alias("row_count"),
-                       money.revenue(F.sum("amount6")).alias("revenue"))]
-    for name in W.SUMMARY_TABLES:
-        checks.append(all_rows.filter(F.col("table_name") == name).agg(
-            F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count"),
-            F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(24,2)").alias("revenue")))
-    checks.append(all_rows.agg(
-        F.lit("search_documents_summaries").alias("output"), F.count(F.lit(1)).alias("row_count"),
-        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(24,2)").alias("revenue")))
-    checks.append(recs.agg(F.lit("search_documents_transactions").alias("output"),
-                           F.count(F.lit(1)).alias("row_count"),
-                           money.revenue(F.sum("amount6")).alias("revenue")))
-    out = reduce(DataFrame.unionByName, checks)
-    return out.withColumn("has_data", F.col("row_count") > 0)
+    """Row count and revenue per output, reconciled with the input.
+
+    Everything comes from one fine-grain aggregate: each usable record falls in
+    exactly one (window, category, payment, brand) group, so its counts and
+    exact sums give the input totals, and the summaries are its roll-ups.  The
+    summary documents are the summary rows, so their totals are the tables'.
+    """
+    fine = W.fine_grain_candidates(summaries.usable(spark, tables_dir))
+    input_totals = fine.agg(F.sum("record_count").alias("row_count"),
+                            money.revenue(F.sum("raw_revenue")).alias("revenue"))
+    per_table = summaries.summaries_from_fine(fine).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("total_revenue").alias("revenue"))
+    names = spark.createDataFrame([(n,) for n in W.SUMMARY_TABLES], "output string")
+    tables = names.join(per_table.withColumnRenamed("table_name", "output"), "output", "left")
+    documents = tables.agg(F.lit("search_documents_summaries").alias("output"),
+                           F.sum("row_count").alias("row_count"), F.sum("revenue").alias("revenue"))
+    out = reduce(DataFrame.unionByName, [
+        input_totals.select(F.lit("input").alias("output"), "row_count", "revenue"),
+        tables.select("output", "row_count", "revenue"),
+        documents,
+        input_totals.select(F.lit("search_documents_transactions").alias("output"), "row_count", "revenue"),
+    ])
+    return out.select(
+        "output",
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
+    ).withColumn("has_data", F.col("row_count") > 0)
 
 
 def assert_outputs_have_data(report: DataFrame) -> DataFrame:
@@ -59,17 +69,24 @@ def assert_outputs_have_data(report: DataFrame) -> DataFrame:
 
 
 def reconcile_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hour: input revenue against each summary table's revenue."""
-    recs = summaries.usable(spark, tables_dir)
+    """Per hour: input revenue against each summary table's revenue.
+
+    Input sums and the summary rows both come from one fine-grain aggregate;
+    5-second windows nest in hours, so the hour of a window is the hour of
+    each of its records.
+    """
+    fine = W.fine_grain_candidates(summaries.usable(spark, tables_dir))
+
     def hour(c):
         return timefmt.bucket_start(F.col(c), 3600)
 
-    inputs = recs.groupBy(hour("event_time").alias("hour_start")).agg(
-        money.revenue(F.sum("amount6")).alias("input_revenue"))
-    per_table = summaries.all_summaries(recs).groupBy(hour("window_start").alias("hour_start")).agg(*[
+    inputs = fine.groupBy(hour("window_start").alias("hour_start")).agg(
+        money.revenue(F.sum("raw_revenue")).alias("input_revenue"))
+    per_table = summaries.summaries_from_fine(fine).groupBy(hour("window_start").alias("hour_start")).agg(*[
         F.sum(F.when(F.col("table_name") == name, F.col("total_revenue"))).alias(name)
         for name in W.SUMMARY_TABLES])
     joined = inputs.join(per_table, "hour_start", "left")
+
     def zero(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("decimal(24,2)")
 

@@ -137,7 +137,10 @@ def summary_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_summaries(records: DataFrame) -> DataFrame:
     """The three summary tables in one layout, rolled up from one fine-grain
     aggregate so the topic is decoded and shuffled once."""
-    fine = W.fine_grain_candidates(records)
+    return summaries_from_fine(W.fine_grain_candidates(records))
+
+
+def summaries_from_fine(fine: DataFrame) -> DataFrame:
     parts = [W.to_union_layout(W.summary_rows(W.roll_up(fine, name), name), name)
              for name in W.SUMMARY_TABLES]
     return reduce(DataFrame.unionByName, parts)
