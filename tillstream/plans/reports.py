@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import unicodedata
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstream.session import ship_with_tasks
-
 from tillstream.functions import json_fields as J
 from tillstream.functions import money, timefmt
 from tillstream.operators import records as R
 from tillstream.operators import windows as W
+from tillstream.session import ship_with_tasks
 from tillstream.sources import tables
 
 
@@ -173,4 +171,5 @@ FROM usable GROUP BY 1, 2
 """
 
 
+# Python workers run this module's functions without the package installed.
 ship_with_tasks(__name__)

@@ -89,4 +89,5 @@ def in_arrival_order(
         fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
+# Python workers run this module's functions without the package installed.
 ship_with_tasks(__name__)
