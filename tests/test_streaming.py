@@ -105,3 +105,28 @@ def test_compaction_keeps_the_result(spark):
     S.run_summary_stream(spark, src, work, max_files_per_trigger=1, compact_every=1)
     assert os.path.isdir(os.path.join(work, "compacted"))
     assert brand_rows(spark, work) == [(0, "A", "10.00"), (0, "B", "1020.00"), (5, "A", "1.00")]
+
+
+def test_upsert_stream_merges_batch_by_batch(spark, sf001):
+    from decimal import Decimal
+
+    from tillstream.plans import saved as saved_plans
+    from tillstream.sources.schemas import SAVED_BRAND_SUMMARY
+    from tillstream.streaming import jobs
+
+    tables_dir = tmp_folder()
+    land(spark, os.path.join(tables_dir, "topic_records.parquet"), LATE_BATCHES)
+    for name in ("category_payment_summary", "category_hour_summary"):
+        spark.read.parquet(os.path.join(sf001, f"saved_{name}.parquet")).write.parquet(
+            os.path.join(tables_dir, f"saved_{name}.parquet"))
+    # A made-up saved brand table: one stale row for A's first window, written twice.
+    from rows import at
+    stale = [(7, "A", Decimal("9.00"), at(0), at(5), None), (8, "A", Decimal("9.50"), at(0), at(5), None)]
+    spark.createDataFrame(stale, SAVED_BRAND_SUMMARY).write.parquet(
+        os.path.join(tables_dir, "saved_brand_summary.parquet"))
+    out = jobs.stream_upsert_summaries(spark, tables_dir, max_files_per_trigger=1)
+    brand = sorted((r["product_brand"], r["window_start"].second, str(r["total_revenue"]), r["id"])
+                   for r in out.filter("table_name = 'brand_summary'").collect())
+    assert [b[:3] for b in brand] == [("A", 0, "10.00"), ("A", 5, "1.00"), ("B", 0, "1020.00")]
+    assert brand[0][3] == 7 and len({b[3] for b in brand}) == 3 and min(b[3] for b in brand[1:]) > 8
+    assert saved_plans.SAVED_UNION_COLUMNS == tuple(out.columns)

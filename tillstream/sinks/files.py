@@ -35,12 +35,22 @@ def read_log(spark: SparkSession, root: str, schema=None, fmt: str = "parquet")
     return reader.option("basePath", root).load(root)
 
 
+def version_path(root: str, version: int) -> str:
+    return join_path(root, f"version={int(version):012d}")
+
+
 def write_version(df: DataFrame, root: str, version: int) -> str:
-    path = join_path(root, f"version={int(version):012d}")
+    path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
     return path
 
 
+def has_version(spark: SparkSession, root: str, version: int) -> bool:
+    """True when ``version`` of the table at ``root`` was written completely."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(join_path(version_path(root, version), "_SUCCESS"))
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
     """Path of the newest version holding a ``_SUCCESS`` marker."""
     fs_path = spark._jvm.org.apache.hadoop.fs.Path(root)

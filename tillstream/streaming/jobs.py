@@ -182,33 +182,53 @@ def stream_dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFram
     return _earliest_per_id(files.read_log(spark, log, DEDUPE_SCHEMA).drop("batch_id"))
 
 
-def stream_upsert_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_upsert_summaries(spark: SparkSession, tables_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Merges the closed windows into the saved tables after every micro-batch.
 
-    Each batch publishes a new version of every table, computed from the saved
-    tables and the closed windows so far; a replayed batch rewrites its own
-    version with the same content.
+    Batch N merges into version N-1 (the saved table for the first batch)
+    only the windows it touched, or that its new closing horizon closed, and
+    publishes version N; a replayed batch recomputes the same version from the
+    same inputs.  Totals come from the partial sums of just those windows.
     """
     work = work_folder(spark, "upsert-summaries")
     saved = {name: tables.saved_summary(spark, tables_dir, name) for name in W.SUMMARY_TABLES}
+    horizon_root = join_path(work, "horizon")
+    horizon_schema = T.StructType([T.StructField("horizon", T.TimestampType()),
+                                   T.StructField("batch_id", T.IntegerType())])
 
-    def merged_tables() -> dict[str, DataFrame]:
-        closed = S.closed_summaries(spark, work)
-        out = {}
-        for name in W.SUMMARY_TABLES:
-            new_rows = closed.filter(F.col("table_name") == name).select(*[
-                c for c in saved[name].columns if c != "id"])
-            out[name] = merge.merge_summary(saved[name], new_rows, saved_plans.window_key(name))
-        return out
+    def table_dir(name: str) -> str:
+        return join_path(work, "tables", name)
+
+    def previous(name: str, batch_id: int) -> DataFrame:
+        if batch_id > 0 and files.has_version(spark, table_dir(name), batch_id - 1):
+            return spark.read.schema(saved[name].schema).parquet(files.version_path(table_dir(name), batch_id - 1))
+        return saved[name]
 
     def after_batch(batch_id: int) -> None:
-        for name, table in merged_tables().items():
-            files.write_version(table, join_path(work, "tables", name), batch_id)
+        partials = S.read_partials(spark, work)
+        now = S.horizon(partials)
+        files.write_batch(spark.createDataFrame([(now,)], "horizon timestamp"), horizon_root, batch_id)
+        before = files.read_log(spark, horizon_root, horizon_schema).filter(
+            F.col("batch_id") < batch_id).agg(F.max("horizon")).first()[0]
+        fresh = files.read_log(spark, layout.partials_dir(work), S.PARTIALS_SCHEMA).filter(
+            F.col("batch_id") == batch_id).select("window_start")
+        closes_at = F.col("window_start") + F.expr("INTERVAL 5 SECONDS")
+        newly_closed = partials.filter((closes_at <= F.lit(now)) if before is None else
+                                       ((closes_at > F.lit(before)) & (closes_at <= F.lit(now)))).select("window_start")
+        touched = fresh.unionByName(newly_closed).distinct()
+        local = partials.join(touched, "window_start", "left_semi")
+        for name in W.SUMMARY_TABLES:
+            cands = S.closed_candidates(local, W.SUMMARY_LABELS[name], until=now)
+            new_rows = W.summary_rows(cands, name)
+            merged = merge.merge_summary(previous(name, batch_id), new_rows, saved_plans.window_key(name))
+            files.write_version(merged, table_dir(name), batch_id)
 
-    S.run_summary_stream(spark, _topic_path(tables_dir), work, after_batch=after_batch)
+    S.run_summary_stream(spark, _topic_path(tables_dir), work, after_batch=after_batch,
+                         max_files_per_trigger=max_files_per_trigger)
     parts = []
     for name in W.SUMMARY_TABLES:
-        path = files.latest_version_path(spark, join_path(work, "tables", name))
+        path = files.latest_version_path(spark, table_dir(name))
         table = spark.read.parquet(path) if path else saved[name]
         parts.append(W.to_union_layout(table, name, saved_plans.SAVED_UNION_COLUMNS))
     return reduce(DataFrame.unionByName, parts)
