@@ -26,6 +26,9 @@ BATCH_CASES = [
     (offsets.commit_regressions, offsets.COMMIT_REGRESSIONS_SQL),
     (offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),
     (saved.hourly_rollup_saved, saved.HOURLY_ROLLUP_SAVED_SQL),
+    (records.decode_transactions, records.DECODE_TRANSACTIONS_SQL),
+    (records.fill_defaults, records.FILL_DEFAULTS_SQL),
+    (records.search_documents_transactions, records.SEARCH_DOCUMENTS_TRANSACTIONS_SQL),
     (records.dedupe_transactions_by_id, records.DEDUPE_TRANSACTIONS_BY_ID_SQL),
     (records.repeated_transaction_report, records.REPEATED_TRANSACTION_REPORT_SQL),
     (summaries.windowed_revenue_by_product, summaries.WINDOWED_REVENUE_BY_PRODUCT_SQL),
