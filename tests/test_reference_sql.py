@@ -30,6 +30,8 @@ BATCH_CASES = [
     (records.fill_defaults, records.FILL_DEFAULTS_SQL),
     (records.search_documents_transactions, records.SEARCH_DOCUMENTS_TRANSACTIONS_SQL),
     (records.dedupe_transactions_by_id, records.DEDUPE_TRANSACTIONS_BY_ID_SQL),
+    (records.amount_mismatch_report, records.AMOUNT_MISMATCH_REPORT_SQL),
+    (summaries.windowed_custom_measures, summaries.WINDOWED_CUSTOM_MEASURES_SQL),
     (records.repeated_transaction_report, records.REPEATED_TRANSACTION_REPORT_SQL),
     (summaries.windowed_revenue_by_product, summaries.WINDOWED_REVENUE_BY_PRODUCT_SQL),
     (summaries.category_summary_by_transaction_date, summaries.CATEGORY_SUMMARY_BY_TRANSACTION_DATE_SQL),

@@ -285,3 +285,18 @@ SELECT product_category, CAST(rev AS DECIMAL(15,2)) AS total_revenue, window_sta
   window_start + INTERVAL 5 SECOND AS window_end
 FROM grouped WHERE abs(rev) <= 9999999999999.99 AND length(product_category) <= 100
 """
+
+WINDOWED_CUSTOM_MEASURES_SQL = R.USABLE_RECORDS_SQL + """
+, ids AS (
+  SELECT u.*, CASE WHEN json_type(d.doc, '$.customer_id') IN ('BIGINT', 'UBIGINT')
+      THEN CAST(json_extract_string(d.doc, '$.customer_id') AS BIGINT) END AS customer_id,
+    CASE WHEN u.amount_type IS NULL OR u.amount_type = 'NULL' THEN 0.0 ELSE CAST(u.amount_text AS DOUBLE) END
+      AS amount
+  FROM usable u JOIN docs d USING (partition, "offset")
+)
+SELECT make_timestamp((epoch_us(event_time) // 5000000) * 5000000) AS window_start,
+  category_label AS product_category, count(*) AS record_count,
+  CAST(round(sum(amount6), 2) AS DECIMAL(24,2)) AS total_revenue, min(amount) AS min_amount,
+  max(amount) AS max_amount, count(DISTINCT customer_id) AS distinct_customers
+FROM ids GROUP BY 1, 2
+"""
