@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import duck, norm
-from tillstream.plans import lateness, offsets, records, reports, saved, summaries
+from tillstream.plans import ingest, lateness, offsets, records, reports, saved, summaries
 from tillstream.streaming import jobs as stream_jobs
 from tillstream.streaming import summaries as stream_summaries
 
@@ -32,6 +32,9 @@ BATCH_CASES = [
     (records.dedupe_transactions_by_id, records.DEDUPE_TRANSACTIONS_BY_ID_SQL),
     (records.amount_mismatch_report, records.AMOUNT_MISMATCH_REPORT_SQL),
     (summaries.windowed_custom_measures, summaries.WINDOWED_CUSTOM_MEASURES_SQL),
+    (ingest.ingest_outcomes, ingest.INGEST_OUTCOMES_SQL),
+    (ingest.reject_empty, ingest.REJECT_EMPTY_SQL),
+    (ingest.ingest_status_by_minute, ingest.INGEST_STATUS_BY_MINUTE_SQL),
     (records.repeated_transaction_report, records.REPEATED_TRANSACTION_REPORT_SQL),
     (summaries.windowed_revenue_by_product, summaries.WINDOWED_REVENUE_BY_PRODUCT_SQL),
     (summaries.category_summary_by_transaction_date, summaries.CATEGORY_SUMMARY_BY_TRANSACTION_DATE_SQL),
