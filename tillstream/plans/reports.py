@@ -173,3 +173,53 @@ FROM usable GROUP BY 1, 2
 
 # Python workers run this module's functions without the package installed.
 ship_with_tasks(__name__)
+
+
+# DuckDB statements of the field reports, used to test the Spark plans.
+_OBJECTS_SQL = """
+WITH distinct_records AS (
+  SELECT DISTINCT partition, "offset", value FROM topic_records
+), texts AS (
+  SELECT partition, "offset", try(decode(value)) AS txt FROM distinct_records
+), docs AS (
+  SELECT partition, "offset", txt::JSON AS doc FROM texts
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+)
+"""
+
+EXTRA_FIELD_INVENTORY_SQL = _OBJECTS_SQL + """
+, members AS (
+  SELECT partition, "offset", unnest(json_keys(doc)) AS field_name, doc FROM docs
+), typed AS (
+  SELECT field_name, CASE json_type(doc, '$."' || field_name || '"')
+      WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+      WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type
+  FROM members
+  WHERE field_name NOT IN ('transaction_id', 'product_id', 'product_name', 'product_category', 'product_price',
+    'product_quantity', 'product_brand', 'total_amount', 'currency', 'customer_id', 'transaction_date',
+    'payment_method')
+)
+SELECT field_name, count(*) AS record_count, list_sort(list_distinct(list(json_type))) AS json_types
+FROM typed GROUP BY 1
+"""
+
+MISSING_FIELD_REPORT_SQL = _OBJECTS_SQL + """
+, fields AS (
+  SELECT * FROM (VALUES ('transaction_id', 'text'), ('product_id', 'integral'), ('product_name', 'text'),
+    ('product_category', 'text'), ('product_price', 'finite'), ('product_quantity', 'integral'),
+    ('product_brand', 'text'), ('total_amount', 'finite'), ('currency', 'text'), ('customer_id', 'integral'),
+    ('transaction_date', 'text'), ('payment_method', 'text')) AS f(field, expected)
+), cells AS (
+  SELECT f.field, f.expected, json_type(d.doc, '$.' || f.field) AS t,
+    json_extract_string(d.doc, '$.' || f.field) AS v
+  FROM docs d CROSS JOIN fields f
+)
+SELECT field, count(*) FILTER (WHERE t IS NULL) AS absent_count, count(*) FILTER (WHERE t = 'NULL') AS null_count,
+  count(*) FILTER (WHERE t IS NOT NULL AND t <> 'NULL' AND NOT (
+    (expected = 'text' AND t = 'VARCHAR')
+    OR (expected = 'integral' AND t IN ('BIGINT', 'UBIGINT'))
+    OR (expected = 'finite' AND t IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(TRY_CAST(v AS DOUBLE))))
+  ) AS wrong_type_count,
+  count(*) AS total_records
+FROM cells GROUP BY 1
+"""
