@@ -21,6 +21,7 @@ BATCH_CASES = [
     (reports.currency_breakdown, reports.CURRENCY_BREAKDOWN_SQL),
     (reports.sales_over_time, reports.SALES_OVER_TIME_SQL),
     (reports.extra_field_inventory, reports.EXTRA_FIELD_INVENTORY_SQL),
+    (reports.label_variants, reports.LABEL_VARIANTS_SQL),
     (reports.missing_field_report, reports.MISSING_FIELD_REPORT_SQL),
     (lateness.topic_offset_audit, lateness.TOPIC_OFFSET_AUDIT_SQL),
     (lateness.late_records, lateness.LATE_RECORDS_SQL),

@@ -223,3 +223,22 @@ SELECT field, count(*) FILTER (WHERE t IS NULL) AS absent_count, count(*) FILTER
   count(*) AS total_records
 FROM cells GROUP BY 1
 """
+
+# White space as Python's str.split() sees it, used by the label normalizer.
+_WHITE_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+LABEL_VARIANTS_SQL = R.USABLE_RECORDS_SQL + """
+, stacked AS (
+  SELECT 'product_category' AS field, product_category AS raw_value FROM usable
+  UNION ALL SELECT 'product_brand', product_brand FROM usable
+  UNION ALL SELECT 'payment_method', payment_method FROM usable
+), counted AS (
+  SELECT field, raw_value, count(*) AS record_count FROM stacked GROUP BY 1, 2
+), normalized AS (
+  SELECT *, lower(regexp_replace(regexp_replace(nfc_normalize(raw_value), '^{ws}+|{ws}+$', '', 'g'),
+    '{ws}+', ' ', 'g')) AS normalized FROM counted
+)
+SELECT field, raw_value, normalized, record_count,
+  CASE WHEN normalized IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY field, normalized) END AS variant_count
+FROM normalized
+""".replace("{ws}", _WHITE_SPACE)
