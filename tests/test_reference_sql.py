@@ -35,6 +35,7 @@ BATCH_CASES = [
     (records.dedupe_transactions_by_id, records.DEDUPE_TRANSACTIONS_BY_ID_SQL),
     (records.amount_mismatch_report, records.AMOUNT_MISMATCH_REPORT_SQL),
     (summaries.windowed_custom_measures, summaries.WINDOWED_CUSTOM_MEASURES_SQL),
+    (summaries.summary_rejects, summaries.SUMMARY_REJECTS_SQL),
     (ingest.ingest_outcomes, ingest.INGEST_OUTCOMES_SQL),
     (ingest.reject_empty, ingest.REJECT_EMPTY_SQL),
     (ingest.ingest_status_by_minute, ingest.INGEST_STATUS_BY_MINUTE_SQL),

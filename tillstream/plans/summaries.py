@@ -300,3 +300,28 @@ SELECT make_timestamp((epoch_us(event_time) // 5000000) * 5000000) AS window_sta
   max(amount) AS max_amount, count(DISTINCT customer_id) AS distinct_customers
 FROM ids GROUP BY 1, 2
 """
+
+SUMMARY_REJECTS_SQL = R.USABLE_RECORDS_SQL + """
+, windowed AS (
+  SELECT *, make_timestamp((epoch_us(event_time) // 5000000) * 5000000) AS window_start FROM usable
+), candidates AS (
+  SELECT 'category_payment_summary' AS table_name, window_start, category_label AS product_category,
+    payment_label AS payment_method, CAST(NULL AS VARCHAR) AS product_brand, sum(amount6) AS raw_revenue,
+    length(category_label) > 100 OR length(payment_label) > 100 AS too_long
+  FROM windowed GROUP BY window_start, category_label, payment_label
+  UNION ALL
+  SELECT 'brand_summary', window_start, NULL, NULL, brand_label, sum(amount6), length(brand_label) > 100
+  FROM windowed GROUP BY window_start, brand_label
+  UNION ALL
+  SELECT 'category_hour_summary', window_start, category_label, NULL, NULL, sum(amount6),
+    length(category_label) > 100
+  FROM windowed GROUP BY window_start, category_label
+), judged AS (
+  SELECT *, list_filter([CASE WHEN abs(round(raw_revenue, 2)) > 9999999999999.99 THEN 'revenue_out_of_range' END,
+                         CASE WHEN too_long THEN 'label_too_long' END], lambda x: x IS NOT NULL) AS reasons
+  FROM candidates
+)
+SELECT table_name, window_start, product_category, payment_method, product_brand,
+  CAST(raw_revenue AS DECIMAL(38,6)) AS raw_revenue, reasons
+FROM judged WHERE len(reasons) > 0
+"""
