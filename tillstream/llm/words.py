@@ -16,6 +16,10 @@ PIECE_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: The kinds of bytes that make up a word: anything but white space, or either letters and digits or marks.
+WORDS = (~_SPACE).astype(np.uint8)
+WORDS_AND_MARKS = WORDS * 2
+WORDS_AND_MARKS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -76,21 +80,21 @@ def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buffer, ends - ends[0]
 
 
-def word_bounds(buffer: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start byte of every word (a run without ASCII white space), and each row's offset among the words."""
-    inside = ~_SPACE[buffer]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
+def word_bounds(buffer: np.ndarray, ends: np.ndarray, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Start byte of every word (a run of bytes of one kind), and each row's offset among the words."""
+    kind = kinds[buffer]
+    first = kind > 0
+    first[1:] &= kind[1:] != kind[:-1]
     row_starts = ends[:-1][ends[:-1] < len(buffer)]
-    first[row_starts] = inside[row_starts]
+    first[row_starts] = kind[row_starts] > 0
     starts = np.flatnonzero(first)
     return starts, np.searchsorted(starts, ends)
 
 
-def word_hashes(text: pa.Array, any_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(text: pa.Array, any_case: bool = True, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word, and each row's offset among them.  ``any_case`` ignores the case of A-Z."""
     buffer, ends = text_bytes(text)
-    starts, rows = word_bounds(buffer, ends)
+    starts, rows = word_bounds(buffer, ends, kinds)
     if not len(starts):
         return np.zeros(0, np.uint64), rows
     up, down = _power_table(len(buffer))
@@ -122,3 +126,19 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, width: int = 5) -> tuple
             own += np.where(j < counts[short], padded[rows[short] + j], 0).astype(np.uint64) * _PLACE[j]
         total[offsets[short]] = own
     return mixed(total), offsets
+
+
+def character_hashes(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per run of ``width`` bytes, and each row's offset among them.
+
+    A-Z count as lower case and all white space as the same byte; one such byte is added around each text.
+    """
+    buffer, ends = text_bytes(text)
+    rows = ends + 2 * width * np.arange(len(ends))
+    padded = np.full(rows[-1], _STEP, np.uint64)
+    codes = np.where(_SPACE[buffer], _STEP, _BYTE_ANY_CASE[buffer])
+    padded[np.arange(len(buffer)) + np.repeat(rows[:-1] + width - ends[:-1], np.diff(ends))] = codes
+    total = padded[:len(padded) - width + 1] * _PLACE[0] if len(padded) else padded
+    for j in range(1, width):
+        total += padded[j:len(padded) - width + 1 + j] * _PLACE[j]
+    return mixed(total), np.minimum(rows, len(total))
