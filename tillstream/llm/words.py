@@ -16,9 +16,11 @@ PIECE_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-#: The kinds of bytes that make up a word: anything but white space, or either letters and digits or marks.
-WORDS = (~_SPACE).astype(np.uint8)
-WORDS_AND_MARKS = WORDS * 2
+# Kinds of bytes.  White space (0) ends a word, and so does a change between kinds 1 and 2; kind 4 goes with any.
+#: Words are runs of anything but white space.
+WORDS = np.where(_SPACE, 0, 4).astype(np.uint8)
+#: Letters and digits are words of their own, and so are marks.
+WORDS_AND_MARKS = np.where(_SPACE, 0, 2).astype(np.uint8)
 WORDS_AND_MARKS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 
 
@@ -81,10 +83,10 @@ def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_bounds(buffer: np.ndarray, ends: np.ndarray, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Start byte of every word (a run of bytes of one kind), and each row's offset among the words."""
+    """Start byte of every word (see the kinds of bytes), and each row's offset among the words."""
     kind = kinds[buffer]
     first = kind > 0
-    first[1:] &= kind[1:] != kind[:-1]
+    first[1:] &= (kind[:-1] == 0) | (kind[1:] + kind[:-1] == 3)
     row_starts = ends[:-1][ends[:-1] < len(buffer)]
     first[row_starts] = kind[row_starts] > 0
     starts = np.flatnonzero(first)
