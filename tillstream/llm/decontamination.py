@@ -4,11 +4,14 @@ A window's fingerprint has a bit per hash bit: what most of its five-word shingl
 in few bits.  Fingerprints are looked up in four blocks of 16 bits: if two differ in at most ``RADIUS`` bits, one block
 differs in at most a quarter of that, so a table of the values near each item's block misses none of them.  Windows
 within the radius are then compared exactly, by the Jaccard similarity of their shingles weighted by occurrence.
+
+A window without any shingle of an item can't be similar to one, so stretches of text without them are passed over.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -19,41 +22,35 @@ from tillstream.llm.tables import by_piece, table
 from tillstream.llm.words import shingle_hashes, word_hashes
 
 RADIUS = 15
-STEP = 2
 #: Items are broadcast in blocks of about this many.
 BLOCK = 5_000
-ROWS_AT_ONCE = 1 << 13
 _NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // 4 + 1) for bits in combinations(range(16), n)], np.uint16)
 
 
-def _fingerprints(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """64-bit fingerprints of the windows [first, last) from running counts of set bits."""
-    set_bits = sums[last] - sums[first]
-    return np.packbits(set_bits * 2 > (last - first)[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
+def _fingerprints(set_bits: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+    """64-bit fingerprints of windows of ``size`` shingles, from how many of these have each bit set."""
+    return np.packbits(set_bits > size // 2, axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def _bit_sums(shingles: np.ndarray) -> np.ndarray:
+    """Running counts of set bits; differences of two give a window's counts, even if a count wraps around."""
     bits = np.unpackbits(shingles.astype(">u8").view(np.uint8)).reshape(-1, 64)
-    out = np.zeros((len(bits) + 1, 64), np.int32)
-    np.cumsum(bits, axis=0, out=out[1:], dtype=np.int32)
+    out = np.zeros((len(bits) + 1, 64), np.int16 if len(bits) < 1 << 15 else np.int32)
+    np.cumsum(bits, axis=0, out=out[1:], dtype=out.dtype)
     return out
 
 
-def _size_class(size: int) -> int:
-    """Windows of about equal size share a pass: sizes up to 10 % apart."""
-    return round(1.1 ** round(np.log(size) / np.log(1.1)))
-
-
-def item_index(items: list[tuple[int, str]], width: int) -> dict[int, tuple]:
-    """By window size: fingerprints and block tables of the items of about that size, and their weighted shingles."""
+def item_index(items: list[tuple[int, str]], width: int) -> tuple[np.ndarray, dict[int, tuple]]:
+    """All shingles of the items; and by size, the items of that size: ids, fingerprints, block tables and weighted
+    shingles."""
     texts = pa.array([text for _, text in items], pa.string())
     shingles, rows = shingle_hashes(*word_hashes(texts), width)
     groups: dict[int, list] = {}
     for (item_id, _), a, b in zip(items, rows[:-1], rows[1:]):
         if b > a:
             own = shingles[a:b]
-            print_ = _fingerprints(_bit_sums(own), np.array([0]), np.array([b - a]))[0]
-            groups.setdefault(_size_class(b - a), []).append((item_id, print_, Counter(own.tolist())))
+            print_ = _fingerprints(_bit_sums(own)[-1:], b - a)[0]
+            groups.setdefault(int(b - a), []).append((item_id, print_, Counter(own.tolist())))
     index = {}
     for size, group in groups.items():
         prints = np.array([p for _, p, _ in group], np.uint64)
@@ -61,7 +58,7 @@ def item_index(items: list[tuple[int, str]], width: int) -> dict[int, tuple]:
         for block, near in enumerate(tables):
             near[((prints >> np.uint64(16 * block)).astype(np.uint16)[:, None] ^ _NEAR).ravel()] = True
         index[size] = ([i for i, _, _ in group], prints, tables, [c for _, _, c in group])
-    return index
+    return np.unique(shingles), index
 
 
 def _similarity(window: np.ndarray, item: Counter) -> float:
@@ -70,30 +67,30 @@ def _similarity(window: np.ndarray, item: Counter) -> float:
     return both / (len(window) + item.total() - both)
 
 
-def _matches(shingles: np.ndarray, rows: np.ndarray, index: dict[int, tuple]):
-    """Candidates as (row, first shingle, window size, number of the item among those of the size)."""
-    row_of = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-    longest = max(index)
-    for start in range(0, len(shingles), ROWS_AT_ONCE):
-        sums = _bit_sums(shingles[start:start + ROWS_AT_ONCE + longest])
-        all_first = np.arange(0, min(ROWS_AT_ONCE, len(shingles) - start), STEP)
-        begins = rows[:-1][(rows[:-1] >= start) & (rows[:-1] < start + ROWS_AT_ONCE) & (np.diff(rows) > 0)] - start
-        for size, (_, prints, tables, _) in index.items():
-            first = all_first[all_first + size < len(sums)]
-            first = first[row_of[start + first] == row_of[start + first + size - 1]]
-            last = first + size
-            # A text a little shorter than the items is a window of its own.
-            ends = rows[row_of[start + begins] + 1] - start
-            short = (ends - begins < size) & (ends - begins >= size * 0.7)
-            first, last = np.concatenate([first, begins[short]]), np.concatenate([last, ends[short]])
-            found = _fingerprints(sums, first, last)
-            near = np.zeros(len(found), bool)
-            for block in range(4):
-                near |= tables[block][(found >> np.uint64(16 * block)).astype(np.uint16)]
-            near = np.flatnonzero(near)
-            for number, print_ in enumerate(prints):
-                for i in near[np.bitwise_count(found[near] ^ print_) <= RADIUS].tolist():
-                    yield int(row_of[start + first[i]]), int(start + first[i]), size, number
+def _stretches(shingles: np.ndarray, rows: np.ndarray, known: np.ndarray, longest: int) -> Iterator[tuple[int, int, int]]:
+    """(row, start, end) of the parts of the texts that hold shingles of items, with room for a window around them."""
+    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+    hits = np.flatnonzero(known[at] == shingles)
+    row = np.searchsorted(rows, hits, "right") - 1
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(hits) > longest) | (np.diff(row) > 0), [True]])) if len(hits) else []
+    for a, b in zip(new[:-1], new[1:]):
+        yield int(row[a]), int(max(rows[row[a]], hits[a] - longest)), int(min(rows[row[a] + 1], hits[b - 1] + longest))
+
+
+def _candidates(shingles: np.ndarray, index: dict[int, tuple]) -> Iterator[tuple[int, int, int]]:
+    """(first shingle, window size, number of the item among those of the size) of the windows within the radius."""
+    sums = _bit_sums(shingles)
+    for size, (_, prints, tables, _) in index.items():
+        # A text shorter than an item is one window.
+        own = min(size, len(shingles))
+        found = _fingerprints(sums[own:] - sums[:len(sums) - own], own)
+        near = np.zeros(len(found), bool)
+        for block in range(4):
+            near |= tables[block][(found >> np.uint64(16 * block)).astype(np.uint16)]
+        near = np.flatnonzero(near)
+        for number, print_ in enumerate(prints):
+            for first in near[np.bitwise_count(found[near] ^ print_) <= RADIUS].tolist():
+                yield first, size, number
 
 
 def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -112,16 +109,17 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, percent: int
         shared = spark.sparkContext.broadcast(item_index(sorted(map(tuple, some)), width))
 
         def search(piece: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
+            known, index = shared.value
             shingles, ends = shingle_hashes(*word_hashes(piece.column("text")), width)
             best: dict[tuple[int, int], tuple[float, int]] = {}
-            for row, first, size, number in _matches(shingles, ends, shared.value) if shared.value else ():
-                ids, _, _, weighted = shared.value[size]
-                item = weighted[number]
-                low, high = int(ends[row]), int(ends[row + 1])
-                for at in range(max(low, first - 3), max(low, min(first + 3, high - item.total())) + 1):
-                    found = _similarity(shingles[at:min(at + item.total(), high)], item)
+            for row, start, end in _stretches(shingles, ends, known, max(index)) if index else ():
+                part = shingles[start:end]
+                for first, size, number in _candidates(part, index):
+                    ids, _, _, weighted = index[size]
+                    found = _similarity(part[first:first + size], weighted[number])
                     if found * 100 >= percent:
-                        best[row, ids[number]] = max(best.get((row, ids[number]), (0.0, 0)), (found, low - at))
+                        at = first + start - int(ends[row])
+                        best[row, ids[number]] = max(best.get((row, ids[number]), (0.0, 0)), (found, -at))
             doc_ids = piece.column("doc_id").to_pylist()
             found = [(doc_ids[row], item_id, similarity, -at) for (row, item_id), (similarity, at) in best.items()]
             kinds = {"doc_id": pa.int64(), "item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()}

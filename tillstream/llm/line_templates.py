@@ -8,7 +8,7 @@ word with a digit counts as a variable field.  The leaves hold templates of two
   field, if enough places are fixed.
 
 A template recurs if it is found in ``documents`` documents that are not copies of each other.  Copies and edited
-copies nearly always agree in the smallest hash of their long words, so documents are counted by that.  Lines of fewer
+copies nearly always agree in their alphabetically first and last words, so documents are counted by these.  Lines of fewer
 than three words stay.
 """
 
@@ -25,15 +25,18 @@ LEAST_PLACES, FIXED = 6, 0.8
 
 
 def _masked(line: Column) -> Column:
-    return F.regexp_replace(F.trim(line), r"\S*[0-9]\S*", "<*>")
+    """The line with words that hold a digit made a variable field."""
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ 0-9]*+[0-9][^ ]*", "<*>")).otherwise(line)
 
 
 def _template(line: Column) -> Column:
-    return F.xxhash64(_masked(line))
+    return F.xxhash64(_masked(F.trim(line)))
 
 
-def _long_words(text: Column) -> Column:
-    return F.filter(F.split(text, r"\s+"), lambda word: F.length(word) >= 9)
+def _family(text: Column) -> Column:
+    """Stands for a text and its edited copies: a hash of its first and last word in alphabetical order."""
+    words = F.split(text, " ")
+    return F.xxhash64(F.array_min(words), F.array_max(words))
 
 
 def without_recurring_lines(docs: DataFrame, documents: int = 3) -> DataFrame:
@@ -42,13 +45,14 @@ def without_recurring_lines(docs: DataFrame, documents: int = 3) -> DataFrame:
     ``n_chars``, if there is such a column, is set to the new length.  Null and empty texts stay as they are, and so
     does a text without recurring lines.  Repeated rows are all kept.
     """
-    text = docs.filter("text <> ''").select(F.xxhash64("text").alias("text_id"), "text")
-    family = F.coalesce(F.array_min(F.transform(_long_words(F.col("text")), lambda word: F.xxhash64(word))), F.col("text_id"))
-    lines = text.select("text_id", family.alias("family"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    lines = lines.select("text_id", "family", _masked(F.col("line")).alias("line")).select("text_id", "family", "line", F.split("line", r"\s+").alias("words"))
-    lines = lines.filter(F.size("words") >= LEAST_WORDS)
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))
-    seen = kept(lines.select("text_id", "family", leaf.alias("leaf"), F.xxhash64("line").alias("template"), F.size("words").alias("places")), "lines")
+    # The family is worked out before the text is cut; beside explode() it would be worked out for each line.
+    text = docs.filter("text <> ''").select(F.xxhash64("text").alias("text_id"), _family(F.col("text")).alias("family"), "text")
+    lines = text.select("text_id", "family", F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.select("text_id", "family", _masked(F.trim("line")).alias("line"))
+    places = F.length("line") - F.length(F.translate("line", " ", "")) + 1
+    leaf = F.xxhash64(places, F.substring_index("line", " ", DEPTH))
+    lines = lines.select("text_id", "family", "line", places.alias("places"), leaf.alias("leaf"), F.xxhash64("line").alias("template")).filter(F.col("places") >= LEAST_WORDS)
+    seen = kept(lines.drop("line"), "lines")
 
     families = seen.groupBy("template", "leaf", "places", "family").agg(F.lit(1).alias("one"))
     counts = kept(families.groupBy("template", "leaf", "places").agg(F.count("*").alias("documents")), "templates")
@@ -57,9 +61,10 @@ def without_recurring_lines(docs: DataFrame, documents: int = 3) -> DataFrame:
     leaves = kept(rest.groupBy("leaf").agg(F.count("*").alias("lines")).filter(F.col("lines") >= documents), "leaves")
 
     # The words of the lines that share a leaf, each distinct line once.
-    words = lines.select(leaf.alias("leaf"), F.xxhash64("line").alias("template"), "words").join(small_side(leaves), "leaf")
+    words = lines.select("leaf", "template", "line").join(small_side(leaves), "leaf")
     words = words.join(small_side(kept(rest.join(leaves, "leaf", "left_semi").select("template"), "rest")), "template", "left_semi")
-    words = words.dropDuplicates(["template"]).select("leaf", "lines", "template", F.size("words").alias("places"), F.posexplode("words").alias("place", "word"))
+    words = words.dropDuplicates(["template"]).withColumn("words", F.split("line", " "))
+    words = words.select("leaf", "lines", "template", F.size("words").alias("places"), F.posexplode("words").alias("place", "word"))
     words = kept(words.withColumn("word", F.xxhash64("word")), "words")
     shared = words.groupBy("leaf", "lines", "places", "place", "word").agg(F.count("*").alias("times")).filter(F.col("times") * 2 > F.col("lines"))
     general = shared.groupBy("leaf", "places").agg(F.count("*").alias("fixed")).filter(F.col("fixed") >= F.col("places") * FIXED)
