@@ -55,7 +55,10 @@ def weights_by_ftrl(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarra
 
 
 def fitted(texts: DataFrame, features: Features, train: Callable[[list, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Trains in one task on a bounded table of (text, label) and returns the model's array of weights."""
+    """Trains in one task on a bounded table of (text, label) and returns the model's array of weights.
+
+    Without labelled rows the weights are what ``train`` makes of none.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
@@ -68,7 +71,7 @@ def fitted(texts: DataFrame, features: Features, train: Callable[[list, np.ndarr
 
     # A fixed order of the rows makes the model the same on every run.
     found = texts.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label").mapInArrow(run, "weights binary").first()
-    return np.frombuffer(found["weights"], np.float32)
+    return np.frombuffer(found["weights"], np.float32) if found else train([], np.zeros(0))
 
 
 def scored(docs: DataFrame, features: Features, weights: np.ndarray, held_out: Column, cutoff: float) -> DataFrame:

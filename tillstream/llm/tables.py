@@ -14,13 +14,24 @@ from tillstream.session import join_path, work_folder
 SMALL_ROWS = 1_000_000
 
 
+#: Text that Spark hands a Python worker at a time, at most about.
+BATCH_BYTES = 8 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Long texts make batches of a fixed number of rows large, so they are bounded by size as well."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    _bound_batches(spark)
     return spark.read.parquet(join_path(tables_dir, f"{name}.parquet"))
 
 
 def kept(df: DataFrame, purpose: str) -> DataFrame:
     """Writes a table to the shared work folder and reads it back: it is computed once, and lost executors
     cost no more than the reading."""
+    _bound_batches(df.sparkSession)
     path = work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
