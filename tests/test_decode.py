@@ -73,3 +73,20 @@ def test_extra_fields_keep_their_json(spark):
     rows = [(0, 0, 1, purchase(shipping={"city": "Natal", "days": 2}, tags=["a"], coupon=None))]
     extras = R.usable_records(topic_df(spark, rows)).select(R.extra_fields(F.col("doc")).alias("x")).first()["x"]
     assert extras == {"shipping": '{"city":"Natal","days":2}', "tags": '["a"]', "coupon": "null"}
+
+
+def test_unusual_json_and_large_numbers(spark):
+    from rows import topic_df
+    from tillstream.operators import records as R
+    from tillstream.operators import windows as W
+
+    # Made-up purchases: a repeated key, single quotes, a large id, and amounts beyond the decimal type.
+    texts = ['{"total_amount": 1, "total_amount": 2}', "{'total_amount': 1}", '{"customer_id": 9210000000000000000}',
+             '{"product_brand": "big", "total_amount": 1e33}', '{"product_brand": "big", "total_amount": 5.0}',
+             '{"product_brand": "sum", "total_amount": 6e31}', '{"product_brand": "sum", "total_amount": 6e31}']
+    topic = topic_df(spark, [(0, i, 1, text) for i, text in enumerate(texts)])
+    found = {r["offset"]: r for r in R.decode_records(topic).select("offset", "decode_status", "total_amount", "customer_id").collect()}
+    assert (found[0]["decode_status"], found[0]["total_amount"]) == ("ok", 2.0)
+    assert found[1]["decode_status"] == "not_json" and found[2]["customer_id"] == 9210000000000000000
+    rows = W.summary_rows(W.summary_candidates(R.usable_records(topic), "brand_summary"), "brand_summary").collect()
+    assert [(r["product_brand"], str(r["total_revenue"])) for r in rows] == [("unknown", "2.00")]

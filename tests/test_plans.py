@@ -14,7 +14,7 @@ def test_brand_summary_plan(spark, sf001):
     # The de-duplication and the window sum each need one exchange at most;
     # a narrow scan adds one hash spread that the de-duplication then reuses.
     assert plan.count("Exchange hashpartitioning") <= 3
-    assert "partial_sum" in plan
+    assert "partial_try_sum" in plan
 
 
 def test_backfill_decodes_the_topic_once(spark, sf001):

@@ -130,3 +130,14 @@ def test_upsert_stream_merges_batch_by_batch(spark, sf001):
     assert [b[:3] for b in brand] == [("A", 0, "10.00"), ("A", 5, "1.00"), ("B", 0, "1020.00")]
     assert brand[0][3] == 7 and len({b[3] for b in brand}) == 3 and min(b[3] for b in brand[1:]) > 8
     assert saved_plans.SAVED_UNION_COLUMNS == tuple(out.columns)
+
+
+def test_files_out_of_offset_order_lose_no_record(spark):
+    src, work = tmp_folder(), tmp_folder()
+    rows = [(0, i, 1 + i // 4, purchase(brand="A", amount=1.0)) for i in range(12)]
+    # Every batch leaves gaps that later ones fill; the last repeats a record.
+    land(spark, src, [rows[1::3], rows[2::3], rows[0::3], rows[4:5]])
+    S.run_summary_stream(spark, src, work, max_files_per_trigger=1)
+    counted = S.read_partials(spark, work).agg(F.sum("record_count")).first()[0]
+    late = os.path.join(work, "late")
+    assert counted + (spark.read.parquet(late).count() if os.path.exists(late) else 0) == 12

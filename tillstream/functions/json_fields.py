@@ -32,7 +32,7 @@ _LONG_MAX = 9.223372036854775e18
 
 def parse_json(text: Column) -> Column:
     """JSON text to VARIANT; null when the text is not JSON."""
-    return F.from_json(text, "variant")
+    return F.from_json(text, "variant", {"allowSingleQuotes": "false"})
 
 
 def is_object_text(text: Column) -> Column:

@@ -18,8 +18,14 @@ def revenue(raw_sum: Column, precision: int = 24) -> Column:
     return F.round(raw_sum, 2).cast(f"decimal({precision},2)")
 
 
+def exact_sum(amount: Column) -> Column:
+    """The sum of exact amounts, or null if it or any of them is too large for the decimal type."""
+    return F.when(~F.bool_or(amount.isNull()), F.try_sum(amount))
+
+
 def fits_summary_revenue(raw_sum: Column) -> Column:
-    return F.abs(F.round(raw_sum, 2)) <= F.lit(SUMMARY_REVENUE_LIMIT)
+    """Whether a sum fits a summary table; a sum that was too large to work out doesn't."""
+    return F.coalesce(F.abs(F.round(raw_sum, 2)) <= F.lit(SUMMARY_REVENUE_LIMIT), F.lit(False))
 
 
 def summary_revenue(raw_sum: Column) -> Column:

@@ -54,7 +54,7 @@ def decode_records(topic: DataFrame) -> DataFrame:
     ok = "decode_status = 'ok'"
     staged = topic.selectExpr("*", "timestamp AS event_time", "CAST(value AS STRING) AS _text")
     staged = staged.selectExpr("*", "is_valid_utf8(_text) AS _utf8")
-    staged = staged.selectExpr("*", "from_json(CASE WHEN _utf8 THEN _text END, 'variant') AS _parsed")
+    staged = staged.selectExpr("*", "from_json(CASE WHEN _utf8 THEN _text END, 'variant', map('allowSingleQuotes', 'false')) AS _parsed")
     staged = staged.selectExpr("*", (
         "CASE WHEN value IS NULL THEN 'null_value' WHEN NOT _utf8 THEN 'not_utf8' "
         "WHEN _parsed IS NULL THEN 'not_json' "
@@ -73,7 +73,7 @@ def decode_records(topic: DataFrame) -> DataFrame:
         "WHEN total_amount_type = 'number' THEN try_variant_get(_m_total_amount, '$', 'decimal(38,6)') END "
         "END AS amount6")
     staged = staged.selectExpr("*", *values)
-    typed = [f"CASE WHEN {_finite_sql(f'_d_{n}')} AND _d_{n} = floor(_d_{n}) AND abs(_d_{n}) < 9.2e18 "
+    typed = [f"CASE WHEN {_finite_sql(f'_d_{n}')} AND _d_{n} = floor(_d_{n}) AND abs(_d_{n}) <= 9223372036854775808D "
              f"THEN try_variant_get(_m_{n}, '$', 'bigint') END AS {n}" for n in J.INTEGRAL_FIELDS]
     typed += [f"_d_{n} AS {n}" for n in J.NUMBER_FIELDS]
     typed.append(

@@ -48,7 +48,7 @@ def windowed_revenue(
     key_cols = dict(keys) if isinstance(keys, Mapping) else {k: F.col(k) for k in keys}
     framed = records.withColumns({"window_start": timefmt.bucket_start(ts, seconds), **key_cols})
     framed = framed.filter(F.col("window_start").isNotNull())
-    aggs = [F.sum("amount6").alias("raw_revenue")]
+    aggs = [money.exact_sum(F.col("amount6")).alias("raw_revenue")]
     aggs += [c.alias(name) for name, c in (measures or {}).items()]
     out = framed.groupBy("window_start", *key_cols).agg(*aggs)
     out = out.withColumn("window_end", timefmt.plus_seconds(F.col("window_start"), seconds))
@@ -134,7 +134,7 @@ def roll_up(fine: DataFrame, table_name: str) -> DataFrame:
     """Rolls fine-grain sums up to one summary table's candidates."""
     labels = SUMMARY_LABELS[table_name]
     return (fine.groupBy("window_start", "window_end", *labels)
-            .agg(F.sum("raw_revenue").alias("raw_revenue")))
+            .agg(money.exact_sum(F.col("raw_revenue")).alias("raw_revenue")))
 
 
 UNION_COLUMNS = ("table_name", "product_category", "payment_method", "product_brand", "hour_bucket",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 import tempfile
 import uuid
@@ -16,6 +17,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Producers' JSON may repeat a key; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state (request-id de-duplication grows with traffic) lives in
     # RocksDB, which spills to local disk and checkpoints changes only.
     "spark.sql.streaming.stateStore.providerClass":
@@ -49,10 +52,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for checkpoints and job output.
 
     It lives under the shared folder named by ``spark.checkpoint.dir``.  When
-    that setting is absent (local runs and tests), a new local folder is made
-    and registered as the checkpoint folder.
+    that setting is absent, a local run gets a new local folder, which is
+    registered as the checkpoint folder; on a cluster this is an error, as
+    executors can't share a local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tillstream-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -22,28 +22,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread_narrow_scan(df: DataFrame, *keys: str) -> DataFrame:
-    """Spreads a scan over the cluster's cores when it has fewer splits than cores.
-
-    A landed file written as one row group scans as a single task, and decoding
-    JSON is the costly step of every job.  Hash partitioning on ``keys`` needs
-    no sort (a round-robin split would sort the rows first) and already
-    clusters the rows the way a later de-duplication on ``keys`` needs, so that
-    step adds no shuffle of its own.  Large inputs have many splits and pass
-    through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_narrow_scan(read_table(spark, tables_dir, "topic_records"), "partition", "offset")
+    return read_table(spark, tables_dir, "topic_records")
 
 
 def ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_narrow_scan(read_table(spark, tables_dir, "ingest_requests"), "request_id")
+    return read_table(spark, tables_dir, "ingest_requests")
 
 
 def consumer_commits(spark: SparkSession, tables_dir: str) -> DataFrame:

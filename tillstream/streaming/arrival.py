@@ -1,16 +1,16 @@
 """Arrival-order state per Kafka partition.
 
 Kafka delivers each partition in offset order.  One small state per key
-(the partition, or a label and the partition) remembers the last offset seen
+(the partition, or a label and the partition) remembers the offsets seen
 and the greatest event time of usable records so far.  With it the stream
 
-* drops landing repeats: a row at or below the last offset was seen before,
-  in this batch or an earlier one, also across restarts;
+* drops landing repeats: the offsets seen so far are kept as ranges, so a row
+  that was seen before is told from one that comes late, also across restarts;
 * flags late records: a record whose window (plus grace) ended at or before
   the greatest earlier timestamp of its partition is late, whatever the
   micro-batch boundaries are.
 
-The state is two numbers per key, so it stays tiny; the work per batch is one
+Files in offset order leave one range per gap in the offsets, so the state stays small; the work per batch is one
 vectorized pass over each key's rows of that batch.
 """
 
@@ -27,25 +27,41 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tillstream.session import ship_with_tasks
 
 _NO_TS = np.iinfo(np.int64).min
-STATE_SCHEMA = "last_offset long, max_micros long"
+STATE_SCHEMA = "first_offsets array<long>, last_offsets array<long>, max_micros long"
 
 
 def _to_micros(ts: pd.Series) -> np.ndarray:
     return ts.astype("datetime64[us]").astype("int64").to_numpy()
 
 
+def _seen(offsets: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Which offsets lie in one of the ascending ranges [first, last]."""
+    at = np.searchsorted(first, offsets, "right") - 1
+    return (at >= 0) & (offsets <= last[at]) if len(first) else np.zeros(len(offsets), bool)
+
+
+def _with_offsets(offsets: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges after adding unseen offsets; ranges that touch become one."""
+    first, last = np.concatenate([first, offsets]), np.concatenate([last, offsets])
+    order = np.argsort(first)
+    first, last = first[order], last[order]
+    apart = first[1:] > last[:-1] + 1
+    return first[np.concatenate([[True], apart])], last[np.concatenate([apart, [True]])]
+
+
 def _arrival_fn(window_us: int | None, grace_us: int, usable_col: str):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_offset, max_us = state.get if state.exists else (-1, _NO_TS)
+        firsts, lasts, max_us = state.get if state.exists else ([], [], _NO_TS)
+        firsts, lasts = np.array(firsts, np.int64), np.array(lasts, np.int64)
         frames = [b for b in batches if len(b)]
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True).sort_values("offset", kind="stable")
         pdf = pdf.drop_duplicates("offset")
-        pdf = pdf[pdf["offset"] > last_offset]
+        pdf = pdf[~_seen(pdf["offset"].to_numpy(), firsts, lasts)]
         if pdf.empty:
             return
-        last_offset = int(pdf["offset"].iloc[-1])
+        firsts, lasts = _with_offsets(pdf["offset"].to_numpy(), firsts, lasts)
         usable = pdf[pdf[usable_col].fillna(False).astype(bool)].copy()
         if not usable.empty:
             ts = _to_micros(usable["event_time"])
@@ -60,7 +76,7 @@ def _arrival_fn(window_us: int | None, grace_us: int, usable_col: str):
             usable["watermark"] = pd.to_datetime(np.where(prior == _NO_TS, np.datetime64("NaT"),
                                                           prior.astype("datetime64[us]")))
             max_us = int(running[-1])
-        state.update((last_offset, max_us))
+        state.update((firsts.tolist(), lasts.tolist(), max_us))
         if not usable.empty:
             yield usable.drop(columns=[usable_col])
     return fn

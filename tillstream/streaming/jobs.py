@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tillstream import files_layout as layout
 from tillstream.functions import json_fields as J
+from tillstream.functions import money
 from tillstream.operators import ingest as I
 from tillstream.operators import merge
 from tillstream.operators import records as R
@@ -108,7 +109,7 @@ def stream_brand_summary_global_watermark(spark: SparkSession, tables_dir: str)
     watermarked = recs.withWatermark("event_time", "0 seconds").dropDuplicatesWithinWatermark(
         ["partition", "offset"]).filter("usable")
     agg = watermarked.groupBy(F.window("event_time", "5 seconds"), "product_brand").agg(
-        F.sum("amount6").alias("raw_revenue"))
+        money.exact_sum(F.col("amount6")).alias("raw_revenue"))
     out = agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                      "product_brand", "raw_revenue")
     sink = join_path(work, "brand_summary")

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from tillstream import files_layout as layout
 from tillstream.functions import json_fields as J
+from tillstream.functions import money
 from tillstream.functions import timefmt
 from tillstream.operators import records as R
 from tillstream.operators import windows as W
@@ -132,7 +133,7 @@ def compact_partials(spark: SparkSession, work_dir: str, through_batch: int) ->
     """
     current = read_partials(spark, work_dir).filter(F.col("batch_id") <= through_batch)
     summed = current.groupBy("window_start", *W.ALL_LABELS).agg(
-        F.sum("raw_revenue").alias("raw_revenue"), F.sum("record_count").alias("record_count"),
+        money.exact_sum(F.col("raw_revenue")).alias("raw_revenue"), F.sum("record_count").alias("record_count"),
         F.max("last_seen").alias("last_seen")).withColumn("batch_id", F.lit(int(through_batch)))
     return files.write_version(summed.select(*PARTIALS_SCHEMA.fieldNames()),
                                join_path(work_dir, "compacted"), through_batch)
@@ -156,7 +157,7 @@ def closed_candidates(
     greatest timestamp seen (per ``close_by`` key when given, else ``until``
     or the run's horizon)."""
     labels = list(labels)
-    totals = partials.groupBy("window_start", *labels).agg(F.sum("raw_revenue").alias("raw_revenue"))
+    totals = partials.groupBy("window_start", *labels).agg(money.exact_sum(F.col("raw_revenue")).alias("raw_revenue"))
     closes_at = timefmt.plus_seconds(F.col("window_start"), window_seconds + grace_seconds)
     if close_by:
         per_key = partials.groupBy(*close_by).agg(F.max("last_seen").alias("_horizon"))
