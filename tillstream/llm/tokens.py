@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+import types
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +12,7 @@ import pyarrow.compute as pc
 from tillstream.llm.words import WORDS, text_bytes, word_bounds, word_hashes
 
 #: Words whose ids a Python worker remembers at most; beyond that it starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 3 << 18
 #: White space ends a word.  So does a change between a Latin letter and a mark, but for the apostrophe.
 _KINDS = WORDS.copy()
 _KINDS[[*range(65, 91), *range(97, 123)]] = 1
@@ -82,11 +85,12 @@ class WordTokens:
         return self.ids[at], offsets[rows]
 
 
-_encoders: dict[str, WordTokens] = {}
-
-
 def word_tokens(path: str) -> WordTokens:
-    """One encoder per task and file."""
-    if path not in _encoders:
-        _encoders[path] = WordTokens(path)
-    return _encoders[path]
+    """One encoder per Python worker and file.
+
+    Functions reach a worker anew with each task, so what it keeps between tasks is in a module of its own.
+    """
+    kept = sys.modules.setdefault("tillstream_word_tokens", types.ModuleType("tillstream_word_tokens")).__dict__
+    if path not in kept:
+        kept[path] = WordTokens(path)
+    return kept[path]
