@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tillstream.llm.tables import by_piece, kept, table
 from tillstream.llm.tokens import word_tokens
 
+#: Text encoded at a time: each distinct word in it is looked up once.
+TEXT_BYTES = 2 << 20
+
 Pattern = tuple[int, tuple[int, ...]]
 
 
@@ -43,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, wi
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    found = rows.mapInArrow(by_piece(cut), "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
+    found = rows.mapInArrow(by_piece(cut, most=TEXT_BYTES), "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
     return found if with_ids else found.drop("ids")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillstream.llm.words import pieces
+from tillstream.llm.words import PIECE_BYTES, pieces
 from tillstream.session import join_path, work_folder
 
 #: A side of a join with at most this many rows of a few numbers each may be broadcast (32 MB at most).
@@ -42,12 +42,12 @@ def small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SMALL_ROWS else df
 
 
-def by_piece(work: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text") -> Callable:
-    """A function for ``mapInArrow`` that hands ``work`` a bounded amount of text at a time."""
+def by_piece(work: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text", most: int = PIECE_BYTES) -> Callable:
+    """A function for ``mapInArrow`` that hands ``work`` about ``most`` bytes of text at a time."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, column):
+            for piece in pieces(batch, column, most):
                 yield work(piece)
 
     return run

@@ -37,7 +37,8 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[int, int] = {}
+        # Hashes of the words so far in ascending order, and each one's number among ``sizes`` and ``starts``.
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
@@ -53,8 +54,11 @@ class WordTokens:
         joined = np.concatenate([np.zeros(0, np.uint32), *self._plain([run.decode("utf-8", "replace") for run in runs])])
         ends = np.flatnonzero(joined == self.between)
         alone = self._plain([words[i].decode("utf-8", "replace") for i in marked])
-        for h in hashes[[*rest, *marked]].tolist():
-            self.number[h] = len(self.number)
+        order = np.array([*rest, *marked])
+        numbers = np.empty(len(words), np.int64)
+        numbers[order] = len(self.known) + np.arange(len(words))
+        places = np.searchsorted(self.known, hashes)
+        self.known, self.number = np.insert(self.known, places, hashes), np.insert(self.number, places, numbers)
         self.ids = np.concatenate([self.ids, np.delete(joined, ends), *alone])
         self.sizes = np.concatenate([self.sizes, np.diff(ends, prepend=-1) - 1, np.array([len(x) for x in alone], np.int64)])
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -70,15 +74,18 @@ class WordTokens:
             return np.zeros(0, np.uint32), np.zeros(len(rows), np.int64)
         hashes, _ = word_hashes(text, any_case=False, kinds=_KINDS)
         distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.number) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.forget()
-        new = np.array([h not in self.number for h in distinct.tolist()])
+        found = np.searchsorted(self.known, distinct)
+        new = np.append(self.known, np.uint64(0))[found] != distinct
+        new |= found == len(self.known)
         if new.any():
             at = first[new]
             # A word's bytes run to the next word or row; white space among them doesn't matter.
             stops = np.minimum(np.append(starts[1:], len(buffer))[at], ends[np.searchsorted(ends, starts[at], "right")])
             self._learn(buffer, starts[at], stops, distinct[new])
-        word = np.array([self.number[h] for h in distinct.tolist()])[place]
+            found = np.searchsorted(self.known, distinct)
+        word = self.number[found][place]
         sizes = self.sizes[word]
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         at = np.arange(offsets[-1]) + np.repeat(self.starts[word] - offsets[:-1], sizes)
