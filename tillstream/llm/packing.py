@@ -25,7 +25,7 @@ from tillstream.llm.tables import by_piece, kept, table
 from tillstream.llm.tokens import word_tokens
 
 #: Text encoded at a time: each distinct word in it is looked up once.
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
 
 Pattern = tuple[int, tuple[int, ...]]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 import types
 
@@ -26,6 +27,8 @@ class WordTokens:
     """
 
     def __init__(self, path: str):
+        # Spark runs a task per core; threads of the tokenizer's own would add memory and no speed.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -42,7 +45,8 @@ class WordTokens:
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # One text at a time: an encoding takes many times the room of its ids.
+        return [np.array(self.tokenizer.encode_batch_fast([x], add_special_tokens=False)[0].ids, np.uint32) for x in texts]
 
     def _learn(self, buffer: np.ndarray, starts: np.ndarray, stops: np.ndarray, hashes: np.ndarray) -> None:
         """Encodes new words in long texts, with a mark between the words to tell their ids apart."""
