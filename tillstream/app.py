@@ -7,7 +7,7 @@ Connection settings are arguments, never read from the environment:
         --jdbc-url jdbc:postgresql://db:5432/ecommerce --jdbc-user u --jdbc-password p
     python -m tillstream.app backfill --tables /data --out /shared/summaries
     python -m tillstream.app land --tables /data --out /shared/landed
-    python -m tillstream.app ingest --tables /data --out /shared/ingest
+    python -m tillstream.app ingest --tables /data --out /shared/ingest --batch 1
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _aggregate(spark: SparkSession, args) -> None:
                 *[c for c in W.UNION_COLUMNS if c != "table_name" and c in _columns(name)])
             jdbc.merge_into_table(table, name, args.jdbc_url, props)
     else:
-        S.publish_tables(spark, args.work)
+        S.publish_tables(spark, args.work, grace_seconds=args.grace)
 
 
 def _columns(table_name: str) -> set[str]:
@@ -64,6 +64,8 @@ def main(argv=None) -> None:
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder of landed tables (<name>.parquet)")
         p.add_argument("--out", required=True)
+        if name == "ingest":
+            p.add_argument("--batch", type=int, required=True, help="number of this part of the request log")
     args = parser.parse_args(argv)
     spark = use_job_settings(SparkSession.builder.appName(f"tillstream-{args.job}").getOrCreate())
     if args.job == "aggregate":
@@ -73,7 +75,7 @@ def main(argv=None) -> None:
     elif args.job == "land":
         writers.land_topic(spark, args.tables, args.out)
     elif args.job == "ingest":
-        writers.run_ingest(spark, args.tables, args.out)
+        writers.run_ingest(spark, args.tables, args.out, args.batch)
     elif args.job == "documents":
         writers.write_search_documents(spark, args.tables, args.out)
 

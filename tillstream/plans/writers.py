@@ -97,17 +97,17 @@ def upsert_saved_summaries(spark: SparkSession, tables_dir: str, out_dir: str, v
             for name in saved.SAVED_LABELS}
 
 
-def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """The ingest service over a request log: health checks are skipped, each
-    transaction request's outcome is logged and accepted purchases are appended
-    to the topic folder in the record layout (one write for the whole batch)."""
+def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, batch: int) -> dict[str, str]:
+    """The ingest service over one batch of its request log: health checks are skipped, each transaction
+    request's outcome is logged and accepted purchases are added to the topic folder, which
+    ``sources.streams.topic_stream`` reads.
+
+    ``batch`` numbers the batch.  Running a batch again replaces its own output and no other's.
+    """
     requests = tables.ingest_requests(spark, tables_dir)
     outcome_path, topic_path = join_path(out_dir, "ingest_outcomes"), join_path(out_dir, "topic")
-    _hourly_overwrite(ingest_plans.outcomes(requests).join(
-        requests.select("request_id", "received_at").dropDuplicates(["request_id"]), "request_id"),
-        outcome_path, "received_at")
-    published = ingest_plans.topic_layout(ingest_plans.published_requests(requests))
-    _hourly_overwrite(published, topic_path, "timestamp")
+    files.write_batch(ingest_plans.outcomes(requests), outcome_path, batch)
+    files.write_batch(ingest_plans.topic_layout(ingest_plans.published_requests(requests)), topic_path, batch)
     return {"ingest_outcomes": outcome_path, "topic": topic_path}
 
 

@@ -11,10 +11,7 @@ is replaced in one step and a failed write is never seen.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.session import join_path
 
@@ -66,12 +63,14 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def _exists(spark: SparkSession, root: str) -> bool:
-    if "://" not in root:
-        return os.path.isdir(root) and any(True for _ in os.scandir(root))
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    return fs_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(fs_path)
+def next_version(spark: SparkSession, root: str) -> int:
+    """The number after the newest complete version; 0 for a new table."""
+    newest = latest_version_path(spark, root)
+    return int(newest.rsplit("=", 1)[1]) + 1 if newest else 0
 
 
-def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(int(batch_id)))
+def _exists(spark: SparkSession, root: str) -> bool:
+    """True for a folder that holds something, on whichever file system Spark resolves the path to."""
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(fs_path) and len(fs.listStatus(fs_path)) > 0

@@ -184,11 +184,11 @@ def closed_summaries(spark: SparkSession, work_dir: str, *, grace_seconds: int =
     return reduce(DataFrame.unionByName, parts)
 
 
-def publish_tables(spark: SparkSession, work_dir: str, version: int = 0) -> dict[str, str]:
-    """Writes each summary table of a run as a new version of its folder."""
+def publish_tables(spark: SparkSession, work_dir: str, *, grace_seconds: int = 0) -> dict[str, str]:
+    """Writes each summary table of a run as a new version of its folder; earlier versions stay readable."""
     dirs = layout.summary_table_dirs(work_dir)
-    return {name: files.write_version(rows, dirs[name], version)
-            for name, rows in closed_tables(spark, work_dir).items()}
+    return {name: files.write_version(rows, dirs[name], files.next_version(spark, dirs[name]))
+            for name, rows in closed_tables(spark, work_dir, grace_seconds=grace_seconds).items()}
 
 
 def read_published(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
