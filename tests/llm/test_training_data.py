@@ -164,6 +164,15 @@ def test_benchmark_items_are_found_in_near_copies(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in decontamination.contaminated(documents(spark, rows), items).collect()) == [(1, 7), (3, 7), (4, 7)]
 
 
+def test_benchmark_items_are_found_down_to_the_least_similarity(spark):
+    # One word changed in 40 leaves 31 of 36 shingles: a similarity of 31 / 41.
+    rows = [(i, prose(1000 + i, 40)) for i in range(400)]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    near = documents(spark, [(i, edited(text, 5 + i % 30)) for i, text in rows])
+    found = decontamination.contaminated(near, items).collect()
+    assert sorted((r["doc_id"], r["item_id"], round(r["similarity"], 3)) for r in found) == [(i, i, 0.756) for i, _ in rows]
+
+
 def test_archives_give_back_every_page(spark):
     page = "<p>é</p>" * 30
     rows = [(3, "http://a/\r\nx", page), (1, None, page), (2, "u", page), (4, "u", None), (5, "u", "short"), (6, "u", "short"), (None, "u", page)]

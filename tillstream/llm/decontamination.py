@@ -5,7 +5,8 @@ in few bits.  Fingerprints are looked up in four blocks of 16 bits: if two diffe
 differs in at most a quarter of that, so a table of the values near each item's block misses none of them.  Windows
 within the radius are then compared exactly, by the Jaccard similarity of their shingles weighted by occurrence.
 
-A window without any shingle of an item can't be similar to one, so stretches of text without them are passed over.
+A window can't have more in common with an item than it holds shingles of items.  Stretches of text without any are
+passed over, and so are windows with too few of them to be similar.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillstream.llm.tables import by_piece, table
 from tillstream.llm.words import shingle_hashes, word_hashes
 
-RADIUS = 15
+#: Of windows with a similarity of 0.75, hardly one in ten thousand is further from its item.
+RADIUS = 23
 #: Items are broadcast in blocks of about this many.
 BLOCK = 5_000
 _NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // 4 + 1) for bits in combinations(range(16), n)], np.uint16)
@@ -67,30 +69,36 @@ def _similarity(window: np.ndarray, item: Counter) -> float:
     return both / (len(window) + item.total() - both)
 
 
+def _known(shingles: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the shingles are among the sorted known ones."""
+    return known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
+
+
 def _stretches(shingles: np.ndarray, rows: np.ndarray, known: np.ndarray, longest: int) -> Iterator[tuple[int, int, int]]:
     """(row, start, end) of the parts of the texts that hold shingles of items, with room for a window around them."""
-    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-    hits = np.flatnonzero(known[at] == shingles)
+    hits = np.flatnonzero(_known(shingles, known))
     row = np.searchsorted(rows, hits, "right") - 1
     new = np.flatnonzero(np.concatenate([[True], (np.diff(hits) > longest) | (np.diff(row) > 0), [True]])) if len(hits) else []
     for a, b in zip(new[:-1], new[1:]):
         yield int(row[a]), int(max(rows[row[a]], hits[a] - longest)), int(min(rows[row[a] + 1], hits[b - 1] + longest))
 
 
-def _candidates(shingles: np.ndarray, index: dict[int, tuple]) -> Iterator[tuple[int, int, int]]:
+def _candidates(shingles: np.ndarray, known: np.ndarray, index: dict[int, tuple], percent: int) -> Iterator[tuple[int, int, int]]:
     """(first shingle, window size, number of the item among those of the size) of the windows within the radius."""
     sums = _bit_sums(shingles)
+    held = np.concatenate([[0], np.cumsum(_known(shingles, known))])
     for size, (_, prints, tables, _) in index.items():
         # A text shorter than an item is one window.
         own = min(size, len(shingles))
-        found = _fingerprints(sums[own:] - sums[:len(sums) - own], own)
+        first = np.flatnonzero((held[own:] - held[:-own]) * (100 + percent) >= percent * (own + size))
+        found = _fingerprints(sums[first + own] - sums[first], own)
         near = np.zeros(len(found), bool)
         for block in range(4):
             near |= tables[block][(found >> np.uint64(16 * block)).astype(np.uint16)]
-        near = np.flatnonzero(near)
+        first, found = first[near], found[near]
         for number, print_ in enumerate(prints):
-            for first in near[np.bitwise_count(found[near] ^ print_) <= RADIUS].tolist():
-                yield first, size, number
+            for start in first[np.bitwise_count(found ^ print_) <= RADIUS].tolist():
+                yield start, size, number
 
 
 def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -114,7 +122,7 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, percent: int
             best: dict[tuple[int, int], tuple[float, int]] = {}
             for row, start, end in _stretches(shingles, ends, known, max(index)) if index else ():
                 part = shingles[start:end]
-                for first, size, number in _candidates(part, index):
+                for first, size, number in _candidates(part, known, index, percent):
                     ids, _, _, weighted = index[size]
                     found = _similarity(part[first:first + size], weighted[number])
                     if found * 100 >= percent:
