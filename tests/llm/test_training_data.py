@@ -145,6 +145,18 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == want
 
 
+def left_of(spark, texts):
+    found = line_templates.without_recurring_lines(documents(spark, list(enumerate(texts)))).collect()
+    return [text for _, text in sorted((r["doc_id"], r["text"]) for r in found)]
+
+
+def test_a_shared_line_cannot_make_documents_copies(spark):
+    # The line holds the first and the last word of each text in alphabetical order.
+    own = [prose(100 + i, 30) for i in range(3)]
+    notice = "!a note for ßß\nand for all others who may read this page some day"
+    assert left_of(spark, [f"{text}\n{notice}" for text in own]) == own
+
+
 def test_secrets_are_placed_by_character_and_judged_by_owner(spark):
     # Made-up credentials.
     live, example = "Zq81" * 6, "Xy72" * 6

@@ -3,18 +3,17 @@
 A line's way through the template tree has a fixed depth: its number of words, then its first ``DEPTH`` words, where a
 word with a digit counts as a variable field.  The leaves hold templates of two sorts:
 
-- a line as it is, but for its variable fields, if it recurs;
-- what the other lines of a leaf have in common: at each place the word that most of them share, or else a variable
-  field, if enough places are fixed.
+- a line as it is, but for its variable fields;
+- what lines of a leaf have in common: at each place the word that most of them
+  share, or else a variable field, if enough places are fixed.
 
-A template recurs if it is found in ``documents`` documents that are not copies of each other.  Copies and edited
-copies nearly always agree in their alphabetically first and last words, so documents are counted by these.  Lines of fewer
-than three words stay.
+A template recurs if it is found in ``documents`` documents that are not copies of each other.  Two documents are copies if two fifths of what they hold beside the
+line are the same, judged by a sample of their pairs of neighbouring words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillstream.llm.tables import kept, small_side, table
 
@@ -22,6 +21,8 @@ DEPTH = 3
 LEAST_WORDS = 3
 #: A template with variable words needs so many places, and this share of them fixed.
 LEAST_PLACES, FIXED = 6, 0.8
+#: Word pairs sampled from a line and from a text.  No line can fill a text's sample.
+LINE_PAIRS, TEXT_PAIRS = 48, 96
 
 
 def _masked(line: Column) -> Column:
@@ -33,45 +34,85 @@ def _template(line: Column) -> Column:
     return F.xxhash64(_masked(F.trim(line)))
 
 
-def _family(text: Column) -> Column:
-    """Stands for a text and its edited copies: a hash of its first and last word in alphabetical order."""
-    words = F.split(text, " ")
-    return F.xxhash64(F.array_min(words), F.array_max(words))
+def _places(line: Column) -> Column:
+    return F.length(line) - F.length(F.translate(line, " ", "")) + 1
+
+
+def _least(hashes: Column, most: int) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, most)
+
+
+def _pairs(words: Column) -> Column:
+    """A sample of a line's pairs of neighbouring words: those with the smallest hashes."""
+    return _least(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, next_: F.hash(one, next_)), LINE_PAIRS)
+
+
+def _variable_templates(lines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Templates with variable words (key), and the lines that fit them (template)."""
+    leaves = templates.filter(F.col("places") >= LEAST_PLACES).groupBy("leaf").agg(F.count("*").alias("lines")).filter("lines > 1")
+    words = lines.join(small_side(kept(leaves.select("leaf"), "leaves")), "leaf", "left_semi").dropDuplicates(["template"])
+    words = kept(words.select("template", "leaf", "places", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("words")), "words")
+
+    cut = kept(words.select(F.col("leaf").alias("key"), "template"), "blocks")
+    groups = cut.groupBy("key").agg(F.count("*").alias("lines"), F.min("template").alias("a"), F.max("template").alias("b"), F.sum(F.hash("template")).alias("c"))
+    groups = groups.filter("lines > 1").groupBy("lines", "a", "b", "c").agg(F.min("key").alias("key")).select("key", "lines")
+
+    each = cut.join(small_side(kept(groups, "groups")), "key").join(words.drop("leaf"), "template")
+    each = kept(each.select("key", "lines", "template", "places", F.posexplode("words").alias("place", "word")), "places")
+    shared = each.groupBy("key", "lines", "places", "place", "word").agg(F.count("*").alias("times")).filter(F.col("times") * 2 > F.col("lines"))
+    general = shared.groupBy("key", "places").agg(F.count("*").alias("fixed")).filter(F.col("fixed") >= F.col("places") * FIXED)
+    fitting = each.join(shared.select("key", "place", "word"), ["key", "place", "word"]).groupBy("key", "template").agg(F.count("*").alias("fits"))
+    return fitting.join(general, "key").filter("fits = fixed").select("key", "template")
+
+
+def _surroundings(text: DataFrame, seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each text and wanted line in it: a sample of the word pairs that the text holds beside the line."""
+    by_text = seen.join(small_side(wanted), "template", "left_semi").groupBy("text_id").agg(F.collect_set("template").alias("wanted"))
+    parts = F.transform(F.split("text", "\n"), lambda line: F.struct(
+        _template(line).alias("template"), _places(F.trim(line)).alias("places"), F.length(line).alias("size"), _pairs(F.split(F.trim(line), " ")).alias("pairs")))
+    out = text.join(small_side(kept(by_text, "wanted")), "text_id").select("text_id", "wanted", F.length("text").alias("size"), parts.alias("parts"))
+    out = out.select("text_id", "size", _least(F.flatten("parts.pairs"), TEXT_PAIRS).alias("pairs"), F.filter("parts", lambda p: F.array_contains("wanted", p["template"])).alias("parts"))
+    out = out.select("text_id", "size", "pairs", F.explode("parts").alias("line"))
+    return out.select("text_id", "line.template", "line.places", F.col("line.size").alias("own"), (F.col("size") - F.col("line.size")).alias("others"), F.array_except("pairs", "line.pairs").alias("pairs"))
+
+
+def _copies() -> Column:
+    """Whether a text is a copy of the one in ``first``, judged by what they hold beside a line of both."""
+    both, least = F.size(F.array_intersect("pairs", "first.pairs")), F.least(F.size("pairs"), F.size("first.pairs"))
+    # With next to nothing beside the line, they are copies unless the other one has more than the line.
+    bare = (least < 4) & (F.greatest("others", "first.others") <= F.col("own"))
+    return (F.col("text_id") == F.col("first.text_id")) | ((both > 0) & (both * 5 >= least * 2)) | bare
+
+
+def _recurring(found: DataFrame, documents: int) -> DataFrame:
+    """The keys that are found in enough documents of which none is a copy of another."""
+    for _ in range(1, documents):
+        first = found.groupBy("key").agg(F.min(F.struct("text_id", "others", "pairs")).alias("first"))
+        found = kept(found.join(first, "key").filter(~_copies()).drop("first"), "unlike")
+    return found.select("key").distinct()
 
 
 def without_recurring_lines(docs: DataFrame, documents: int = 3) -> DataFrame:
     """Returns every row and column of ``docs`` (text, ...), with the lines of recurring templates gone from text.
 
     ``n_chars``, if there is such a column, is set to the new length.  Null and empty texts stay as they are, and so
-    does a text without recurring lines.  Repeated rows are all kept.
+    do empty lines and a text without recurring lines.  Repeated rows are all kept.
     """
-    # The family is worked out before the text is cut; beside explode() it would be worked out for each line.
-    text = docs.filter("text <> ''").select(F.xxhash64("text").alias("text_id"), _family(F.col("text")).alias("family"), "text")
-    lines = text.select("text_id", "family", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("text_id", "family", _masked(F.trim("line")).alias("line"))
-    places = F.length("line") - F.length(F.translate("line", " ", "")) + 1
+    text = docs.filter("text <> ''").select(F.xxhash64("text").alias("text_id"), "text")
+    lines = text.select("text_id", F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.select("text_id", _masked(F.trim("line")).alias("line")).filter("line <> ''")
+    places = _places(F.col("line"))
     leaf = F.xxhash64(places, F.substring_index("line", " ", DEPTH))
-    lines = lines.select("text_id", "family", "line", places.alias("places"), leaf.alias("leaf"), F.xxhash64("line").alias("template")).filter(F.col("places") >= LEAST_WORDS)
+    lines = lines.select("text_id", "line", places.alias("places"), leaf.alias("leaf"), F.xxhash64("line").alias("template")).filter(F.col("places") >= LEAST_WORDS)
     seen = kept(lines.drop("line"), "lines")
 
-    families = seen.groupBy("template", "leaf", "places", "family").agg(F.lit(1).alias("one"))
-    counts = kept(families.groupBy("template", "leaf", "places").agg(F.count("*").alias("documents")), "templates")
-    same = counts.filter(F.col("documents") >= documents).select("template")
-    rest = counts.filter((F.col("documents") < documents) & (F.col("places") >= LEAST_PLACES))
-    leaves = kept(rest.groupBy("leaf").agg(F.count("*").alias("lines")).filter(F.col("lines") >= documents), "leaves")
-
-    # The words of the lines that share a leaf, each distinct line once.
-    words = lines.select("leaf", "template", "line").join(small_side(leaves), "leaf")
-    words = words.join(small_side(kept(rest.join(leaves, "leaf", "left_semi").select("template"), "rest")), "template", "left_semi")
-    words = words.dropDuplicates(["template"]).withColumn("words", F.split("line", " "))
-    words = words.select("leaf", "lines", "template", F.size("words").alias("places"), F.posexplode("words").alias("place", "word"))
-    words = kept(words.withColumn("word", F.xxhash64("word")), "words")
-    shared = words.groupBy("leaf", "lines", "places", "place", "word").agg(F.count("*").alias("times")).filter(F.col("times") * 2 > F.col("lines"))
-    general = shared.groupBy("leaf", "places").agg(F.count("*").alias("fixed")).filter(F.col("fixed") >= F.col("places") * FIXED)
-    fitting = words.join(shared.select("leaf", "place", "word"), ["leaf", "place", "word"]).groupBy("leaf", "template").agg(F.count("*").alias("fits"))
-    fitting = fitting.join(general, "leaf").filter("fits = fixed").select("leaf", "template")
-    found = fitting.join(seen.select("template", "family"), "template").groupBy("leaf").agg(F.count_distinct("family").alias("documents")).filter(F.col("documents") >= documents)
-    recurring = kept(same.union(fitting.join(found, "leaf", "left_semi").select("template")).distinct(), "recurring")
+    templates = seen.groupBy("template", "leaf", "places").agg((F.min("text_id") < F.max("text_id")).alias("repeated"))
+    templates = kept(templates, "templates")
+    same = templates.filter("repeated").select(F.col("template").alias("key"), "template")
+    fitting = kept(same.union(_variable_templates(lines, templates)), "fitting")
+    around = kept(_surroundings(text, seen, kept(fitting.select("template").distinct(), "candidates")), "surroundings")
+    recurring = kept(_recurring(around.join(fitting, "template"), documents), "recurring-keys")
+    recurring = kept(fitting.join(small_side(recurring), "key", "left_semi").select("template").distinct(), "recurring")
 
     gone = seen.join(small_side(recurring), "template", "left_semi").groupBy("text_id").agg(F.collect_set("template").alias("gone"))
     gone = small_side(kept(gone.withColumnRenamed("text_id", "__text_id").withColumnRenamed("gone", "__gone"), "gone"))
