@@ -141,7 +141,7 @@ def test_recurring_lines_go_and_copies_stay(spark):
     rows = [(i, f"{own[i]}\n{note.format(i)}\nend") for i in range(4)] + [(10 + k, own[4]) for k in range(5)] + [(20, None), (21, ""), (22, "\n\n")]
     found = line_templates.without_recurring_lines(documents(spark, rows))
     assert found.columns == documents(spark, rows).columns
-    want = {**{i: f"{own[i]}\nend" for i in range(4)}, **{10 + k: own[4] for k in range(5)}, 20: None, 21: "", 22: "\n\n"}
+    want = {**{i: own[i] for i in range(4)}, **{10 + k: own[4] for k in range(5)}, 20: None, 21: "", 22: "\n\n"}
     assert {r["doc_id"]: r["text"] for r in found.collect()} == want
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tillstream.llm.tables import kept, small_side, table
 
 DEPTH = 3
-LEAST_WORDS = 3
 #: A template with variable words needs so many places, and this share of them fixed.
 LEAST_PLACES, FIXED = 6, 0.8
 #: Word pairs sampled from a line and from a text.  No line can fill a text's sample.
@@ -103,7 +102,7 @@ def without_recurring_lines(docs: DataFrame, documents: int = 3) -> DataFrame:
     lines = lines.select("text_id", _masked(F.trim("line")).alias("line")).filter("line <> ''")
     places = _places(F.col("line"))
     leaf = F.xxhash64(places, F.substring_index("line", " ", DEPTH))
-    lines = lines.select("text_id", "line", places.alias("places"), leaf.alias("leaf"), F.xxhash64("line").alias("template")).filter(F.col("places") >= LEAST_WORDS)
+    lines = lines.select("text_id", "line", places.alias("places"), leaf.alias("leaf"), F.xxhash64("line").alias("template"))
     seen = kept(lines.drop("line"), "lines")
 
     templates = seen.groupBy("template", "leaf", "places").agg((F.min("text_id") < F.max("text_id")).alias("repeated"))
