@@ -157,6 +157,15 @@ def test_a_shared_line_cannot_make_documents_copies(spark):
     assert left_of(spark, [f"{text}\n{notice}" for text in own]) == own
 
 
+def test_a_leaf_holds_several_templates(spark):
+    own = [prose(130 + i, 30) for i in range(46)]
+    names = ["Ann", "Bo", "Cy"]
+    notes = [f"This page was {rest}" for name in names for rest in (f"written by {name} for all our readers", f"last seen when {name} left the house")]
+    others = [f"This page was {prose(200 + i, 7)}" for i in range(40)]
+    texts = [f"{text}\n{line}" for text, line in zip(own, notes + others)]
+    assert left_of(spark, texts) == own[:6] + texts[6:]
+
+
 def test_secrets_are_placed_by_character_and_judged_by_owner(spark):
     # Made-up credentials.
     live, example = "Zq81" * 6, "Xy72" * 6

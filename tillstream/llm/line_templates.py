@@ -4,8 +4,9 @@ A line's way through the template tree has a fixed depth: its number of words, t
 word with a digit counts as a variable field.  The leaves hold templates of two sorts:
 
 - a line as it is, but for its variable fields;
-- what lines of a leaf have in common: at each place the word that most of them
-  share, or else a variable field, if enough places are fixed.
+- what lines of a leaf have in common that also share a further block of words: at each place the word that most of them
+  share, or else a variable field, if enough places are fixed.  There are more blocks than a template may have variable
+  words, so any two lines of a template share a block, whatever else is in the leaf.
 
 A template recurs if it is found in ``documents`` documents that are not copies of each other.  Two documents are copies if two fifths of what they hold beside the
 line are the same, judged by a sample of their pairs of neighbouring words.
@@ -52,8 +53,13 @@ def _variable_templates(lines: DataFrame, templates: DataFrame) -> DataFrame:
     words = lines.join(small_side(kept(leaves.select("leaf"), "leaves")), "leaf", "left_semi").dropDuplicates(["template"])
     words = kept(words.select("template", "leaf", "places", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("words")), "words")
 
-    cut = kept(words.select(F.col("leaf").alias("key"), "template"), "blocks")
+    blocks = (F.col("places") - F.ceil(F.col("places") * FIXED) + 1).cast("int")
+    cut = words.withColumn("blocks", blocks).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    size = F.floor((F.col("places") - DEPTH) / F.col("blocks")).cast("int")
+    own = F.slice("words", DEPTH + 1 + F.col("block") * size, F.when(F.col("block") < F.col("blocks") - 1, size).otherwise(F.col("places")))
+    cut = kept(cut.select(F.xxhash64("leaf", "block", own).alias("key"), "template"), "blocks")
     groups = cut.groupBy("key").agg(F.count("*").alias("lines"), F.min("template").alias("a"), F.max("template").alias("b"), F.sum(F.hash("template")).alias("c"))
+    # Lines that share several blocks are one group.
     groups = groups.filter("lines > 1").groupBy("lines", "a", "b", "c").agg(F.min("key").alias("key")).select("key", "lines")
 
     each = cut.join(small_side(kept(groups, "groups")), "key").join(words.drop("leaf"), "template")
