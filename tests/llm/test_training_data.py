@@ -157,6 +157,14 @@ def test_a_shared_line_cannot_make_documents_copies(spark):
     assert left_of(spark, [f"{text}\n{notice}" for text in own]) == own
 
 
+def test_long_lines_go_from_two_documents_unless_these_are_copies(spark):
+    own, passage = [prose(110 + i, 30) for i in range(3)], prose(120, 55)
+    copies = [f"{own[2]}\n{edited(prose(121, 40), i)}\n{prose(122, 20)}" for i in (3, 20, 30)]
+    alone = [edited(prose(123, 50), i) for i in (10, 30)]
+    short = [f"{prose(124 + i, 30)}\ntwo of these" for i in range(2)]
+    assert left_of(spark, [f"{own[0]}\n{passage}", f"{passage}\n{own[1]}", *copies, *alone, *short]) == [*own[:2], *copies, *alone, *short]
+
+
 def test_a_leaf_holds_several_templates(spark):
     own = [prose(130 + i, 30) for i in range(46)]
     names = ["Ann", "Bo", "Cy"]

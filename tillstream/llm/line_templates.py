@@ -8,7 +8,8 @@ word with a digit counts as a variable field.  The leaves hold templates of two
   share, or else a variable field, if enough places are fixed.  There are more blocks than a template may have variable
   words, so any two lines of a template share a block, whatever else is in the leaf.
 
-A template recurs if it is found in ``documents`` documents that are not copies of each other.  Two documents are copies if two fifths of what they hold beside the
+A template recurs if it is found in ``documents`` documents that are not copies of each other; for a line of ``LONG`` words
+two are enough, as so many words don't meet by chance.  Two documents are copies if two fifths of what they hold beside the
 line are the same, judged by a sample of their pairs of neighbouring words.
 """
 
@@ -21,6 +22,7 @@ from tillstream.llm.tables import kept, small_side, table
 DEPTH = 3
 #: A template with variable words needs so many places, and this share of them fixed.
 LEAST_PLACES, FIXED = 6, 0.8
+LONG = 10
 #: Word pairs sampled from a line and from a text.  No line can fill a text's sample.
 LINE_PAIRS, TEXT_PAIRS = 48, 96
 
@@ -91,10 +93,15 @@ def _copies() -> Column:
 
 def _recurring(found: DataFrame, documents: int) -> DataFrame:
     """The keys that are found in enough documents of which none is a copy of another."""
-    for _ in range(1, documents):
+    out = None
+    for others in range(1, documents):
         first = found.groupBy("key").agg(F.min(F.struct("text_id", "others", "pairs")).alias("first"))
         found = kept(found.join(first, "key").filter(~_copies()).drop("first"), "unlike")
-    return found.select("key").distinct()
+        enough = found if others == documents - 1 else found.filter(F.col("places") >= LONG) if others == 1 else None
+        if enough is not None:
+            out = enough.select("key") if out is None else out.union(enough.select("key"))
+        found = found.filter(F.col("places") < LONG)
+    return out.distinct()
 
 
 def without_recurring_lines(docs: DataFrame, documents: int = 3) -> DataFrame:
