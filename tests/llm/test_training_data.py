@@ -62,7 +62,7 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, crowd):
             for j, y in enumerate(sets):
                 if x and y and 100 * len(x & y) >= 75 * len(x | y):
                     group[i] = min(group[i], group[j])
-    ids = lambda k: [i for g, (i, _) in zip(group, rows) if g == k and i is not None]
+    ids = lambda k: [i for g, (i, _) in zip(group, rows) if g == k and i is not None]
     want = sorted(((i, len(s), min(ids(g), default=None)) for (i, _), s, g in zip(rows, sets, group)), key=str)
     got = similarity_join.near_duplicates(documents(spark, rows)).select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(map(tuple, got), key=str) == want
@@ -101,7 +101,7 @@ def test_best_matches_equal_brute_force(spark):
 
 def test_token_totals_follow_inserts_revisions_and_repeated_commits(spark):
     store = work_folder(spark, "totals-test")
-    rows = lambda *r: spark.createDataFrame(r, "source string, lang string, text string, change int")
+    rows = lambda *r: spark.createDataFrame(r, "source string, lang string, text string, change int")
     first = token_totals.signed_counts(rows(("a", "en", "one two", 1), ("a", "en", None, 1), (None, None, "three", 1)), TOKENIZER, "v1")
     second = token_totals.signed_counts(rows(("a", "en", "one two", -1), ("a", "en", "one two two", 1), (None, None, "three", -1)), TOKENIZER, "v1")
     token_totals.commit_batch(first, store, 1)

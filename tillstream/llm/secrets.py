@@ -59,7 +59,7 @@ def secret_spans(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     base = F.concat(*(F.col(kind) for kind, *_ in PATTERNS))
     found = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", *(kind for kind, *_ in PATTERNS), base.alias("base"), "owned")
     apart = F.filter("owned", lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    hashed = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.sha2(s["value"], 256).alias("hash")))
+    hashed = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.sha2(s["value"], 256).alias("hash")))
     found = found.select("row", "doc_id", "repository", "owner", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind, *_ in PATTERNS), hashed("base").alias("base"), hashed(apart).alias("owned"))
     found = kept(found, "secrets")
 

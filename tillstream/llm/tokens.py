@@ -32,7 +32,7 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if encode("Ab,c\n\n\t d") != [i for word in ("Ab", ",", "c", "d") for i in encode(word)]:
             raise ValueError(f"{path} joins words, or gives white space tokens of its own")
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]

@@ -115,7 +115,7 @@ def _parsed(record: bytes) -> dict:
     digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
     if fields["WARC-Type"] == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    number = lambda name: int(fields[name][1 + len(_ID):-1]) if len(fields.get(name, "")) > len(_ID) + 2 else None
+    number = lambda name: int(fields[name][1 + len(_ID):-1]) if len(fields.get(name, "")) > len(_ID) + 2 else None
     return {"page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "payload": payload if fields["WARC-Type"] == "response" else None,
             "payload_bytes": size, "payload_digest": digest, "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To")}
 
