@@ -7,7 +7,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tillstream.session import build_session  # noqa: E402
+from tillstream.session import build_session
 
 TABLES = ("topic_records", "ingest_requests", "consumer_commits", "saved_brand_summary",
           "saved_category_payment_summary", "saved_category_hour_summary")
