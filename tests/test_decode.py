@@ -1,5 +1,6 @@
 """Decoding, quarantine and defaults on hand-made records, odd ones included."""
 
+import pytest
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def test_landing_repeats_count_once_and_resends_twice(spark):
 
 def test_extra_fields_keep_their_json(spark):
     rows = [(0, 0, 1, purchase(shipping={"city": "Natal", "days": 2}, tags=["a"], coupon=None))]
-    extras = R.usable_records(topic_df(spark, rows)).select(R.extra_fields(F.col("doc")).alias("x")).first()["x"]
+    extras = R.usable_records(topic_df(spark, rows)).select(R.extra_fields(F.col("doc"), F.col("value").cast("string")).alias("x")).first()["x"]
     assert extras == {"shipping": '{"city":"Natal","days":2}', "tags": '["a"]', "coupon": "null"}
 
 
@@ -90,3 +91,24 @@ def test_unusual_json_and_large_numbers(spark):
     assert found[1]["decode_status"] == "not_json" and found[2]["customer_id"] == 9210000000000000000
     rows = W.summary_rows(W.summary_candidates(R.usable_records(topic), "brand_summary"), "brand_summary").collect()
     assert [(r["product_brand"], str(r["total_revenue"])) for r in rows] == [("unknown", "2.00")]
+
+
+@pytest.mark.parametrize("text, parses", [
+    ('{"total_amount":1} x', False), ('{"total_amount":1}]', False), ('{"total_amount":1},{}', False), ('{"total_amount":1}}', False),
+    (' {"total_amount":1}\n ', True), ('{"total_amount":[1, {"a": "]"}]}', True)])
+def test_nothing_may_follow_the_object(spark, text, parses):
+    decoded = R.decode_records(topic_df(spark, [(0, 0, 1, text)])).select("decode_status").first()[0]
+    assert decoded == ("ok" if parses else "not_json")
+
+
+def test_numbers_that_are_not_finite_survive_a_round_trip(spark):
+    from tillstream.plans import records
+
+    # Made-up purchase with strings that only read like numbers.
+    text = '{"total_amount":2,"product_price":NaN,"product_name":"NaN","x":[NaN,"NaN"],"y":-Infinity,"z":"Infinity"}'
+    landed = records.landed_rows(topic_df(spark, [(0, 0, 1, text)]))
+    first = landed.first()
+    assert str(first["product_price"]) == "nan" and first["extra_fields"] == {"x": '[NaN,"NaN"]', "y": "-Infinity", "z": '"Infinity"'}
+    value = bytes(records.encode_purchases(landed).first()["value"]).decode()
+    again = records.landed_rows(topic_df(spark, [(0, 0, 1, value)])).first()
+    assert str(again) == str(first)

@@ -2,11 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tmp_folder
 from rows import purchase, topic_df
-from tillstream.operators import windows as W
 from tillstream.streaming import summaries as S
 
 
@@ -20,10 +20,8 @@ def land(spark, folder, batches):
                 os.utime(os.path.join(root, name), (1_000_000 + i, 1_000_000 + i))
 
 
-def brand_rows(spark, work, **options):
-    cands = S.closed_candidates(S.read_partials(spark, work), ["product_brand"], **options)
-    return sorted((r["window_start"].second, r["product_brand"], str(r["total_revenue"]))
-                  for r in W.summary_rows(cands, "brand_summary").collect())
+def rows_of(run, table="brand_summary"):
+    return sorted((r["window_start"].second, r["product_brand"], str(r["total_revenue"])) for r in run.read(table).collect())
 
 
 # Made-up late-data case: three micro-batches over two partitions.
@@ -35,59 +33,117 @@ LATE_BATCHES = [
 ]
 
 
+def open_records(spark, work):
+    newest = sorted(os.listdir(os.path.join(work, "open")))[-1]
+    opened = spark.read.parquet(os.path.join(work, "open", newest))
+    reached = opened.sparkSession.read.parquet(os.path.join(work, "reached", newest)).agg(F.max("reached")).first()[0]
+    return opened.filter(F.col("window_start") + F.expr("INTERVAL 5 SECONDS") > reached).agg(F.sum("record_count")).first()[0] or 0
+
+
+BRAND = {"brand_summary": S.summary_output("brand_summary")}
+
+
+def finished(spark, src, work=None, **options):
+    run = S.run_summary_stream(spark, src, work or tmp_folder(), BRAND, max_files_per_trigger=1, **options)
+    run.complete()
+    return run
+
+
 def test_lateness_is_judged_per_partition(spark):
-    src, work = tmp_folder(), tmp_folder()
+    src = tmp_folder()
     land(spark, src, LATE_BATCHES)
-    S.run_summary_stream(spark, src, work, max_files_per_trigger=1)
+    run = finished(spark, src)
     # A@3 is late (partition 0 already reached 5); B@4 is on time in partition 1.
     # The window [10, 15) stays open: nothing reached 15.
-    assert brand_rows(spark, work) == [(0, "A", "10.00"), (0, "B", "1020.00"), (5, "A", "1.00")]
-    late = spark.read.parquet(os.path.join(work, "late")).select("offset", "partition").collect()
+    assert rows_of(run) == [(0, "A", "10.00"), (0, "B", "1020.00"), (5, "A", "1.00")]
+    late = spark.read.parquet(os.path.join(run.work_dir, "late")).select("offset", "partition").collect()
     assert [(r["partition"], r["offset"]) for r in late] == [(0, 2)]
 
 
 def test_batch_cuts_do_not_change_the_result(spark):
-    src_a, src_b, work_a, work_b = tmp_folder(), tmp_folder(), tmp_folder(), tmp_folder()
+    src_a, src_b = tmp_folder(), tmp_folder()
     land(spark, src_a, LATE_BATCHES)
     land(spark, src_b, [[r for batch in LATE_BATCHES for r in batch]])
-    S.run_summary_stream(spark, src_a, work_a, max_files_per_trigger=1)
-    S.run_summary_stream(spark, src_b, work_b)
-    assert brand_rows(spark, work_a) == brand_rows(spark, work_b)
+    assert rows_of(finished(spark, src_a)) == rows_of(finished(spark, src_b))
 
 
 def test_per_key_closing(spark):
-    src, work = tmp_folder(), tmp_folder()
+    src = tmp_folder()
     land(spark, src, LATE_BATCHES)
-    S.run_summary_stream(spark, src, work, max_files_per_trigger=1, order_keys=("product_brand", "partition"))
     # Only A reached the end of [0, 5) and [5, 10); B's window stays open.
-    assert brand_rows(spark, work, close_by=("product_brand",)) == [(0, "A", "10.00"), (5, "A", "1.00")]
+    assert rows_of(finished(spark, src, close_by=("product_brand",))) == [(0, "A", "10.00"), (5, "A", "1.00")]
 
 
-def test_restart_neither_repeats_nor_loses(spark):
+def test_windows_wait_for_a_lagging_partition_across_a_stop(spark):
     src, work = tmp_folder(), tmp_folder()
-    land(spark, src, LATE_BATCHES[:2])
-    S.run_summary_stream(spark, src, work, max_files_per_trigger=1)
-    # More data lands, including a landing repeat of an already processed row.
-    land_more = [LATE_BATCHES[2] + [(0, 1, 5, purchase(brand="A", amount=1.0))]]
+    land(spark, src, [[(0, 0, 1, purchase(brand="A", amount=10.0)), (0, 1, 20, purchase(brand="A", amount=1.0)),
+                       (1, 0, 2, purchase(brand="B", amount=5.0))]])
+    run = S.run_summary_stream(spark, src, work, BRAND)
+    assert rows_of(run) == []
     extra = tmp_folder()
-    land(spark, extra, land_more)
-    os.rename(os.path.join(extra, "part-000"), os.path.join(src, "part-900"))
-    S.run_summary_stream(spark, src, work, max_files_per_trigger=1)
-    assert brand_rows(spark, work) == [(0, "A", "10.00"), (0, "B", "1020.00"), (5, "A", "1.00")]
+    # More lands after the stop: partition 1 catches up, and a row that was processed before lands again.
+    land(spark, extra, [[(1, 1, 3, purchase(brand="A", amount=100.0)), (0, 0, 1, purchase(brand="A", amount=10.0))],
+                        [(1, 2, 7, purchase(brand="B", amount=2.0))]])
+    for i in range(2):
+        os.rename(os.path.join(extra, f"part-{i:03d}"), os.path.join(src, f"part-90{i}"))
+    run = S.run_summary_stream(spark, src, work, BRAND, max_files_per_trigger=1)
+    assert rows_of(run) == [(0, "A", "110.00"), (0, "B", "5.00")]
+    written = {r["batch_id"] for r in run.read_log("brand_summary").collect()}
+    assert written == {2}
+    run.complete()
+    run.complete()
+    assert rows_of(run) == [(0, "A", "110.00"), (0, "B", "5.00"), (5, "B", "2.00")]
+    with pytest.raises(ValueError):
+        S.run_summary_stream(spark, src, work, BRAND)
+
+
+def test_a_batch_that_fails_between_two_writes_is_repeated_whole(spark):
+    src, work = tmp_folder(), tmp_folder()
+    land(spark, src, LATE_BATCHES)
+    steps = []
+
+    def failing(table, batch_id, rows, revenue):
+        steps.append((table, batch_id, rows))
+        if len(steps) == 5:
+            raise RuntimeError("made-up failure")
+
+    with pytest.raises(Exception, match="made-up failure"):
+        S.run_summary_stream(spark, src, work, max_files_per_trigger=1, report=failing)
+    run = S.run_summary_stream(spark, src, work, max_files_per_trigger=1)
+    run.complete()
+    assert rows_of(run) == [(0, "A", "10.00"), (0, "B", "1020.00"), (5, "A", "1.00")]
+
+
+def test_every_written_row_is_reported_with_its_table(spark):
+    src, seen = tmp_folder(), []
+    land(spark, src, LATE_BATCHES)
+    run = S.run_summary_stream(spark, src, tmp_folder(), report=lambda *what: seen.append(what))
+    run.complete()
+    for table in S.SUMMARY_OUTPUTS:
+        assert sum(rows for name, _, rows, _ in seen if name == table) == run.read(table).count() > 0
+        assert sum(revenue or 0 for name, _, _, revenue in seen if name == table) == 1031
+
+
+def test_state_takes_a_bit_per_offset(spark):
+    from tillstream.streaming import arrival
+
+    # Offsets dealt over three partitions are never adjacent.
+    src, work = tmp_folder(), tmp_folder()
+    land(spark, src, [[(i % 3, i, i // 10, purchase(brand="A", amount=1.0)) for i in range(part * 300, part * 300 + 300)] for part in range(2)])
+    run = S.run_summary_stream(spark, src, work, BRAND, max_files_per_trigger=1)
+    run.complete()
+    state = spark.read.format("statestore").load(os.path.join(work, "checkpoint"))
+    sizes = [len(bytes(r[0])) for r in state.select("value.groupState.bits").collect()]
+    assert sizes == [arrival.RANGE // 8] * 3
+    assert sum(float(r[2]) for r in rows_of(run)) == 550
 
 
 def test_grace_keeps_more_and_never_less(spark):
-    src, w0, w30 = tmp_folder(), tmp_folder(), tmp_folder()
+    src = tmp_folder()
     land(spark, src, LATE_BATCHES + [[(0, 4, 60, purchase(brand="A", amount=7.0))]])
-    S.run_summary_stream(spark, src, w0, max_files_per_trigger=1)
-    S.run_summary_stream(spark, src, w30, max_files_per_trigger=1, grace_seconds=30)
-    zero = {(s, b): v for s, b, v in brand_rows(spark, w0)}
-    graced = {(s, b): v for s, b, v in brand_rows(spark, w30, grace_seconds=30)}
+    zero, graced = ({(s, b): v for s, b, v in rows_of(finished(spark, src, grace_seconds=g))} for g in (0, 30))
     assert graced[(0, "A")] == "110.00" and zero[(0, "A")] == "10.00"
-    late0 = spark.read.parquet(os.path.join(w0, "late")).count()
-    late30 = spark.read.parquet(os.path.join(w30, "late")).count() if os.path.exists(
-        os.path.join(w30, "late")) else 0
-    assert late30 <= late0
+    assert zero.keys() <= graced.keys()
 
 
 def test_replayed_batch_overwrites_itself(spark):
@@ -99,14 +155,6 @@ def test_replayed_batch_overwrites_itself(spark):
     assert files.read_log(spark, root).count() == 3
 
 
-def test_compaction_keeps_the_result(spark):
-    src, work = tmp_folder(), tmp_folder()
-    land(spark, src, LATE_BATCHES)
-    S.run_summary_stream(spark, src, work, max_files_per_trigger=1, compact_every=1)
-    assert os.path.isdir(os.path.join(work, "compacted"))
-    assert brand_rows(spark, work) == [(0, "A", "10.00"), (0, "B", "1020.00"), (5, "A", "1.00")]
-
-
 def test_upsert_stream_merges_batch_by_batch(spark, sf001):
     from decimal import Decimal
 
@@ -137,7 +185,6 @@ def test_files_out_of_offset_order_lose_no_record(spark):
     rows = [(0, i, 1 + i // 4, purchase(brand="A", amount=1.0)) for i in range(12)]
     # Every batch leaves gaps that later ones fill; the last repeats a record.
     land(spark, src, [rows[1::3], rows[2::3], rows[0::3], rows[4:5]])
-    S.run_summary_stream(spark, src, work, max_files_per_trigger=1)
-    counted = S.read_partials(spark, work).agg(F.sum("record_count")).first()[0]
-    late = os.path.join(work, "late")
-    assert counted + (spark.read.parquet(late).count() if os.path.exists(late) else 0) == 12
+    run = finished(spark, src, work)
+    late = spark.read.parquet(os.path.join(work, "late")).count()
+    assert sum(float(r[2]) for r in rows_of(run)) + late + open_records(spark, work) == 12

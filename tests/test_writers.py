@@ -33,14 +33,13 @@ def test_documents_and_ingest_outputs(spark, sf001):
 
 def test_command_line_aggregate_publishes_tables(spark, sf001):
     from tillstream import app
-    from tillstream.files_layout import summary_table_dirs
+    from tillstream.files_layout import table_dir
+    from tillstream.operators.windows import SUMMARY_TABLES
 
     work = tmp_folder()
-    app.main(["aggregate", "--topic-path", os.path.join(sf001, "topic_records.parquet"), "--work", work])
-    for name, path in summary_table_dirs(work).items():
-        versions = [d for d in os.listdir(path) if d.startswith("version=")]
-        assert versions, name
-        assert spark.read.parquet(os.path.join(path, versions[0])).count() > 0
+    app.main(["aggregate", "--topic-path", os.path.join(sf001, "topic_records.parquet"), "--work", work, "--complete"])
+    for name in SUMMARY_TABLES:
+        assert spark.read.parquet(table_dir(work, name)).count() > 0
 
 
 def test_log_ingested_in_parts_is_streamed_once(spark):
@@ -55,9 +54,10 @@ def test_log_ingested_in_parts_is_streamed_once(spark):
         requests_df(spark, part).write.parquet(os.path.join(log, "ingest_requests.parquet"))
         topic = writers.run_ingest(spark, log, out, batch)["topic"]
     assert spark.read.parquet(topic).count() == 7 + 7
-    partials = S.read_partials(spark, S.run_summary_stream(spark, topic, tmp_folder()))
-    counted, revenue = partials.selectExpr("sum(record_count)", "sum(raw_revenue)").first()
-    assert (counted, revenue) == (12, 2 ** 12 - 1)
+    run = S.run_summary_stream(spark, topic, tmp_folder(), window_seconds=1)
+    run.complete()
+    # The last two requests share the window that stays open.
+    assert run.read("brand_summary").agg({"total_revenue": "sum"}).first()[0] == 2 ** 10 - 1
 
 
 def test_published_tables_keep_their_earlier_versions(spark):

@@ -2,8 +2,9 @@
 
 Connection settings are arguments, never read from the environment:
 
-    python -m tillstream.app aggregate --topic-path /data/topic --work /shared/agg
-    python -m tillstream.app aggregate --bootstrap-servers kafka:9092 --work /shared/agg \\
+    python -m tillstream.app aggregate --topic-path /data/topic --work /shared/agg --complete
+    python -m tillstream.app aggregate --bootstrap-servers kafka:9092 --partitions 3 --work /shared/agg \\
+        --every "10 seconds" --stop-file /shared/agg/stop \\
         --jdbc-url jdbc:postgresql://db:5432/ecommerce --jdbc-user u --jdbc-password p
     python -m tillstream.app backfill --tables /data --out /shared/summaries
     python -m tillstream.app land --tables /data --out /shared/landed
@@ -15,36 +16,37 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from tillstream.operators import windows as W
 from tillstream.plans import writers
 from tillstream.session import use_job_settings
 from tillstream.sinks import jdbc
 from tillstream.sources import streams
+from tillstream.streaming import application
 from tillstream.streaming import summaries as S
 
 
 def _aggregate(spark: SparkSession, args) -> None:
-    topic = None
+    """Runs the aggregation.  With ``--every`` it goes on until the stop file appears; otherwise it ends with what is there."""
+    partitions = args.partitions or S.topic_partitions(spark, args.topic_path)
+    run = S.SummaryStream(spark, args.work, partitions=partitions, grace_seconds=args.grace, deliver=_deliver(args))
     if args.bootstrap_servers:
         topic = streams.kafka_topic_stream(spark, args.bootstrap_servers, args.topic)
-    S.run_summary_stream(spark, args.topic_path or "", args.work, topic=topic, grace_seconds=args.grace)
-    rows = S.closed_summaries(spark, args.work, grace_seconds=args.grace)
-    if args.jdbc_url:
-        props = {"user": args.jdbc_user or "", "password": args.jdbc_password or "",
-                 "driver": args.jdbc_driver}
-        for name in W.SUMMARY_TABLES:
-            table = rows.filter(F.col("table_name") == name).select(
-                *[c for c in W.UNION_COLUMNS if c != "table_name" and c in _columns(name)])
-            jdbc.merge_into_table(table, name, args.jdbc_url, props)
     else:
-        S.publish_tables(spark, args.work, grace_seconds=args.grace)
+        topic = streams.topic_stream(spark, args.topic_path)
+    if args.every:
+        application.await_stop(spark, [run.start(topic, processingTime=args.every)], args.stop_file)
+        return
+    run.start(topic).awaitTermination()
+    if args.complete:
+        run.complete()
 
 
-def _columns(table_name: str) -> set[str]:
-    extra = {"hour_bucket"} if table_name == "category_hour_summary" else set()
-    return set(W.SUMMARY_LABELS[table_name]) | extra | {"total_revenue", "window_start", "window_end", "timestamp"}
+def _deliver(args):
+    """Merges each batch's rows into the database, if one is given; a repeated batch changes nothing."""
+    if not args.jdbc_url:
+        return None
+    props = {"user": args.jdbc_user or "", "password": args.jdbc_password or "", "driver": args.jdbc_driver}
+    return lambda name, rows: jdbc.merge_into_table(rows, name, args.jdbc_url, props)
 
 
 def main(argv=None) -> None:
@@ -55,6 +57,10 @@ def main(argv=None) -> None:
     agg.add_argument("--bootstrap-servers", help="read the live topic instead")
     agg.add_argument("--topic", default="transactions")
     agg.add_argument("--work", required=True, help="shared folder for checkpoint and partial sums")
+    agg.add_argument("--partitions", type=int, help="partitions of the topic; counted if it is a folder")
+    agg.add_argument("--every", help="keep running, with a batch this often, e.g. '10 seconds'")
+    agg.add_argument("--stop-file", help="stop once this file exists")
+    agg.add_argument("--complete", action="store_true", help="no further input will come: write what waits for lagging partitions")
     agg.add_argument("--grace", type=int, default=0, help="seconds a window stays open after its end")
     agg.add_argument("--jdbc-url")
     agg.add_argument("--jdbc-user")

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from tillstream.operators.windows import SUMMARY_TABLES
 from tillstream.session import join_path
 
 
-def summary_table_dirs(work_dir: str) -> dict[str, str]:
-    """Folders of the published summary tables of a run (``version=N`` inside)."""
-    return {name: join_path(work_dir, "tables", name) for name in SUMMARY_TABLES}
-
-
-def partials_dir(work_dir: str) -> str:
-    return join_path(work_dir, "partials")
+def table_dir(work_dir: str, table: str) -> str:
+    """Folder of a table that a run appends to (``batch_id=N`` inside)."""
+    return join_path(work_dir, "tables", table)
 
 
 def late_dir(work_dir: str) -> str:

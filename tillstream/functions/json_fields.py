@@ -27,17 +27,33 @@ LABEL_FIELDS = ("product_category", "product_brand", "payment_method")
 
 UNKNOWN = "unknown"
 
-_LONG_MAX = 9.223372036854775e18
+NON_FINITE = "-?Infinity|NaN"
+#: A private-use character that sets strings apart from numbers while a document is rewritten.
+MARK = "\ue000"
+#: The parser stops after the first value of a text.  Texts are parsed as the first item of a list that ends in this
+#: number, which is only found in its place if nothing else follows the value.
+END = 7310579286041
 
 
 def parse_json(text: Column) -> Column:
-    """JSON text to VARIANT; null when the text is not JSON."""
-    return F.from_json(text, "variant", {"allowSingleQuotes": "false"})
+    """JSON text to VARIANT; null when the text is not one JSON value."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{END}]")), "variant", {"allowSingleQuotes": "false"})
+    return F.when(F.try_variant_get(parsed, "$[1]", "bigint") == END, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
-def is_object_text(text: Column) -> Column:
-    """True when the first non-blank character opens an object."""
-    return text.rlike(r"^[ \t\r\n]*\{")
+def with_marks(text: Column, doc: Column) -> Column:
+    """``doc`` with marks on its strings that read like non-finite numbers.
+
+    VARIANT writes such numbers as quoted strings.  With the marks ``without_marks`` can tell them from real strings.
+    """
+    quoted = rf'"({NON_FINITE})"'
+    return F.when(text.rlike(quoted), parse_json(F.regexp_replace(text, rf"(?<!\\){quoted}", f'"{MARK}$1"'))).otherwise(doc)
+
+
+def without_marks(text: Column) -> Column:
+    """JSON text of a document from ``with_marks``, its non-finite numbers as bare tokens."""
+    numbers = F.regexp_replace(text, rf'(?<=^|[:\[,])"({NON_FINITE})"(?=$|[,\]}}])', "$1")
+    return F.regexp_replace(numbers, f'"{MARK}({NON_FINITE})"', '"$1"')
 
 
 def member(doc: Column, name: str) -> Column:
@@ -75,42 +91,6 @@ def is_finite(d: Column) -> Column:
     return ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 
 
-def as_integral(x: Column, kind: Column) -> Column:
-    """The number as bigint when it is a whole number in range, else null."""
-    return integral_from_double(x, as_double(x, kind))
-
-
-def integral_from_double(x: Column, d: Column) -> Column:
-    """As ``as_integral``, given the member's double value ``d``."""
-    whole = is_finite(d) & (d == F.floor(d)) & (F.abs(d) < F.lit(_LONG_MAX))
-    return F.when(whole, F.try_variant_get(x, "$", "bigint"))
-
-
-def amount_kind(kind: Column, d: Column) -> Column:
-    """How total_amount is given: absent, null, number, non_finite, text or other."""
-    return (
-        F.when(kind == "absent", F.lit("absent"))
-        .when(kind == "null", F.lit("null"))
-        .when((kind == "number") & is_finite(d), F.lit("number"))
-        .when(kind == "number", F.lit("non_finite"))
-        .when(kind == "string", F.lit("text"))
-        .otherwise(F.lit("other"))
-    )
-
-
-def amount_micros(x: Column, kind: Column) -> Column:
-    """The amount rounded half up to 6 decimals, from its exact JSON value.
-
-    Absent and null amounts count as zero; anything else that is not a finite
-    number gives null (those records are not usable).
-    """
-    exact = F.try_variant_get(x, "$", "decimal(38,6)")
-    return (
-        F.when(kind.isin("absent", "null"), F.lit(0).cast("decimal(38,6)"))
-        .when(kind == "number", exact)
-    )
-
-
 def label_or_unknown(text: Column) -> Column:
     """A label as aggregated: the exact string, or 'unknown' when not a string."""
     return F.coalesce(text, F.lit(UNKNOWN))

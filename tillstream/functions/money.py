@@ -14,8 +14,8 @@ LABEL_LIMIT = 100
 
 
 def revenue(raw_sum: Column, precision: int = 24) -> Column:
-    """An exact sum of 6-decimal amounts, rounded half up to cents."""
-    return F.round(raw_sum, 2).cast(f"decimal({precision},2)")
+    """An exact sum of 6-decimal amounts, rounded half up to cents; null if it doesn't fit the type."""
+    return F.round(raw_sum, 2).try_cast(f"decimal({precision},2)")
 
 
 def exact_sum(amount: Column) -> Column:
@@ -36,7 +36,3 @@ def summary_revenue(raw_sum: Column) -> Column:
 def fits_label(label: Column) -> Column:
     return F.length(label) <= LABEL_LIMIT
 
-
-def line_total(price: Column, quantity: Column) -> Column:
-    """Price rounded to cents (half to even on its decimal value) times quantity."""
-    return (F.bround(price.cast("decimal(38,10)"), 2) * quantity).cast("double")

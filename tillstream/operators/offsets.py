@@ -58,6 +58,12 @@ def consumer_lag(commits: DataFrame, topic: DataFrame, topic_name: str = "transa
                       (F.col("end_offset") - F.col("committed_offset")).alias("lag"))
 
 
+def group_starts(commits: DataFrame, group: str, topic_name: str = "transactions") -> DataFrame:
+    """Per partition that ``group`` has committed, the offset it reads on from (partition, start)."""
+    latest = latest_commits(commits.filter((F.col("group_id") == group) & (F.col("topic") == topic_name)))
+    return latest.select("partition", F.col("committed_offset").alias("start"))
+
+
 def resume_records(topic: DataFrame, commits: DataFrame, group: str, topic_name: str = "transactions") -> DataFrame:
     """Distinct records at or after the group's last committed offset.
 
@@ -67,11 +73,9 @@ def resume_records(topic: DataFrame, commits: DataFrame, group: str, topic_name:
     is broadcast; a shuffle join on the partition would put each Kafka
     partition's records in one task.
     """
-    starts = latest_commits(commits.filter((F.col("group_id") == group) & (F.col("topic") == topic_name)))
     records = topic.dropDuplicates(["partition", "offset"])
-    joined = records.join(F.broadcast(starts.select("partition", F.col("committed_offset").alias("_start"))),
-                          "partition")
-    return joined.filter(F.col("offset") >= F.col("_start")).select("partition", "offset", "timestamp", "value")
+    joined = records.join(F.broadcast(group_starts(commits, group, topic_name)), "partition")
+    return joined.filter(F.col("offset") >= F.col("start")).select("partition", "offset", "timestamp", "value")
 
 
 def kafka_starting_offsets(commits: DataFrame, group: str, topic_name: str = "transactions") -> str:

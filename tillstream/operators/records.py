@@ -54,7 +54,8 @@ def decode_records(topic: DataFrame) -> DataFrame:
     ok = "decode_status = 'ok'"
     staged = topic.selectExpr("*", "timestamp AS event_time", "CAST(value AS STRING) AS _text")
     staged = staged.selectExpr("*", "is_valid_utf8(_text) AS _utf8")
-    staged = staged.selectExpr("*", "from_json(CASE WHEN _utf8 THEN _text END, 'variant', map('allowSingleQuotes', 'false')) AS _parsed")
+    staged = staged.selectExpr("*", f"from_json(CASE WHEN _utf8 THEN concat('[', _text, ',{J.END}]') END, 'variant', map('allowSingleQuotes', 'false')) AS _list")
+    staged = staged.selectExpr("*", f"CASE WHEN try_variant_get(_list, '$[1]', 'bigint') = {J.END} THEN try_variant_get(_list, '$[0]', 'variant') END AS _parsed")
     staged = staged.selectExpr("*", (
         "CASE WHEN value IS NULL THEN 'null_value' WHEN NOT _utf8 THEN 'not_utf8' "
         "WHEN _parsed IS NULL THEN 'not_json' "
@@ -83,7 +84,7 @@ def decode_records(topic: DataFrame) -> DataFrame:
         "WHEN total_amount_type = 'number' THEN 'non_finite' "
         "WHEN total_amount_type = 'string' THEN 'text' ELSE 'other' END END AS amount_kind")
     staged = staged.selectExpr("*", *typed)
-    helpers = ["_text", "_utf8", "_parsed"] + [f"_{p}_{n}" for p in "ms" for n in fields] \
+    helpers = ["_text", "_utf8", "_list", "_parsed"] + [f"_{p}_{n}" for p in "ms" for n in fields] \
         + [f"_d_{n}" for n in numeric]
     keep = [c for c in staged.columns if c not in helpers and c != "product_quantity"]
     return staged.selectExpr(
@@ -120,12 +121,12 @@ def quarantined_records(topic: DataFrame) -> DataFrame:
             .select("partition", "offset", "timestamp", "value", "reason"))
 
 
-def extra_fields(doc: Column) -> Column:
-    """Top-level members beyond the purchase fields, as name -> JSON text."""
-    members = doc.try_cast("map<string,variant>")
+def extra_fields(doc: Column, text: Column) -> Column:
+    """Top-level members of ``doc``, which was parsed from ``text``, beyond the purchase fields, as name -> JSON text."""
+    members = J.with_marks(text, doc).try_cast("map<string,variant>")
     known = F.array(*[F.lit(name) for name in J.PURCHASE_FIELDS])
     extras = F.map_filter(members, lambda k, v: ~F.array_contains(known, k))
-    as_text = F.transform_values(extras, lambda k, v: F.to_json(v))
+    as_text = F.transform_values(extras, lambda k, v: J.without_marks(F.to_json(v)))
     return F.when(F.size(as_text) > 0, as_text)
 
 

@@ -130,11 +130,11 @@ def fine_grain_candidates(records: DataFrame, seconds: int = WINDOW_SECONDS) ->
                             measures={"record_count": F.count(F.lit(1))})
 
 
-def roll_up(fine: DataFrame, table_name: str) -> DataFrame:
-    """Rolls fine-grain sums up to one summary table's candidates."""
+def roll_up(fine: DataFrame, table_name: str, *measures: Column) -> DataFrame:
+    """Rolls fine-grain sums up to one summary table's candidates, with further aggregate Columns if given."""
     labels = SUMMARY_LABELS[table_name]
     return (fine.groupBy("window_start", "window_end", *labels)
-            .agg(money.exact_sum(F.col("raw_revenue")).alias("raw_revenue")))
+            .agg(money.exact_sum(F.col("raw_revenue")).alias("raw_revenue"), *measures))
 
 
 UNION_COLUMNS = ("table_name", "product_category", "payment_method", "product_brand", "hour_bucket",

@@ -48,7 +48,7 @@ def late_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     late = late_rows(tables.topic_records(spark, tables_dir))
     return late.groupBy(timefmt.bucket_start(F.col("timestamp"), 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("late_count"),
-        money.revenue(F.sum("amount6")).alias("late_revenue"),
+        money.revenue(money.exact_sum(F.col("amount6"))).alias("late_revenue"),
         F.max("lateness_ms").alias("max_lateness_ms"))
 
 

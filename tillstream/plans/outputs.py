@@ -40,7 +40,7 @@ def validate_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     fine = W.fine_grain_candidates(summaries.usable(spark, tables_dir))
     input_totals = fine.agg(F.sum("record_count").alias("row_count"),
-                            money.revenue(F.try_sum("raw_revenue")).alias("revenue"))
+                            money.revenue(money.exact_sum(F.col("raw_revenue"))).alias("revenue"))
     per_table = summaries.summaries_from_fine(fine).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("total_revenue").alias("revenue"))
     names = spark.createDataFrame([(n,) for n in W.SUMMARY_TABLES], "output string")
@@ -56,7 +56,7 @@ def validate_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "output",
         F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
+        F.when(F.col("row_count") > 0, F.col("revenue")).otherwise(F.lit(0)).try_cast("decimal(24,2)").alias("revenue"),
     ).withColumn("has_data", F.col("row_count") > 0)
 
 
@@ -81,7 +81,7 @@ def reconcile_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
         return timefmt.bucket_start(F.col(c), 3600)
 
     inputs = fine.groupBy(hour("window_start").alias("hour_start")).agg(
-        money.revenue(F.try_sum("raw_revenue")).alias("input_revenue"))
+        money.revenue(money.exact_sum(F.col("raw_revenue"))).alias("input_revenue"))
     per_table = summaries.summaries_from_fine(fine).groupBy(hour("window_start").alias("hour_start")).agg(*[
         F.sum(F.when(F.col("table_name") == name, F.col("total_revenue"))).alias(name)
         for name in W.SUMMARY_TABLES])

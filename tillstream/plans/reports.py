@@ -23,7 +23,7 @@ def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _revenue_by(records: DataFrame, label: str, count_name: str = "transaction_count") -> DataFrame:
     return records.groupBy(J.label_or_unknown(F.col(label)).alias(label)).agg(
-        money.revenue(F.sum("amount6")).alias("total_revenue"),
+        money.revenue(money.exact_sum(F.col("amount6"))).alias("total_revenue"),
         F.count(F.lit(1)).alias(count_name))
 
 

@@ -42,14 +42,8 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
-def has_version(spark: SparkSession, root: str, version: int) -> bool:
-    """True when ``version`` of the table at ``root`` was written completely."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(join_path(version_path(root, version), "_SUCCESS"))
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
-
-
-def latest_version_path(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest version holding a ``_SUCCESS`` marker."""
+def latest_version_path(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Path of the newest version holding a ``_SUCCESS`` marker, of those lower than ``before`` if it is given."""
     fs_path = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(fs_path):
@@ -57,7 +51,7 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
     names = sorted(
         (s.getPath().getName() for s in fs.listStatus(fs_path) if s.isDirectory()), reverse=True)
     for name in names:
-        if name.startswith("version=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
+        if name.startswith("version=") and (before is None or int(name[8:]) < before) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
                 join_path(root, name, "_SUCCESS"))):
             return join_path(root, name)
     return None
@@ -69,8 +63,25 @@ def next_version(spark: SparkSession, root: str) -> int:
     return int(newest.rsplit("=", 1)[1]) + 1 if newest else 0
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path and its file system, as Spark resolves it."""
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return fs_path, fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs_path, fs = _file_system(spark, path)
+    return fs.exists(fs_path)
+
+
+def made_folder(spark: SparkSession, path: str) -> str:
+    """Makes sure that a folder exists, as streams that read it require, and returns its path."""
+    fs_path, fs = _file_system(spark, path)
+    fs.mkdirs(fs_path)
+    return path
+
+
 def _exists(spark: SparkSession, root: str) -> bool:
-    """True for a folder that holds something, on whichever file system Spark resolves the path to."""
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    """True for a folder that holds something."""
+    fs_path, fs = _file_system(spark, root)
     return fs.exists(fs_path) and len(fs.listStatus(fs_path)) > 0

@@ -1,108 +1,46 @@
-"""Arrival-order state per Kafka partition.
+"""Streams without landing repeats.
 
-Kafka delivers each partition in offset order.  One small state per key
-(the partition, or a label and the partition) remembers the offsets seen
-and the greatest event time of usable records so far.  With it the stream
-
-* drops landing repeats: the offsets seen so far are kept as ranges, so a row
-  that was seen before is told from one that comes late, also across restarts;
-* flags late records: a record whose window (plus grace) ended at or before
-  the greatest earlier timestamp of its partition is late, whatever the
-  micro-batch boundaries are.
-
-Files in offset order leave one range per gap in the offsets, so the state stays small; the work per batch is one
-vectorized pass over each key's rows of that batch.
+A topic's rows may land more than once, also in a later batch or after a restart.  Streaming state keeps a bit for every
+offset seen, in one bitmap per partition and range of offsets.  State so grows by a bit per record, whatever gaps the
+offsets have, and a task holds one range, not a partition's history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillstream.session import ship_with_tasks
 
-_NO_TS = np.iinfo(np.int64).min
-STATE_SCHEMA = "first_offsets array<long>, last_offsets array<long>, max_micros long"
-
-
-def _to_micros(ts: pd.Series) -> np.ndarray:
-    return ts.astype("datetime64[us]").astype("int64").to_numpy()
-
-
-def _seen(offsets: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Which offsets lie in one of the ascending ranges [first, last]."""
-    at = np.searchsorted(first, offsets, "right") - 1
-    return (at >= 0) & (offsets <= last[at]) if len(first) else np.zeros(len(offsets), bool)
-
-
-def _with_offsets(offsets: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ranges after adding unseen offsets; ranges that touch become one."""
-    first, last = np.concatenate([first, offsets]), np.concatenate([last, offsets])
-    order = np.argsort(first)
-    first, last = first[order], last[order]
-    apart = first[1:] > last[:-1] + 1
-    return first[np.concatenate([[True], apart])], last[np.concatenate([apart, [True]])]
+#: Offsets per bitmap.
+RANGE = 1 << 15
 
 
-def _arrival_fn(window_us: int | None, grace_us: int, usable_col: str):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        firsts, lasts, max_us = state.get if state.exists else ([], [], _NO_TS)
-        firsts, lasts = np.array(firsts, np.int64), np.array(lasts, np.int64)
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values("offset", kind="stable")
-        pdf = pdf.drop_duplicates("offset")
-        pdf = pdf[~_seen(pdf["offset"].to_numpy(), firsts, lasts)]
-        if pdf.empty:
-            return
-        firsts, lasts = _with_offsets(pdf["offset"].to_numpy(), firsts, lasts)
-        usable = pdf[pdf[usable_col].fillna(False).astype(bool)].copy()
-        if not usable.empty:
-            ts = _to_micros(usable["event_time"])
-            running = np.maximum.accumulate(np.concatenate(([max_us], ts)))
-            prior = running[:-1]
-            if window_us:
-                window_end = ts - np.mod(ts, window_us) + window_us
-                late = (prior != _NO_TS) & (window_end + grace_us <= prior)
-            else:
-                late = np.zeros(len(ts), dtype=bool)
-            usable["late"] = late
-            usable["watermark"] = pd.to_datetime(np.where(prior == _NO_TS, np.datetime64("NaT"),
-                                                          prior.astype("datetime64[us]")))
-            max_us = int(running[-1])
-        state.update((firsts.tolist(), lasts.tolist(), max_us))
-        if not usable.empty:
-            yield usable.drop(columns=[usable_col])
-    return fn
+def _unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    bits = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(RANGE, np.uint8)
+    for rows in batches:
+        rows = rows.drop_duplicates("offset")
+        place = rows["offset"].to_numpy() % RANGE
+        new = bits[place] == 0
+        bits[place] = 1
+        yield rows[new & rows["usable"].fillna(False).to_numpy(bool)].drop(columns=["usable", "_range"])
+    state.update((np.packbits(bits).tobytes(),))
 
 
-def in_arrival_order(
-    records: DataFrame,
-    *,
-    keys: Sequence[str] = ("partition",),
-    window_seconds: int | None = 5,
-    grace_seconds: int = 0,
-    usable_col: str = "usable",
-) -> DataFrame:
-    """Usable, non-repeated records of a stream with ``late`` and ``watermark``.
+def without_repeats(records: DataFrame) -> DataFrame:
+    """The usable records of a stream, each (partition, offset) once.
 
-    ``records`` needs ``partition``, ``offset``, ``event_time`` and the
-    boolean ``usable_col``; other columns pass through (VARIANT columns must be
-    dropped first).  ``keys`` must include ``partition``.
+    ``records`` needs ``partition``, ``offset`` and the boolean ``usable``; other columns pass through (VARIANT columns
+    must be dropped first).
     """
-    fields = [f for f in records.schema.fields if f.name != usable_col]
-    out_schema = T.StructType(fields + [T.StructField("late", T.BooleanType()),
-                                        T.StructField("watermark", T.TimestampType())])
-    window_us = int(window_seconds) * 1_000_000 if window_seconds else None
-    fn = _arrival_fn(window_us, int(grace_seconds) * 1_000_000, usable_col)
-    return records.groupBy(*keys).applyInPandasWithState(
-        fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    fields = [f for f in records.schema.fields if f.name != "usable"]
+    ranged = records.withColumn("_range", F.floor(F.col("offset") / RANGE))
+    return ranged.groupBy("partition", "_range").applyInPandasWithState(
+        _unseen, T.StructType(fields), "bits binary", "append", GroupStateTimeout.NoTimeout)
 
 
 # Python workers run this module's functions without the package installed.

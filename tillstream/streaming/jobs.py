@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream import files_layout as layout
 from tillstream.functions import json_fields as J
-from tillstream.functions import money
-from tillstream.operators import ingest as I
+from tillstream.functions import money, timefmt
 from tillstream.operators import merge
 from tillstream.operators import records as R
 from tillstream.operators import windows as W
@@ -27,74 +26,74 @@ from tillstream.plans import records as record_plans
 from tillstream.plans import saved as saved_plans
 from tillstream.plans import summaries as summary_plans
 from tillstream.session import join_path, work_folder
-from tillstream.sinks import files
+from tillstream.sinks import files, search
 from tillstream.sources import streams, tables
+from tillstream.streaming import application
 from tillstream.streaming import summaries as S
-from tillstream.streaming.arrival import in_arrival_order
+from tillstream.streaming.arrival import without_repeats
 
 
 def _topic_path(tables_dir: str) -> str:
     return tables.table_path(tables_dir, "topic_records")
 
 
-def _run(spark: SparkSession, tables_dir: str, purpose: str, **options) -> str:
-    return S.run_summary_stream(spark, _topic_path(tables_dir), work_folder(spark, purpose), **options)
+def _whole_topic(spark: SparkSession, tables_dir: str, purpose: str, outputs: dict[str, S.Output], **options) -> S.SummaryStream:
+    """Streams the landed topic into ``outputs`` and takes its end for the end of the input."""
+    run = S.run_summary_stream(spark, _topic_path(tables_dir), work_folder(spark, purpose), outputs, **options)
+    run.complete()
+    return run
 
 
-def _closed_table(spark: SparkSession, work_dir: str, table_name: str, **options) -> DataFrame:
-    cands = S.closed_candidates(S.read_partials(spark, work_dir), W.SUMMARY_LABELS[table_name], **options)
-    return W.summary_rows(cands, table_name)
+def _one_table(spark: SparkSession, tables_dir: str, purpose: str, name: str, output: S.Output | None = None, **options) -> DataFrame:
+    return _whole_topic(spark, tables_dir, purpose, {name: output or S.summary_output(name)}, **options).read(name)
 
 
 def stream_sales_aggregation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One streaming read of the topic feeding the three summary tables."""
-    work = _run(spark, tables_dir, "sales-aggregation")
-    return S.read_published(spark, S.publish_tables(spark, work))
+    return S.read_tables(_whole_topic(spark, tables_dir, "sales-aggregation", S.SUMMARY_OUTPUTS))
 
 
 def stream_brand_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 5-second brand windows from the topic stream, zero grace, each once."""
-    work = _run(spark, tables_dir, "brand-summary")
-    return _closed_table(spark, work, "brand_summary")
+    return _one_table(spark, tables_dir, "brand-summary", "brand_summary")
 
 
 def stream_category_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 5-second category and payment windows from the topic stream, each once."""
-    work = _run(spark, tables_dir, "category-payment-summary")
-    return _closed_table(spark, work, "category_payment_summary")
+    return _one_table(spark, tables_dir, "category-payment-summary", "category_payment_summary")
 
 
 def stream_category_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 5-second category windows with their hour tag from the topic stream."""
-    work = _run(spark, tables_dir, "category-hour-summary")
-    return _closed_table(spark, work, "category_hour_summary")
+    return _one_table(spark, tables_dir, "category-hour-summary", "category_hour_summary")
 
 
 def stream_brand_summary_with_grace(spark: SparkSession, tables_dir: str, grace_seconds: int = 30) -> DataFrame:
     """Records up to ``grace_seconds`` after their window's end still count."""
-    work = _run(spark, tables_dir, "brand-summary-grace", grace_seconds=grace_seconds)
-    return _closed_table(spark, work, "brand_summary", grace_seconds=grace_seconds)
+    return _one_table(spark, tables_dir, "brand-summary-grace", "brand_summary", grace_seconds=grace_seconds)
 
 
 def stream_brand_summary_per_key_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only a later record of the same brand closes that brand's window;
     lateness is judged per brand and partition."""
-    work = _run(spark, tables_dir, "brand-summary-per-key", order_keys=("product_brand", "partition"))
-    return _closed_table(spark, work, "brand_summary", close_by=("product_brand",))
+    return _one_table(spark, tables_dir, "brand-summary-per-key", "brand_summary", close_by=("product_brand",))
+
+
+def minute_rows(closed: DataFrame) -> DataFrame:
+    """Revenue per category from the sums of 1-minute windows."""
+    return W.summary_rows(W.roll_up(closed, "category_hour_summary"), "category_hour_summary").drop("hour_bucket")
 
 
 def stream_minute_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1-minute revenue per category; lateness judged on 1-minute windows."""
-    work = _run(spark, tables_dir, "minute-summary", window_seconds=60)
-    cands = S.closed_candidates(S.read_partials(spark, work), ["product_category"], window_seconds=60)
-    return W.summary_rows(cands, "category_hour_summary").drop("hour_bucket")
+    return _one_table(spark, tables_dir, "minute-summary", "minute_summary", minute_rows, window_seconds=60)
 
 
 def stream_category_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly revenue per category; lateness judged on 5-second windows."""
-    work = _run(spark, tables_dir, "category-hourly", window_seconds=3600, lateness_window_seconds=5)
-    cands = S.closed_candidates(S.read_partials(spark, work), ["product_category"], window_seconds=3600)
-    return summary_plans.hourly_rows(cands)
+    return _one_table(spark, tables_dir, "category-hourly", "category_hourly_revenue",
+                      lambda closed: summary_plans.hourly_rows(W.roll_up(closed, "category_hour_summary")),
+                      window_seconds=3600, lateness_window_seconds=5)
 
 
 def stream_brand_summary_global_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,19 +126,19 @@ def _ordered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = R.decode_records(topic).select(
         "partition", "offset", "event_time", "usable", "amount_kind", "total_amount", "transaction_id",
         *W.ALL_LABELS)
-    return in_arrival_order(decoded, window_seconds=None)
+    return without_repeats(decoded)
 
 
 def stream_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each purchase as a search document, appended as JSON lines once."""
     work = work_folder(spark, "search-documents")
-    docs = record_plans.transaction_documents(_ordered_records(spark, tables_dir))
+    docs = search.index_layout(record_plans.transaction_documents(_ordered_records(spark, tables_dir)))
     sink = join_path(work, "transactions-stream")
     query = (docs.writeStream.outputMode("append").format("json")
              .option("checkpointLocation", join_path(work, "checkpoint"))
              .trigger(availableNow=True).start(sink))
     query.awaitTermination()
-    return spark.read.schema(docs.schema).json(sink)
+    return spark.read.schema(docs.schema).json(sink).withColumnRenamed("@timestamp", "doc_timestamp")
 
 
 DEDUPE_SCHEMA = T.StructType([
@@ -183,121 +182,104 @@ def stream_dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFram
     return _earliest_per_id(files.read_log(spark, log, DEDUPE_SCHEMA).drop("batch_id"))
 
 
-def stream_upsert_summaries(spark: SparkSession, tables_dir: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merges the closed windows into the saved tables after every micro-batch.
+def stream_upsert_summaries(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                            merge_every: int = 100) -> DataFrame:
+    """Merges the closed windows into the saved tables while the stream runs.
 
-    Batch N merges into version N-1 (the saved table for the first batch)
-    only the windows it touched, or that its new closing horizon closed, and
-    publishes version N; a replayed batch recomputes the same version from the
-    same inputs.  Totals come from the partial sums of just those windows.
+    Each micro-batch stages the windows it closed.  Every ``merge_every`` batches, and at the end, what was staged since
+    the last merge goes into each table in one step, as a new version.  A batch delivered twice replaces what it staged,
+    and a repeated merge writes the same version from the same inputs.
     """
     work = work_folder(spark, "upsert-summaries")
     saved = {name: tables.saved_summary(spark, tables_dir, name) for name in W.SUMMARY_TABLES}
-    horizon_root = join_path(work, "horizon")
-    horizon_schema = T.StructType([T.StructField("horizon", T.TimestampType()),
-                                   T.StructField("batch_id", T.IntegerType())])
-
-    def table_dir(name: str) -> str:
-        return join_path(work, "tables", name)
 
-    def previous(name: str, batch_id: int) -> DataFrame:
-        if batch_id > 0 and files.has_version(spark, table_dir(name), batch_id - 1):
-            return spark.read.schema(saved[name].schema).parquet(files.version_path(table_dir(name), batch_id - 1))
-        return saved[name]
+    def merge_staged(batch_id: int) -> None:
+        for name in W.SUMMARY_TABLES:
+            root = join_path(work, "merged", name)
+            newest = files.latest_version_path(spark, root, before=batch_id)
+            merged = int(newest.rsplit("=", 1)[1]) if newest else -1
+            table = spark.read.schema(saved[name].schema).parquet(newest) if newest else saved[name]
+            staged = run.read_log(name).filter(F.col("batch_id").between(merged + 1, batch_id)).drop("batch_id")
+            files.write_version(merge.merge_summary(table, staged, saved_plans.window_key(name)), root, batch_id)
 
     def after_batch(batch_id: int) -> None:
-        partials = S.read_partials(spark, work)
-        now = S.horizon(partials)
-        files.write_batch(spark.createDataFrame([(now,)], "horizon timestamp"), horizon_root, batch_id)
-        before = files.read_log(spark, horizon_root, horizon_schema).filter(
-            F.col("batch_id") < batch_id).agg(F.max("horizon")).first()[0]
-        fresh = files.read_log(spark, layout.partials_dir(work), S.PARTIALS_SCHEMA).filter(
-            F.col("batch_id") == batch_id).select("window_start")
-        closes_at = F.col("window_start") + F.expr("INTERVAL 5 SECONDS")
-        newly_closed = partials.filter((closes_at <= F.lit(now)) if before is None else
-                                       ((closes_at > F.lit(before)) & (closes_at <= F.lit(now)))).select("window_start")
-        touched = fresh.unionByName(newly_closed).distinct()
-        local = partials.join(touched, "window_start", "left_semi")
-        for name in W.SUMMARY_TABLES:
-            cands = S.closed_candidates(local, W.SUMMARY_LABELS[name], until=now)
-            new_rows = W.summary_rows(cands, name)
-            merged = merge.merge_summary(previous(name, batch_id), new_rows, saved_plans.window_key(name))
-            files.write_version(merged, table_dir(name), batch_id)
-
-    S.run_summary_stream(spark, _topic_path(tables_dir), work, after_batch=after_batch,
-                         max_files_per_trigger=max_files_per_trigger)
-    parts = []
-    for name in W.SUMMARY_TABLES:
-        path = files.latest_version_path(spark, table_dir(name))
-        table = spark.read.parquet(path) if path else saved[name]
-        parts.append(W.to_union_layout(table, name, saved_plans.SAVED_UNION_COLUMNS))
-    return reduce(DataFrame.unionByName, parts)
-
-
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("published", T.BooleanType()),
-    T.StructField("transaction_id", T.StringType()),
-    T.StructField("batch_id", T.IntegerType()),
-])
-PUBLISHED_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("transaction_id", T.StringType()),
-    T.StructField("transaction_date", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("batch_id", T.IntegerType()),
-])
+        if batch_id % merge_every == merge_every - 1:
+            merge_staged(batch_id)
 
+    run = S.SummaryStream(spark, work, partitions=S.topic_partitions(spark, _topic_path(tables_dir)), after_batch=after_batch)
+    run.start(streams.topic_stream(spark, _topic_path(tables_dir), max_files_per_trigger)).awaitTermination()
+    merge_staged(run.complete())
+    return reduce(DataFrame.unionByName, [
+        W.to_union_layout(spark.read.parquet(files.latest_version_path(spark, join_path(work, "merged", name))), name, saved_plans.SAVED_UNION_COLUMNS)
+        for name in W.SUMMARY_TABLES])
 
-def stream_ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingest service run continuously over the request log.
 
-    Requests are de-duplicated by request_id in the stream's state, so a
-    repeated log row is published once even across batches and restarts.
-    Every batch appends its accepted purchases to the topic folder (in the
-    topic's record layout) and its per-request outcomes to the outcome log.
-    """
+def stream_ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest service run continuously over the request log: every request is answered, accepted purchases are published."""
     work = work_folder(spark, "ingest")
+    application.answer_requests(streams.request_stream(spark, tables.table_path(tables_dir, "ingest_requests")), work).awaitTermination()
+    application.publish_answers(spark, work).awaitTermination()
+    answers = spark.read.schema(application.ANSWERS).parquet(join_path(work, "answers"))
+    return answers.filter("published").select(
+        "request_id", "transaction_id", ingest_plans.stamp_text(F.col("received_at")).alias("transaction_date"), "value")
+
+
+def stream_requests_to_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From purchase requests through the topic to the three summary tables."""
     requests = streams.request_stream(spark, tables.table_path(tables_dir, "ingest_requests"))
-    posts = requests.filter((F.col("method") == "POST") & (F.col("path") == "/transaction"))
-    parsed = I.with_body(posts).dropDuplicates(["request_id"])
-    answered = parsed.withColumns(I.outcome_columns()).select(
-        "request_id", "received_at", "status", "published", "reply_transaction_id",
-        F.when(F.col("published"), I.stamped_value(F.col("received_at"))).alias("value"))
-    outcome_log, published_log, topic_dir = (join_path(work, p) for p in ("outcomes", "published", "topic"))
+    run = application.run_whole_log(spark, requests, work_folder(spark, "application"))
+    run.complete()
+    return S.read_tables(run)
+
+
+ALERTS = "window_start timestamp, product_category string, total_revenue decimal(15,2), baseline_mean double, baseline_stddev double"
+
+
+def revenue_peaks(minutes: DataFrame, factor: float) -> DataFrame:
+    """The rows of ``minutes`` (window_start, product_category, total_revenue, fresh) that are ``fresh`` and earn more
+    than the mean of the hour before plus ``factor`` standard deviations.
+
+    Minutes without a row count as 0, but half of the hour must have rows.  Sums are exact, so the deviation is too.
+    """
+    hour = Window.partitionBy("product_category").orderBy("minute").rangeBetween(-60, -1)
+    revenue = F.col("total_revenue")
+    sums = minutes.withColumn("minute", F.floor(F.unix_seconds("window_start") / 60)).withColumns({
+        "known": F.count("*").over(hour), "sum": F.sum(revenue).over(hour), "squares": F.sum(revenue * revenue).over(hour)})
+    measured = sums.withColumns({"baseline_mean": F.col("sum").cast("double") / 60,
+                                 "baseline_stddev": F.sqrt((60 * F.col("squares") - F.col("sum") * F.col("sum")).cast("double")) / 60})
+    peak = revenue.cast("double") > F.col("baseline_mean") + factor * F.col("baseline_stddev")
+    return measured.filter(F.col("fresh") & (F.col("known") >= 30) & peak).select("window_start", "product_category", "total_revenue", "baseline_mean", "baseline_stddev")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            files.write_batch(batch.select(
-                "request_id", "status", "published",
-                F.when(F.col("status") == 200, F.col("reply_transaction_id")).alias("transaction_id")),
-                outcome_log, batch_id)
-            published = batch.filter("published").select(
-                "request_id", F.col("reply_transaction_id").alias("transaction_id"),
-                ingest_plans.stamp_text(F.col("received_at")).alias("transaction_date"), "value", "received_at")
-            files.write_batch(published, published_log, batch_id)
-            files.write_batch(ingest_plans.topic_layout(published), topic_dir, batch_id)
-        finally:
-            batch.unpersist()
-
-    query = (answered.writeStream.foreachBatch(write)
-             .option("checkpointLocation", join_path(work, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return files.read_log(spark, published_log, PUBLISHED_SCHEMA).drop("batch_id", "received_at")
+
+def stream_revenue_alerts(spark: SparkSession, tables_dir: str, factor: float = 3.0, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Minutes in which a category earns far more than in the hour before, reported as they close.
+
+    Each batch compares the minutes it closed with the last hour of closed minutes, which the batch before left.
+    """
+    work, path = work_folder(spark, "revenue-alerts"), _topic_path(tables_dir)
+    recent, alerts = join_path(work, "recent"), join_path(work, "alerts")
+
+    def after_batch(batch_id: int) -> None:
+        fresh = run.read_log("minute_summary").filter(F.col("batch_id") == batch_id)
+        minutes = fresh.select("window_start", "product_category", "total_revenue", F.lit(True).alias("fresh"))
+        if batch_id:
+            minutes = minutes.unionByName(spark.read.schema(minutes.schema).parquet(files.version_path(recent, batch_id - 1)))
+        files.write_batch(revenue_peaks(minutes, factor), alerts, batch_id)
+        last = minutes.agg(F.max("window_start").alias("last"))
+        hour = minutes.join(F.broadcast(last), F.col("window_start") > timefmt.plus_seconds(F.col("last"), -3600))
+        files.write_version(hour.drop("last").withColumn("fresh", F.lit(False)), recent, batch_id)
+
+    run = S.SummaryStream(spark, work, {"minute_summary": minute_rows}, partitions=S.topic_partitions(spark, path), window_seconds=60, after_batch=after_batch)
+    run.start(streams.topic_stream(spark, path, max_files_per_trigger)).awaitTermination()
+    run.complete()
+    return files.read_log(spark, alerts, ALERTS + ", batch_id int").drop("batch_id")
 
 
 def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The late side output of the aggregation stream: records it did not count
     because their 5-second window had already closed in their partition."""
-    from tillstream.functions import timefmt
-
-    work = _run(spark, tables_dir, "late-records")
-    late_root = layout.late_dir(work)
+    run = S.run_summary_stream(spark, _topic_path(tables_dir), work_folder(spark, "late-records"), {})
+    late_root = layout.late_dir(run.work_dir)
     late = spark.read.option("basePath", late_root).parquet(late_root)
     return late.select(
         "partition", "offset", F.col("event_time").alias("timestamp"),
@@ -308,9 +290,7 @@ def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_summary_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed streamed groups the summary tables' conform rules leave out."""
-    work = _run(spark, tables_dir, "summary-rejects")
-    partials = S.read_partials(spark, work)
-    until = S.horizon(partials)
-    parts = [W.summary_reject_rows(S.closed_candidates(partials, W.SUMMARY_LABELS[name], until=until), name)
-             for name in W.SUMMARY_TABLES]
-    return reduce(DataFrame.unionByName, parts)
+    def rejects(closed: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, [W.summary_reject_rows(W.roll_up(closed, name), name) for name in W.SUMMARY_TABLES])
+
+    return _one_table(spark, tables_dir, "summary-rejects", "summary_rejects", rejects)

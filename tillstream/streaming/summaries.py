@@ -1,56 +1,63 @@
-"""The aggregation application: closed-window summaries from the topic stream.
-
-One streaming read of the topic feeds every summary:
-
-1. records are decoded and labelled (absent labels become 'unknown');
-2. ``in_arrival_order`` drops landing repeats and flags late records per
-   Kafka partition (or per label and partition for per-key closing);
-3. each micro-batch's on-time records are summed per window and labels at the
-   finest grain, and the partial sums are written to ``partials/batch_id=N``
-   (a replayed batch overwrites its own folder); late records go to
-   ``late/batch_id=N``;
-4. a window is closed once the greatest timestamp seen reaches its end plus
-   grace; the summary tables are roll-ups of the partial sums of closed
-   windows (``closed_summaries``) and are published as versioned tables.
-
-Because lateness and closing depend only on offsets and timestamps, the result
-is the same however the stream is cut into micro-batches or restarted.  Sums
-are exact decimals, so summing partial sums equals summing records.
+"""The aggregation application: summary tables of closed windows from the topic stream.
+
+Every micro-batch
+
+1. drops landing repeats (see ``arrival``) and flags late records: those whose window, plus grace, had ended at the
+   greatest timestamp of an earlier record of their partition.  Running maxima are taken over ranges of offsets and
+   joined with the greatest timestamps of earlier batches, so no task holds a partition;
+2. adds the on-time records to the sums of the open windows;
+3. closes the windows that no on-time record can reach any more: every partition has a record at or after their end.
+   They are appended to the tables once and leave the open sums.
+
+A partition that lags behind so holds its windows back, also across a stop.  ``complete`` releases the rest once no
+further input will come.
+
+Each batch reads the state that the batch before it wrote and writes its own output to folders named after it, so a
+batch that is repeated after a failure replaces its own rows and no others.  Since lateness and closing depend on
+offsets and timestamps only, the tables are the same however the stream is cut into batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import files_layout as layout
 from tillstream.functions import json_fields as J
 from tillstream.functions import money
 from tillstream.functions import timefmt
+from tillstream.operators import ordering
 from tillstream.operators import records as R
 from tillstream.operators import windows as W
-from tillstream.operators.tap import tap_stream
+from tillstream.operators.tap import tap
 from tillstream.session import join_path
 from tillstream.sinks import files
 from tillstream.sources import streams
-from tillstream.streaming.arrival import in_arrival_order
+from tillstream.sources.schemas import TOPIC_RECORDS
+from tillstream.streaming.arrival import without_repeats
+
+OPEN_SCHEMA = "window_start timestamp, " + ", ".join(f"{n} string" for n in W.ALL_LABELS) + ", raw_revenue decimal(38,6), record_count long"
 
-PARTIALS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    *[T.StructField(n, T.StringType()) for n in W.ALL_LABELS],
-    T.StructField("raw_revenue", T.DecimalType(38, 6)),
-    T.StructField("record_count", T.LongType()),
-    T.StructField("last_seen", T.TimestampType()),
-    T.StructField("batch_id", T.IntegerType()),
-])
+#: Rows of one output table, made from the sums of closed windows.
+Output = Callable[[DataFrame], DataFrame]
+
+
+def summary_output(name: str) -> Output:
+    """A summary table's rows from fine-grained sums."""
+    return lambda closed: W.summary_rows(W.roll_up(closed, name), name)
+
+
+SUMMARY_OUTPUTS: dict[str, Output] = {name: summary_output(name) for name in W.SUMMARY_TABLES}
 
 
 def labelled_stream(topic: DataFrame) -> DataFrame:
-    """Decoded topic rows with defaulted labels, ready for ``in_arrival_order``."""
+    """Decoded topic rows with defaulted labels, ready for ``without_repeats``."""
     decoded = R.decode_records(topic)
     return decoded.select(
         "partition", "offset", "event_time", "usable", "amount6",
@@ -58,143 +65,156 @@ def labelled_stream(topic: DataFrame) -> DataFrame:
         *[J.label_or_unknown(F.col(n)).alias(n) for n in W.ALL_LABELS])
 
 
-def run_summary_stream(
-    spark: SparkSession,
-    topic_path: str,
-    work_dir: str,
-    *,
-    window_seconds: int = 5,
-    lateness_window_seconds: int | None = None,
-    grace_seconds: int = 0,
-    order_keys: Sequence[str] = ("partition",),
-    max_files_per_trigger: int | None = None,
-    topic: DataFrame | None = None,
-    after_batch=None,
-    compact_every: int = 100,
-) -> str:
-    """Runs the aggregation stream over everything available and stops.
-
-    ``work_dir`` holds the checkpoint, the partial sums and the late records.
-    ``after_batch(batch_id)`` runs once a batch's partial sums are written;
-    every ``compact_every`` batches the partial sums so far are compacted.
-    Passing ``topic`` (for example ``sources.streams.kafka_topic_stream``)
-    reads a live topic instead of landed files.  Returns ``work_dir``.
+def log_rows(table: str, batch_id: int, rows: int, revenue) -> None:
+    """Reports what a table received."""
+    logging.getLogger(__name__).info("%s: %d rows with a revenue of %s in batch %d", table, rows, revenue, batch_id)
+
+
+class SummaryStream:
+    """One run of the aggregation, kept in ``work_dir``: checkpoint, state, late records and tables.
+
+    ``outputs`` names the tables to write.  ``partitions`` is the number of partitions the topic has; windows wait until
+    each of them has reached their end.  With ``close_by`` (labels), lateness and closing only compare records with the
+    same labels.  ``report`` learns the table, batch, rows and revenue of every write, from the job that writes them.
+    ``deliver(table, rows)`` may pass the rows on, for example to a database; a repeated batch passes them on again.
+    ``after_batch(batch_id)`` runs when a batch's tables are written.
     """
-    if topic is None:
-        topic = streams.topic_stream(spark, topic_path, max_files_per_trigger)
-    ordered = in_arrival_order(
-        labelled_stream(topic), keys=order_keys,
-        window_seconds=lateness_window_seconds or window_seconds, grace_seconds=grace_seconds)
-    # Records and revenue taken in per micro-batch appear in each progress report.
-    ordered = tap_stream(ordered, "arrivals", revenue_col="amount6")
-    partials_root = layout.partials_dir(work_dir)
-    late_root = layout.late_dir(work_dir)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+
+    def __init__(self, spark: SparkSession, work_dir: str, outputs: Mapping[str, Output] = SUMMARY_OUTPUTS, *, partitions: int,
+                 window_seconds: int = 5, lateness_window_seconds: int | None = None, grace_seconds: int = 0, close_by: Sequence[str] = (),
+                 report: Callable[[str, int, int, object], None] = log_rows, after_batch: Callable[[int], None] | None = None,
+                 deliver: Callable[[str, DataFrame], None] | None = None):
+        self.spark, self.work_dir, self.outputs, self.partitions = spark, work_dir, dict(outputs), partitions
+        self.window_seconds, self.grace_seconds = window_seconds, grace_seconds
+        self.lateness_seconds = lateness_window_seconds or window_seconds
+        self.close_by, self.report, self.after_batch, self.deliver = list(close_by), report, after_batch, deliver
+
+    def start(self, topic: DataFrame, **trigger) -> StreamingQuery:
+        """Starts the stream; by default it stops when everything available is processed.
+
+        ``trigger`` is passed on to Spark, for example ``processingTime="10 seconds"`` for a run that goes on.
+        """
+        if files.latest_version_path(self.spark, self._folder("complete")):
+            raise ValueError(f"the input of {self.work_dir} was declared complete; a further run needs a new folder")
+        return (without_repeats(labelled_stream(topic)).writeStream.foreachBatch(self._write_batch)
+                .option("checkpointLocation", self._folder("checkpoint")).trigger(**(trigger or {"availableNow": True})).start())
+
+    def complete(self) -> int:
+        """Writes the windows held back for lagging partitions, as no further input will come.
+
+        Windows whose end no record has reached stay open.  Repeating it changes nothing.  Returns the number that it
+        used as its batch id.
+        """
+        newest = files.latest_version_path(self.spark, self._folder("open"))
+        if newest is None:
+            return 0
+        last = int(newest.rsplit("=", 1)[1])
+        reached = self._state("reached", last + 1, None)
+        ends = reached.groupBy(*self.close_by).agg(F.max("reached").alias("frontier"))
+        self._append(self._closed(self._state("open", last + 1, OPEN_SCHEMA), ends).filter("closed"), last + 1)
+        if self.after_batch:
+            self.after_batch(last + 1)
+        files.write_version(reached, self._folder("complete"), last + 1)
+        return last + 1
+
+    def read_log(self, table: str) -> DataFrame:
+        """Everything written to a table so far, with the ``batch_id`` that wrote it."""
+        columns = self.outputs[table](self._closed(self.spark.createDataFrame([], OPEN_SCHEMA), None)).schema
+        return files.read_log(self.spark, layout.table_dir(self.work_dir, table), T.StructType([*columns, T.StructField("batch_id", T.IntegerType())]))
+
+    def read(self, table: str) -> DataFrame:
+        """Everything written to a table so far."""
+        return self.read_log(table).drop("batch_id")
+
+    def _folder(self, name: str) -> str:
+        return join_path(self.work_dir, name)
+
+    def _state(self, name: str, batch_id: int, schema: str | None) -> DataFrame:
+        """What the batch before ``batch_id`` left."""
+        if not batch_id:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(files.version_path(self._folder(name), batch_id - 1))
+
+    def _marked(self, batch: DataFrame, reached: DataFrame) -> DataFrame:
+        """Adds ``watermark``, the greatest timestamp before each record, and whether the record is ``late``."""
+        keys = [*self.close_by, "partition"]
+        # Without labels this side has a row per partition.  A shuffle by partition would put each in one task.
+        before = reached if self.close_by else F.broadcast(reached)
+        marked = ordering.prior_max(batch, "event_time", group_cols=keys, out_col="_earlier").join(before, keys, "left")
+        ends = timefmt.plus_seconds(timefmt.bucket_start(F.col("event_time"), self.lateness_seconds), self.lateness_seconds + self.grace_seconds)
+        return marked.withColumn("watermark", F.greatest("_earlier", "reached")).drop("_earlier", "reached").withColumn(
+            "late", F.coalesce(ends <= F.col("watermark"), F.lit(False)))
+
+    def _closed(self, sums: DataFrame, ends: DataFrame | None) -> DataFrame:
+        """Adds ``window_end`` and whether ``frontier`` in ``ends`` closes the window."""
+        sums = sums.withColumn("window_end", timefmt.plus_seconds(F.col("window_start"), self.window_seconds))
+        if ends is None:
+            return sums
+        if self.close_by:
+            sums = sums.join(ends, self.close_by, "left")
+        else:
+            sums = sums.withColumn("frontier", F.lit(ends.first()["frontier"]).cast("timestamp"))
+        until = timefmt.plus_seconds(F.col("window_end"), self.grace_seconds)
+        return sums.withColumn("closed", F.coalesce(until <= F.col("frontier"), F.lit(False))).drop("frontier")
+
+    def _append(self, closed: DataFrame, batch_id: int) -> None:
+        for name, output in self.outputs.items():
+            rows, seen = tap(output(closed), f"{name}-{batch_id}")
+            files.write_batch(rows, layout.table_dir(self.work_dir, name), batch_id)
+            self.report(name, batch_id, seen.get["rows"], seen.get.get("revenue"))
+            if self.deliver:
+                self.deliver(name, output(closed))
+
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        keys = [*self.close_by, "partition"]
+        reached = self._state("reached", batch_id, ", ".join([*(f"{c} string" for c in self.close_by), "partition int, reached timestamp"]))
         batch = batch.persist()
+        marked = self._marked(batch, reached).persist()
         try:
-            on_time = batch.filter(~F.col("late"))
-            partial = W.windowed_revenue(
-                on_time, list(W.ALL_LABELS), seconds=window_seconds,
-                measures={"record_count": F.count(F.lit(1)), "last_seen": F.max("event_time")})
-            files.write_batch(partial.drop("window_end"), partials_root, batch_id)
-            files.write_batch(batch.filter(F.col("late")), late_root, batch_id)
+            new = marked.groupBy(*keys).agg(F.max("event_time").alias("reached"))
+            now = reached.unionByName(new).groupBy(*keys).agg(F.max("reached").alias("reached"))
+            files.write_version(now, self._folder("reached"), batch_id)
+            files.write_batch(marked.filter("late"), layout.late_dir(self.work_dir), batch_id)
+            sums = W.windowed_revenue(marked.filter("not late"), list(W.ALL_LABELS), seconds=self.window_seconds,
+                                      measures={"record_count": F.count(F.lit(1))}).drop("window_end")
+            total = self._state("open", batch_id, OPEN_SCHEMA).unionByName(sums).groupBy("window_start", *W.ALL_LABELS).agg(
+                money.exact_sum(F.col("raw_revenue")).alias("raw_revenue"), F.sum("record_count").alias("record_count"))
+            # The least of the partitions' greatest timestamps; null while a partition is missing.
+            frontier = F.when(F.count("*") >= self.partitions, F.min("reached")).alias("frontier")
+            ends = self._state("reached", batch_id + 1, None).groupBy(*self.close_by).agg(frontier)
+            total = self._closed(total, ends).persist()
+            self._append(total.filter("closed"), batch_id)
+            files.write_version(total.filter("not closed").drop("closed", "window_end"), self._folder("open"), batch_id)
+            total.unpersist()
         finally:
+            marked.unpersist()
             batch.unpersist()
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_partials(spark, work_dir, batch_id)
-        if after_batch is not None:
-            after_batch(batch_id)
-
-    query = (ordered.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", join_path(work_dir, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return work_dir
-
-
-def read_partials(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Partial sums of a run: the newest compaction plus the batches after it."""
-    log = files.read_log(spark, layout.partials_dir(work_dir), PARTIALS_SCHEMA)
-    compacted = files.latest_version_path(spark, join_path(work_dir, "compacted"))
-    if compacted is None:
-        return log
-    through = int(compacted.rstrip("/").rsplit("=", 1)[1])
-    older = spark.read.schema(PARTIALS_SCHEMA).parquet(compacted)
-    return older.unionByName(log.filter(F.col("batch_id") > through))
-
-
-def compact_partials(spark: SparkSession, work_dir: str, through_batch: int) -> str:
-    """Sums the partials of batches up to ``through_batch`` into one version.
-
-    Readers then skip those batch folders (partition pruning on batch_id), so
-    reading a long-running stream's result no longer grows with its age.
-    Rewriting the same version after a retry gives the same rows.
+        if self.after_batch:
+            self.after_batch(batch_id)
+
+
+def topic_partitions(spark: SparkSession, topic_path: str) -> int:
+    """How many partitions a landed topic has."""
+    return spark.read.schema(TOPIC_RECORDS).option("recursiveFileLookup", "true").parquet(topic_path).select("partition").distinct().count()
+
+
+def run_summary_stream(spark: SparkSession, topic_path: str, work_dir: str, outputs: Mapping[str, Output] = SUMMARY_OUTPUTS, *,
+                       max_files_per_trigger: int | None = None, **options) -> SummaryStream:
+    """Runs the aggregation over a landed topic until everything available is processed, and stops.
+
+    The input isn't taken for complete: call ``complete`` on the returned run if it is.  Running it again with the same
+    ``work_dir`` goes on with what has landed since.
     """
-    current = read_partials(spark, work_dir).filter(F.col("batch_id") <= through_batch)
-    summed = current.groupBy("window_start", *W.ALL_LABELS).agg(
-        money.exact_sum(F.col("raw_revenue")).alias("raw_revenue"), F.sum("record_count").alias("record_count"),
-        F.max("last_seen").alias("last_seen")).withColumn("batch_id", F.lit(int(through_batch)))
-    return files.write_version(summed.select(*PARTIALS_SCHEMA.fieldNames()),
-                               join_path(work_dir, "compacted"), through_batch)
-
-
-def horizon(partials: DataFrame):
-    """The greatest timestamp of the run (one small aggregate)."""
-    return partials.agg(F.max("last_seen")).first()[0]
-
-
-def closed_candidates(
-    partials: DataFrame,
-    labels: Sequence[str],
-    *,
-    window_seconds: int = 5,
-    grace_seconds: int = 0,
-    close_by: Sequence[str] = (),
-    until=None,
-) -> DataFrame:
-    """Summed partials of windows whose end plus grace is at or before the
-    greatest timestamp seen (per ``close_by`` key when given, else ``until``
-    or the run's horizon)."""
-    labels = list(labels)
-    totals = partials.groupBy("window_start", *labels).agg(money.exact_sum(F.col("raw_revenue")).alias("raw_revenue"))
-    closes_at = timefmt.plus_seconds(F.col("window_start"), window_seconds + grace_seconds)
-    if close_by:
-        per_key = partials.groupBy(*close_by).agg(F.max("last_seen").alias("_horizon"))
-        closed = totals.join(per_key, list(close_by)).filter(closes_at <= F.col("_horizon")).drop("_horizon")
-    else:
-        limit = until if until is not None else horizon(partials)
-        closed = totals.filter(closes_at <= F.lit(limit)) if limit is not None else totals.limit(0)
-    return closed.withColumn("window_end", timefmt.plus_seconds(F.col("window_start"), window_seconds))
-
-
-def closed_tables(spark: SparkSession, work_dir: str, *, grace_seconds: int = 0) -> dict[str, DataFrame]:
-    """Each summary table of a run, rolled up from the partial sums."""
-    partials = read_partials(spark, work_dir)
-    until = horizon(partials)
-    return {name: W.summary_rows(closed_candidates(partials, W.SUMMARY_LABELS[name], grace_seconds=grace_seconds,
-                                                   until=until), name)
-            for name in W.SUMMARY_TABLES}
-
-
-def closed_summaries(spark: SparkSession, work_dir: str, *, grace_seconds: int = 0) -> DataFrame:
-    """The three summary tables from a finished run, in the multi-table layout."""
-    parts = [W.to_union_layout(rows, name)
-             for name, rows in closed_tables(spark, work_dir, grace_seconds=grace_seconds).items()]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def publish_tables(spark: SparkSession, work_dir: str, *, grace_seconds: int = 0) -> dict[str, str]:
-    """Writes each summary table of a run as a new version of its folder; earlier versions stay readable."""
-    dirs = layout.summary_table_dirs(work_dir)
-    return {name: files.write_version(rows, dirs[name], files.next_version(spark, dirs[name]))
-            for name, rows in closed_tables(spark, work_dir, grace_seconds=grace_seconds).items()}
-
-
-def read_published(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Published summary tables in the multi-table layout."""
-    return reduce(DataFrame.unionByName,
-                  [W.to_union_layout(spark.read.parquet(path), name) for name, path in paths.items()])
+    partitions = options.pop("partitions", None) or topic_partitions(spark, topic_path)
+    run = SummaryStream(spark, work_dir, outputs, partitions=partitions, **options)
+    run.start(streams.topic_stream(spark, topic_path, max_files_per_trigger)).awaitTermination()
+    return run
+
+
+def read_tables(run: SummaryStream) -> DataFrame:
+    """The summary tables of a run in the multi-table layout."""
+    return reduce(DataFrame.unionByName, [W.to_union_layout(run.read(name), name) for name in W.SUMMARY_TABLES])
 
 
 def _closed_window_sql(label_sql: str, label_cols: str, *, window_us: int, lateness_us: int,
