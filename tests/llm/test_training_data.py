@@ -165,6 +165,14 @@ def test_long_lines_go_from_two_documents_unless_these_are_copies(spark):
     assert left_of(spark, [f"{own[0]}\n{passage}", f"{passage}\n{own[1]}", *copies, *alone, *short]) == [*own[:2], *copies, *alone, *short]
 
 
+def test_lines_of_numbers_stay_unless_they_recur_as_they_are(spark):
+    own = [prose(140 + i, 30) for i in range(4)]
+    tables = [f"{i + 11} 4 19{i}8\n{512 + i}\nTotal {i}" for i in range(4)]
+    texts = [f"{text}\n{rows}" for text, rows in zip(own, tables)]
+    assert left_of(spark, texts) == texts
+    assert left_of(spark, [f"{text}\n17 4 1998" for text in texts]) == texts
+
+
 def test_a_leaf_holds_several_templates(spark):
     own = [prose(130 + i, 30) for i in range(46)]
     names = ["Ann", "Bo", "Cy"]
