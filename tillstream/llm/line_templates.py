@@ -39,10 +39,13 @@ def _form(line: Column) -> Column:
 
 
 def _split_lines(text: DataFrame) -> DataFrame:
-    """Each line that isn't blank: its template, length and hashed words, and a sample of its pairs of words."""
+    """Each line that isn't blank: its template, its length and its words as 16-bit hashes.
+
+    So few bits do, since lines are compared by many of their words.
+    """
     lines = text.select("text_id", F.length("text").alias("size"), F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.withColumn("line", F.trim("line")).filter("line <> ''").withColumn("own", F.length("line")).withColumn("line", _form(F.col("line")))
-    lines = lines.select("text_id", "size", "own", F.xxhash64("line").alias("template"), F.transform(F.split("line", " "), lambda w: F.hash(w)).alias("words"))
+    lines = lines.select("text_id", "size", "own", F.xxhash64("line").alias("template"), F.transform(F.split("line", " "), lambda w: F.hash(w).bitwiseAND(0xFFFF)).alias("words"))
     return lines.withColumn("places", F.size("words"))
 
 
@@ -72,18 +75,19 @@ def _surroundings(seen: DataFrame, wanted: DataFrame) -> DataFrame:
     # A power of two; pairs sampled at a lower rate are sampled at all higher ones.
     rate = F.pow(F.lit(2.0), F.greatest(F.ceil(F.log2(F.col("size") / WHOLE)), F.lit(0))).cast("int")
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda one, following: F.hash(one, following))
-    sample = F.transform(F.filter(pairs, lambda pair: pair.bitwiseAND(F.col("rate") - 1) == 0), lambda pair: F.struct("template", pair.alias("pair")))
-    line = F.when(F.col("wanted"), F.struct("template", "places", "own"))
-    texts = marked.withColumn("rate", rate).groupBy("text_id", "size", "rate").agg(F.flatten(F.collect_list(sample)).alias("sample"), F.collect_set(line).alias("lines"))
-    each = texts.select("text_id", "size", "rate", "sample", F.explode("lines").alias("line")).select("text_id", "rate", "line.*", (F.col("size") - F.col("line.own")).alias("others"), "sample")
-    beside = F.array_distinct(F.transform(F.filter("sample", lambda s: s["template"] != F.col("template")), lambda s: s["pair"]))
-    return each.withColumn("pairs", beside).drop("sample")
+    marked = marked.withColumn("rate", rate).withColumn("pairs", F.when(F.col("rate") == 1, pairs).otherwise(F.filter(pairs, lambda pair: pair.bitwiseAND(F.col("rate") - 1) == 0)))
+    # Sets, so that many copies of one text don't add up.
+    texts = marked.groupBy("text_id", "size", "rate").agg(F.collect_set(F.struct("template", "places", "own", "wanted", "pairs")).alias("lines"))
+    asked = texts.withColumn("asked", F.filter("lines", lambda line: line["wanted"].isNotNull())).filter("size(asked) > 0")
+    each = asked.select("text_id", "size", "rate", F.flatten("lines.pairs").alias("sample"), F.explode("asked").alias("line"))
+    return each.select("text_id", "rate", "line.template", "line.places", "line.own", (F.col("size") - F.col("line.own")).alias("others"), F.array_except("sample", "line.pairs").alias("pairs"))
 
 
 def _copies() -> Column:
     """Whether a text is a copy of the one in ``first``, judged by what they hold beside a line of both."""
     rate = F.greatest("rate", "first.rate")
-    one, other = (F.filter(pairs, lambda pair: pair.bitwiseAND(rate - 1) == 0) for pairs in ("pairs", "first.pairs"))
+    one, other = (F.when(own == rate, F.col(pairs)).otherwise(F.filter(pairs, lambda pair: pair.bitwiseAND(rate - 1) == 0))
+                  for own, pairs in ((F.col("rate"), "pairs"), (F.col("first.rate"), "first.pairs")))
     both, least = F.size(F.array_intersect(one, other)), F.least(F.size(one), F.size(other))
     # With next to nothing beside the line, they are copies unless the other one has more than the line.
     bare = (least < 4) & (F.greatest("others", "first.others") <= F.col("own"))
@@ -119,7 +123,7 @@ def without_recurring_lines(docs: DataFrame, documents: int = 3) -> DataFrame:
     recurring = kept(fitting.join(small_side(recurring), "key", "left_semi").select("template").distinct(), "recurring")
 
     gone = seen.select("text_id", "template").join(small_side(recurring), "template", "left_semi").groupBy("text_id").agg(F.collect_set("template").alias("gone"))
-    gone = kept(gone.withColumnRenamed("text_id", "__text_id").withColumnRenamed("gone", "__gone"), "gone")
+    gone = kept(gone.withColumnRenamed("text_id", "__text_id").withColumnRenamed("gone", "__gone"), "gone").hint("shuffle_hash")
     joined = docs.join(gone, (F.xxhash64("text") == F.col("__text_id")) & (F.col("text") != ""), "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__gone", F.xxhash64(_form(F.trim(line))))), "\n")
     out = joined.withColumn("text", F.when(F.col("__gone").isNotNull(), left).otherwise(F.col("text")))
