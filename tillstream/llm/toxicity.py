@@ -18,9 +18,9 @@ FOLDS, HELD_OUT = 4, 2
 
 
 def toxicity_features(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which hashed runs of five characters a text holds."""
+    """The hashed runs of five characters that a text holds, with the logarithm of how often each occurs."""
     at, times, ends = counted(*character_hashes(text, WIDTH), BUCKETS)
-    return at.astype(np.int32), np.ones(len(at), np.float32), ends
+    return at.astype(np.int32), np.log1p(times).astype(np.float32), ends
 
 
 def scaled_weights(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
@@ -30,7 +30,7 @@ def scaled_weights(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray
         counts[int(label), at] += 1
     totals = np.array([(labels == 0).sum(), (labels == 1).sum()]) + 2.0
     ratio = np.log(counts[1] / totals[1]) - np.log(counts[0] / totals[0])
-    weights = weights_by_ftrl([(at, ratio[at]) for at, _ in rows], labels, BUCKETS, epochs=3, rate=0.05)
+    weights = weights_by_ftrl([(at, x * ratio[at]) for at, x in rows], labels, BUCKETS, epochs=8, rate=0.2, l2=1.0)
     return np.append(weights[:-1] * ratio, weights[-1])
 
 
