@@ -54,7 +54,17 @@ def uuid4(seed: int) -> Column:
 
 def generate_purchases(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """``n`` synthetic purchases with the load generator's ranges."""
-    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    return purchases(spark.range(0, n, 1, partitions) if partitions else spark.range(0, n), seed)
+
+
+def purchase_stream(spark: SparkSession, rows_per_second: int, seed: int = 42) -> DataFrame:
+    """Synthetic purchases as an endless stream.  Its row number n is row n of the table with the same seed."""
+    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    return purchases(rate.select(F.col("value").alias("id")), seed)
+
+
+def purchases(ids: DataFrame, seed: int) -> DataFrame:
+    """A purchase per ``id``, drawn from hashes of the id, so that rows don't depend on partitions or batches."""
     cents = _draw(seed, "price", 1000, 50000)
     qty = _draw(seed, "quantity", 1, 5).cast("int")
     price = (cents / F.lit(100.0)).cast("double")
