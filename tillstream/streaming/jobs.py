@@ -21,6 +21,7 @@ from tillstream.functions import money, timefmt
 from tillstream.operators import merge
 from tillstream.operators import records as R
 from tillstream.operators import windows as W
+from tillstream.plans import best_sellers as sellers
 from tillstream.plans import ingest as ingest_plans
 from tillstream.plans import records as record_plans
 from tillstream.plans import saved as saved_plans
@@ -275,6 +276,12 @@ def stream_revenue_alerts(spark: SparkSession, tables_dir: str, factor: float =
     return files.read_log(spark, alerts, ALERTS + ", batch_id int").drop("batch_id")
 
 
+def stream_best_sellers(spark: SparkSession, tables_dir: str, k: int = 10, **options) -> DataFrame:
+    """The ``k`` products that earn most per category and hour, each list written once, when its hour closes."""
+    groups = S.FoldedGroups(sellers.SALES, sellers.KEYS, sellers.with_category)
+    return _one_table(spark, tables_dir, "best-sellers", "best_sellers", lambda closed: sellers.ranked(closed, k), window_seconds=3600, groups=groups, **options)
+
+
 def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The late side output of the aggregation stream: records it did not count
     because their 5-second window had already closed in their partition."""

@@ -32,7 +32,7 @@ from tillstream import files_layout as layout
 from tillstream.functions import json_fields as J
 from tillstream.functions import money
 from tillstream.functions import timefmt
-from tillstream.operators import ordering
+from tillstream.operators import folds, ordering
 from tillstream.operators import records as R
 from tillstream.operators import windows as W
 from tillstream.operators.tap import tap
@@ -65,6 +65,43 @@ def labelled_stream(topic: DataFrame) -> DataFrame:
         *[J.label_or_unknown(F.col(n)).alias(n) for n in W.ALL_LABELS])
 
 
+class LabelRevenue:
+    """Revenue and number of records per window and combination of labels, which all summary tables roll up from."""
+
+    schema = OPEN_SCHEMA
+
+    def records(self, topic: DataFrame) -> DataFrame:
+        return labelled_stream(topic)
+
+    def sums(self, records: DataFrame, seconds: int) -> DataFrame:
+        return W.windowed_revenue(records, list(W.ALL_LABELS), seconds=seconds, measures={"record_count": F.count(F.lit(1))}).drop("window_end")
+
+    def merged(self, sums: DataFrame) -> DataFrame:
+        return sums.groupBy("window_start", *W.ALL_LABELS).agg(
+            money.exact_sum(F.col("raw_revenue")).alias("raw_revenue"), F.sum("record_count").alias("record_count"))
+
+
+class FoldedGroups:
+    """A caller's fold per window and group, in column ``state``.
+
+    ``keys`` are the grouping columns with their types.  ``prepare`` turns decoded records into rows that hold them.
+    """
+
+    def __init__(self, fold: folds.Fold, keys: Mapping[str, str], prepare: Callable[[DataFrame], DataFrame] = lambda decoded: decoded):
+        self.fold, self.keys, self.prepare = fold, ["window_start", *keys], prepare
+        self.schema = ", ".join(["window_start timestamp", *(f"`{k}` {kind}" for k, kind in keys.items()), f"state {fold.state_type}"])
+
+    def records(self, topic: DataFrame) -> DataFrame:
+        return self.prepare(R.decode_records(topic)).select(
+            *dict.fromkeys(["partition", "offset", "event_time", "usable", *self.keys[1:], *self.fold.columns]))
+
+    def sums(self, records: DataFrame, seconds: int) -> DataFrame:
+        return folds.partial_states(records.withColumn("window_start", timefmt.bucket_start(F.col("event_time"), seconds)), self.keys, self.fold)
+
+    def merged(self, sums: DataFrame) -> DataFrame:
+        return folds.merged_states(sums, self.keys, self.fold)
+
+
 def log_rows(table: str, batch_id: int, rows: int, revenue) -> None:
     """Reports what a table received."""
     logging.getLogger(__name__).info("%s: %d rows with a revenue of %s in batch %d", table, rows, revenue, batch_id)
@@ -75,7 +112,7 @@ class SummaryStream:
 
     ``outputs`` names the tables to write.  ``partitions`` is the number of partitions the topic has; windows wait until
     each of them has reached their end.  With ``close_by`` (labels), lateness and closing only compare records with the
-    same labels.  ``report`` learns the table, batch, rows and revenue of every write, from the job that writes them.
+    same labels.  ``groups`` says what is kept of open windows.  ``report`` learns the table, batch, rows and revenue of every write, from the job that writes them.
     ``deliver(table, rows)`` may pass the rows on, for example to a database; a repeated batch passes them on again.
     ``after_batch(batch_id)`` runs when a batch's tables are written.
     """
@@ -83,11 +120,11 @@ class SummaryStream:
     def __init__(self, spark: SparkSession, work_dir: str, outputs: Mapping[str, Output] = SUMMARY_OUTPUTS, *, partitions: int,
                  window_seconds: int = 5, lateness_window_seconds: int | None = None, grace_seconds: int = 0, close_by: Sequence[str] = (),
                  report: Callable[[str, int, int, object], None] = log_rows, after_batch: Callable[[int], None] | None = None,
-                 deliver: Callable[[str, DataFrame], None] | None = None):
+                 deliver: Callable[[str, DataFrame], None] | None = None, groups: LabelRevenue | FoldedGroups = LabelRevenue()):
         self.spark, self.work_dir, self.outputs, self.partitions = spark, work_dir, dict(outputs), partitions
         self.window_seconds, self.grace_seconds = window_seconds, grace_seconds
         self.lateness_seconds = lateness_window_seconds or window_seconds
-        self.close_by, self.report, self.after_batch, self.deliver = list(close_by), report, after_batch, deliver
+        self.close_by, self.report, self.after_batch, self.deliver, self.groups = list(close_by), report, after_batch, deliver, groups
 
     def start(self, topic: DataFrame, **trigger) -> StreamingQuery:
         """Starts the stream; by default it stops when everything available is processed.
@@ -96,7 +133,7 @@ class SummaryStream:
         """
         if files.latest_version_path(self.spark, self._folder("complete")):
             raise ValueError(f"the input of {self.work_dir} was declared complete; a further run needs a new folder")
-        return (without_repeats(labelled_stream(topic)).writeStream.foreachBatch(self._write_batch)
+        return (without_repeats(self.groups.records(topic)).writeStream.foreachBatch(self._write_batch)
                 .option("checkpointLocation", self._folder("checkpoint")).trigger(**(trigger or {"availableNow": True})).start())
 
     def complete(self) -> int:
@@ -111,7 +148,7 @@ class SummaryStream:
         last = int(newest.rsplit("=", 1)[1])
         reached = self._state("reached", last + 1, None)
         ends = reached.groupBy(*self.close_by).agg(F.max("reached").alias("frontier"))
-        self._append(self._closed(self._state("open", last + 1, OPEN_SCHEMA), ends).filter("closed"), last + 1)
+        self._append(self._closed(self._state("open", last + 1, self.groups.schema), ends).filter("closed"), last + 1)
         if self.after_batch:
             self.after_batch(last + 1)
         files.write_version(reached, self._folder("complete"), last + 1)
@@ -119,7 +156,7 @@ class SummaryStream:
 
     def read_log(self, table: str) -> DataFrame:
         """Everything written to a table so far, with the ``batch_id`` that wrote it."""
-        columns = self.outputs[table](self._closed(self.spark.createDataFrame([], OPEN_SCHEMA), None)).schema
+        columns = self.outputs[table](self._closed(self.spark.createDataFrame([], self.groups.schema), None)).schema
         return files.read_log(self.spark, layout.table_dir(self.work_dir, table), T.StructType([*columns, T.StructField("batch_id", T.IntegerType())]))
 
     def read(self, table: str) -> DataFrame:
@@ -176,10 +213,8 @@ class SummaryStream:
             now = reached.unionByName(new).groupBy(*keys).agg(F.max("reached").alias("reached"))
             files.write_version(now, self._folder("reached"), batch_id)
             files.write_batch(marked.filter("late"), layout.late_dir(self.work_dir), batch_id)
-            sums = W.windowed_revenue(marked.filter("not late"), list(W.ALL_LABELS), seconds=self.window_seconds,
-                                      measures={"record_count": F.count(F.lit(1))}).drop("window_end")
-            total = self._state("open", batch_id, OPEN_SCHEMA).unionByName(sums).groupBy("window_start", *W.ALL_LABELS).agg(
-                money.exact_sum(F.col("raw_revenue")).alias("raw_revenue"), F.sum("record_count").alias("record_count"))
+            sums = self.groups.sums(marked.filter("not late"), self.window_seconds)
+            total = self.groups.merged(self._state("open", batch_id, self.groups.schema).unionByName(sums))
             # The least of the partitions' greatest timestamps; null while a partition is missing.
             frontier = F.when(F.count("*") >= self.partitions, F.min("reached")).alias("frontier")
             ends = self._state("reached", batch_id + 1, None).groupBy(*self.close_by).agg(frontier)
@@ -291,3 +326,13 @@ SELECT product_category, strftime(window_start, '%Y-%m-%d %H:%M:%S') AS hour_buc
 FROM ({}) WHERE abs(rev) <= 9999999999999.99 AND length(product_category) <= 100
 """.format(_closed_window_sql("category_label AS product_category", "product_category", window_us=3_600_000_000,
                               lateness_us=5_000_000, grace_us=0, order_by="partition", close_by=""))
+
+STREAM_BEST_SELLERS_SQL = """
+SELECT window_start AS hour_start, product_category, row_number() OVER best AS rank, product_id, sales, total_revenue
+FROM (SELECT *, CAST(rev AS DECIMAL(24,2)) AS total_revenue FROM ({})) WHERE product_id IS NOT NULL
+WINDOW best AS (PARTITION BY window_start, product_category ORDER BY total_revenue DESC, product_id)
+QUALIFY rank <= 10
+""".format(_closed_window_sql(
+    """category_label AS product_category, (SELECT CASE WHEN json_type(doc, '$.product_id') IN ('BIGINT', 'UBIGINT')
+      THEN CAST(doc->>'$.product_id' AS BIGINT) END FROM docs WHERE docs.partition = usable.partition AND docs."offset" = usable."offset") AS product_id""",
+    "product_category, product_id, count(*) AS sales", window_us=3_600_000_000, lateness_us=3_600_000_000, grace_us=0, order_by="partition", close_by=""))
