@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.session import join_path
+from tillstream.session import join_path, work_folder
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -57,6 +57,13 @@ def latest_version_path(spark: SparkSession, root: str, before: int | None = Non
     return None
 
 
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes a table to a new work folder and reads it back, so that several steps can use it for the cost of one."""
+    path = join_path(work_folder(df.sparkSession, purpose), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def next_version(spark: SparkSession, root: str) -> int:
     """The number after the newest complete version; 0 for a new table."""
     newest = latest_version_path(spark, root)
