@@ -107,7 +107,9 @@ def test_token_totals_follow_inserts_revisions_and_repeated_commits(spark):
     token_totals.commit_batch(first, store, 1)
     token_totals.commit_batch(second, store, 2)
     token_totals.commit_batch(second, store, 2)
+    token_totals.commit_batch(first, store, 1)
     assert [tuple(r) for r in token_totals.totals(spark, store).collect()] == [("a", "en", "v1", 2, 11, 3)]
+    assert token_totals.totals(spark, work_folder(spark, "totals-none")).count() == 0
 
 
 def test_packing_keeps_every_token_in_gapless_sequences(spark):
@@ -135,6 +137,31 @@ def test_patterns_are_optimal_where_pairs_fill_a_sequence():
     assert all(sum(lengths) <= 100 for _, lengths in found)
 
 
+def fewest(lengths, capacity):
+    """The least number of sequences, by trying every place for every piece."""
+    def place(i, rooms):
+        if i == len(lengths):
+            return len(rooms)
+        options = [place(i + 1, rooms + (capacity - lengths[i],))]
+        options += [place(i + 1, rooms[:k] + (room - lengths[i],) + rooms[k + 1:]) for k, room in enumerate(rooms) if room >= lengths[i]]
+        return min(options)
+    return place(0, ())
+
+
+def test_dominance_never_costs_a_sequence():
+    assert sum(times for times, _ in packing.patterns({80: 1, 70: 2, 33: 4}, 180)) == 2
+    draw, missed = random.Random(5), 0
+    for _ in range(300):
+        lengths = [draw.randint(1, 20) for _ in range(draw.randint(1, 7))]
+        best = fewest(lengths, 20)
+        fixed, left = packing.reduced(packing.Counter(lengths), 20)
+        assert sum(times for times, _ in fixed) + fewest(sorted(left.elements()), 20) == best
+        found = packing.patterns(packing.Counter(lengths), 20)
+        assert sorted(x for times, pattern in found for x in pattern * times) == sorted(lengths) and all(sum(pattern) <= 20 for _, pattern in found)
+        missed += sum(times for times, _ in found) > best
+    assert missed == 0
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     note = "Shared under licence 2.{} of the house"
     own = {i: prose(i, 30) for i in range(5)}
@@ -194,6 +221,18 @@ def test_secrets_are_placed_by_character_and_judged_by_owner(spark):
     assert found[4]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_secrets_of_long_texts_equal_a_plain_scan(spark):
+    # Made-up checksums and passwords, with and without commas between them.
+    draw = random.Random(8)
+    digest = lambda: "".join(draw.choice("0123456789abcdef") for _ in range(40))
+    words = [draw.choice([digest, lambda: "é𝄞", lambda: f"token = '{digest()[:9]}Z'", lambda: "plain"])() for _ in range(9000)]
+    texts = [" ".join(words), ",\n".join(words), "\n".join(digest() for _ in range(100_000)), "x" * 50_000]
+    found = {r["doc_id"]: r for r in secrets.secret_spans(documents(spark, list(enumerate(texts))), "doc_id", "source").collect()}
+    for i, text in enumerate(texts):
+        spans = [(m.start(), k, m.end(), kind) for k, (kind, pattern, group, least) in enumerate(secrets.PATTERNS) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+        assert found[i]["base_sha256"] == hashlib.sha256(",".join(f"{kind}:{a}:{b}" for a, _, b, kind in sorted(spans)).encode()).hexdigest()
+
+
 def test_benchmark_items_are_found_in_near_copies(spark):
     item = prose(70, 40)
     rows = [(1, f"{prose(71)} {item} {prose(72)}"), (2, prose(73)), (3, f"{prose(74)} {edited(item, 0)}"), (4, item), (5, None), (6, ""), (7, item[:90])]

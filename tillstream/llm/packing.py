@@ -3,9 +3,10 @@
 The bin-packing instance is the number of pieces of each length, so its size depends on the sequence length alone.
 Its solution, a list of sequence patterns with how often each is used, is found from the longest length down:
 
-- *Dominance reduction*: for the longest piece, if no two other pieces together fill its sequence better than the
-  best single one, then that piece with its best partner (or alone) is as good as any other choice and is fixed.
-- *Best fit*: what the reduction can't settle goes, longest first, to the fullest open sequence that has room.
+- *Dominance reduction*: for the longest piece, if no other pieces together, however many, fill its sequence better
+  than the best single one, then that piece with its best partner (or alone) is as good as any choice and is fixed.
+- *Best fit*: what the reduction can't settle goes, longest first, to the fullest open sequence that has room.  If that
+  takes more sequences than the tokens need, they are also filled one by one, and the shorter result counts.
 
 Each piece then takes its place by its rank among the pieces of its length.
 """
@@ -50,42 +51,68 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, wi
     return found if with_ids else found.drop("ids")
 
 
-def _best_pair(lengths: list[int], left: Counter, room: int) -> int:
-    """The largest sum of two remaining pieces that fit into ``room``; 0 if no two do."""
-    best, low, high = 0, 0, bisect.bisect_right(lengths, room) - 1
-    while low <= high:
-        total = lengths[low] + lengths[high]
-        if total > room or low == high and left[lengths[low]] < 2:
-            high -= 1
-        else:
-            best, low = max(best, total), low + 1
-    return best
-
-
-def patterns(counts: dict[int, int], capacity: int) -> list[Pattern]:
-    """(times, lengths) of sequences that together hold ``counts`` pieces of each length."""
+def _fullest(left: Counter, room: int) -> tuple[int, ...]:
+    """The remaining pieces that together take the most of ``room``."""
+    sums, steps, within = 1, [], (1 << room + 1) - 1  # bit n of sums: some pieces add up to n
+    for length in sorted((x for x in left if x <= room and left[x] > 0), reverse=True):
+        count, part = min(left[length], room // length), 1
+        while count:
+            times = min(part, count)
+            steps.append((sums, times, length))
+            sums |= sums << times * length & within
+            count, part = count - times, 2 * part
+        if sums >> room:
+            break
+    best, chosen = sums.bit_length() - 1, []
+    for before, times, length in reversed(steps):
+        if not before >> best & 1:
+            chosen += [length] * times
+            best -= length * times
+    return tuple(chosen)
+
+
+def reduced(counts: dict[int, int], capacity: int) -> tuple[list[Pattern], Counter]:
+    """The sequences that dominance fixes, and the number of pieces of each length that remain."""
     left, fixed = Counter({k: v for k, v in counts.items() if v > 0}), []
-    lengths = sorted(left)
-    for length in reversed(list(lengths)):
+    for length in sorted(left, reverse=True):
         while left[length]:
             left[length] -= 1
-            lengths = [x for x in lengths if left[x]] if not left[length] else lengths
             room = capacity - length
-            fit = bisect.bisect_right(lengths, room) - 1
-            partner = lengths[fit] if fit >= 0 else 0
-            if partner < room and _best_pair(lengths, left, room) > partner:
-                left[length] += 1
-                if length not in lengths:
-                    bisect.insort(lengths, length)
+            partner = max((x for x in left if x <= room and left[x]), default=0)
+            dominates = partner == room or sum(_fullest(left, room)) <= partner
+            left[length] += 1
+            if not dominates:
                 break
             # The same choice holds for all pieces of this length, as long as there are partners.
-            left[length] += 1
             times = left[length] if not partner else left[length] // 2 if partner == length else min(left[length], left[partner])
             fixed.append((times, (length, partner) if partner else (length,)))
             for x in fixed[-1][1]:
                 left[x] -= times
-            lengths = sorted(x for x in left if left[x])
-    return fixed + _best_fit(left, capacity)
+    return fixed, +left
+
+
+def patterns(counts: dict[int, int], capacity: int) -> list[Pattern]:
+    """(times, lengths) of sequences that together hold ``counts`` pieces of each length."""
+    fixed, left = reduced(counts, capacity)
+    size = lambda found: sum(times for times, _ in found)
+    rest = _best_fit(left, capacity)
+    if size(rest) > -(-sum(length * count for length, count in left.items()) // capacity):
+        rest = min(rest, _filled(left, capacity), key=size)
+    return fixed + rest
+
+
+def _filled(left: Counter, capacity: int) -> list[Pattern]:
+    """Sequences that each take the longest piece left and what fills the rest best."""
+    left, found = Counter(left), []
+    while left:
+        longest = max(left)
+        chosen = (longest, *_fullest(left - Counter([longest]), capacity - longest))
+        times = min(left[length] // count for length, count in Counter(chosen).items())
+        found.append((times, chosen))
+        for length in chosen:
+            left[length] -= times
+        left = +left
+    return found
 
 
 def _best_fit(left: Counter, capacity: int) -> list[Pattern]:

@@ -22,8 +22,28 @@ CANDIDATE = ("owned", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 MOST_OWNERS = 1
 
 
-def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
+#: Text scanned at a time, in characters; longer if no pattern can end there.
+STRETCH = 4000
+#: A stretch ends after a character that no pattern takes, or between two words.
+STRETCHES = rf"""(?s).{{{STRETCH}}}.*?(?:(?<=[^A-Za-z0-9+/_.=\-"':\x20])|(?<=[A-Za-z0-9])(?=\x20[A-Za-z0-9])|\z)|.+"""
+
+
+def _stretches(text: Column) -> Column:
+    """The text in stretches that no match crosses, each with its start.  So the work grows with the length of a text,
+    not with the square of its number of matches."""
+    parts = F.when(F.length(text) > STRETCH, F.regexp_extract_all(text, F.lit(STRETCHES), F.lit(0))).otherwise(F.array(text))
+
+    def step(state: Column, part: Column) -> Column:
+        here = F.struct(state["at"].alias("at"), part.alias("text"))
+        return F.struct((state["at"] + F.length(part)).alias("at"), F.concat(state["parts"], F.array(here)).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,text:string>>").alias("parts"))
+    return F.aggregate(parts, start, step, lambda state: state["parts"])
+
+
+def _spans(stretch: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Start and end, in characters, and value of a pattern's matches, from the lengths of what lies between them."""
+    text = stretch["text"]
     gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     lengths = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value"))
@@ -36,10 +56,16 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
         found = F.concat(state["spans"], F.array(span))
         return F.struct(end.alias("at"), F.when(F.length(item["value"]) >= least, found).otherwise(state["spans"]).alias("spans"))
 
-    found = F.aggregate(lengths, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step, lambda state: state["spans"])
+    found = F.aggregate(lengths, F.struct(stretch["at"].alias("at"), nothing.alias("spans")), step, lambda state: state["spans"])
     return F.when(text.rlike(pattern), found).otherwise(nothing)
 
 
+def _apart(stretch: Column) -> Column:
+    """The candidates of a stretch that look like credentials and touch nothing that the patterns found."""
+    base = F.concat(*(stretch[kind] for kind, *_ in PATTERNS))
+    return F.filter(stretch[CANDIDATE[0]], lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+
+
 def _joined(spans: Column) -> Column:
     """kind:start:end of all spans, by start and then by kind in the order of the patterns."""
     order = F.create_map(*(F.lit(x) for i, (kind, *_) in enumerate((*PATTERNS, CANDIDATE)) for x in (kind, i)))
@@ -55,12 +81,12 @@ def secret_spans(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     repository or owner don't add to the counts.  Repeated rows are all kept.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"), F.coalesce("text", F.lit("")).alias("text"))
-    found = rows.select("doc_id", "repository", "owner", *(_spans(F.col("text"), *p).alias(p[0]) for p in (*PATTERNS, CANDIDATE)))
-    base = F.concat(*(F.col(kind) for kind, *_ in PATTERNS))
-    found = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", *(kind for kind, *_ in PATTERNS), base.alias("base"), "owned")
-    apart = F.filter("owned", lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    scanned = F.transform(_stretches(F.col("text")), lambda part: F.struct(*(_spans(part, *p).alias(p[0]) for p in (*PATTERNS, CANDIDATE))))
+    found = rows.select("doc_id", "repository", "owner", scanned.alias("found"))
+    found = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", *(F.flatten(F.col("found")[kind]).alias(kind) for kind, *_ in PATTERNS),
+                         F.flatten(F.transform("found", _apart)).alias("apart"))
     hashed = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.sha2(s["value"], 256).alias("hash")))
-    found = found.select("row", "doc_id", "repository", "owner", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind, *_ in PATTERNS), hashed("base").alias("base"), hashed(apart).alias("owned"))
+    found = found.select("row", "doc_id", "repository", "owner", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind, *_ in PATTERNS), hashed(F.concat(*(F.col(kind) for kind, *_ in PATTERNS))).alias("base"), hashed("apart").alias("owned"))
     found = kept(found, "secrets")
 
     spans = found.select("row", "repository", "owner", F.explode(F.concat("base", "owned")).alias("span"))

@@ -1,26 +1,24 @@
 """Token totals by source, language and tokenizer version, kept up to date by signed changes.
 
 A batch of changes holds a row per document version that comes (+1) or goes (-1): an insert is one row, a delete is
-one row, and a revision is the old version's -1 and the new version's +1.  A batch is committed as the sums of its
-signed counts, in one file that appears at once.  Totals are the sums over all committed batches.  Committing a batch
-again, after a failure or by mistake, changes nothing: of several commits with one batch id, one counts.
+one row, and a revision is the old version's -1 and the new version's +1.  The signed counts of a batch are added to
+the totals that the batch before it left, and the new totals appear at once.  Batches are committed in rising order of
+their numbers, so a batch that comes again, after a failure or by mistake, is known by its number and changes nothing.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillstream.llm.tables import by_piece, table
+from tillstream.llm.tables import by_piece
 from tillstream.llm.tokens import word_tokens
-from tillstream.session import join_path, work_folder
+from tillstream.sinks import files
 
 KEYS = ("source", "lang", "tokenizer")
 MEASURES = ("documents", "characters", "tokens")
+TOTALS = "source string, lang string, tokenizer string, documents long, characters long, tokens long"
 
 
 def signed_counts(changes: DataFrame, tokenizer: str, version: str) -> DataFrame:
@@ -44,23 +42,17 @@ def signed_counts(changes: DataFrame, tokenizer: str, version: str) -> DataFrame
 
 
 def commit_batch(counts: DataFrame, store: str, batch: int) -> None:
-    """Adds one batch's signed counts to the store.  The counts are a row per group, so one file holds them."""
-    counts.coalesce(1).write.parquet(join_path(store, f"batch={batch}", f"commit={uuid.uuid4().hex}"))
+    """Adds a batch's signed counts to the totals in ``store``, unless this or a later batch has been committed."""
+    spark = counts.sparkSession
+    newest = files.latest_version_path(spark, store)
+    if newest and int(newest.rsplit("=", 1)[1]) >= batch:
+        return
+    both = totals(spark, store).unionByName(counts)
+    summed = both.groupBy(*KEYS).agg(*(F.sum(m).alias(m) for m in MEASURES))
+    files.write_version(summed.filter(" or ".join(f"{m} <> 0" for m in MEASURES)).coalesce(1), store, batch)  # a row per group
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
-    """Current totals of every group that still has documents, characters or tokens."""
-    schema = "source string, lang string, tokenizer string, documents long, characters long, tokens long, batch long, commit string"
-    saved = spark.read.schema(schema).option("basePath", store).parquet(store)
-    counts = saved.join(saved.groupBy("batch").agg(F.min("commit").alias("commit")), ["batch", "commit"])
-    summed = counts.groupBy(*KEYS).agg(*(F.sum(m).alias(m) for m in MEASURES))
-    return summed.filter(" or ".join(f"{m} <> 0" for m in MEASURES))
-
-
-def document_token_totals(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Totals after all ``documents`` came in as one batch.  The tokenizer's file is by default in $TOKENIZER_DIR."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    store = work_folder(spark, "token-totals")
-    arrived = table(spark, tables_dir, "documents").select("source", "lang", "text", F.lit(1).alias("change"))
-    commit_batch(signed_counts(arrived, path, os.path.basename(path).removesuffix(".json")), store, batch=0)
-    return totals(spark, store)
+    """Current totals of every group that still has documents, characters or tokens; none before the first batch."""
+    newest = files.latest_version_path(spark, store)
+    return spark.read.schema(TOTALS).parquet(newest) if newest else spark.createDataFrame([], TOTALS)
