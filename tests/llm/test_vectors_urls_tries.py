@@ -77,6 +77,17 @@ def test_urls_are_judged_like_the_listed_ones_that_share_their_tokens(spark):
     assert {tuple(r["matched"] or ()) for r in found if r["url"] == "http://new.org/casino/9"} == {("/casino",)}
 
 
+def test_all_words_of_long_urls_are_learned_from(spark):
+    # Made-up addresses that share 40 words; only the last one tells the blocked ones apart.
+    path = "/".join(f"{a}{b}" for a in "abcdefgh" for b in "vwxyz")
+    urls = [f"http://{site}/{path}/{word}/{i}" for site, word in (("a.net", "casino"), ("b.bad", "casino"), ("c.shop", "books"), ("d.good", "books")) for i in ("p", "q", "r", "s", "t", "u")]
+    listed = {"net/": "block", "bad/": "block", "shop/": "allow", "good/": "allow"}
+    asked = {f"http://new.org/{path}/casino": "block", f"http://new.org/{path}/books": "allow"}
+    found = url_rules.url_verdicts(spark.createDataFrame([(u,) for u in [*urls, *asked]], "url string"), listed).collect()
+    assert {r["url"]: r["verdict"] for r in found if r["url"] in asked} == asked
+    assert all("/casino" in r["matched"] for r in found if r["url"] == f"http://new.org/{path}/casino")
+
+
 def test_urls_without_listed_ones_are_allowed(spark):
     assert url_rules.url_verdicts(spark.createDataFrame([], "url string"), LISTED).count() == 0
     assert url_rules.url_verdicts(spark.createDataFrame([("http://x.y/z",), (None,)], "url string"), LISTED).select("verdict").distinct().collect() == [("allow",)]
