@@ -2,45 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillstream.functions import json_fields as J
 from tillstream.functions import money, timefmt
 from tillstream.operators import records as R
 from tillstream.plans.reports import normalize_label
+from tillstream.sinks import files
 from tillstream.sources import tables
 
 CLEAN_COLUMNS = ("partition", "offset", "event_time", *(n for n in J.PURCHASE_FIELDS if n != "transaction_date"))
 DIMENSIONS = ("hour_start", "product_category", "product_brand", "payment_method")
 
 
-def one_per_transaction(records: DataFrame) -> DataFrame:
-    """The earliest record of each transaction id, and all records without one."""
-    row, place = F.struct(*records.columns), F.struct("event_time", "partition", "offset")
-    with_id = records.filter("transaction_id is not null").groupBy("transaction_id").agg(F.min_by(row, place).alias("row"))
-    return with_id.select("row.*").union(records.filter("transaction_id is null"))
+def one_per_transaction(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the earliest usable record of each transaction id, and of all usable records without one.
+
+    Landing repeats have the same id, so one grouping removes them as well.
+    """
+    row, place = F.struct(*columns), F.struct("event_time", "partition", "offset")
+    own_place = F.when(F.col("transaction_id").isNull(), F.struct("partition", "offset"))
+    first = records.groupBy("transaction_id", own_place.alias("own_place")).agg(F.min_by(row, F.when(F.col("usable"), place)).alias("row"))
+    return first.filter("row is not null").select("row.*")
 
 
-def preferred_spellings(records: DataFrame) -> DataFrame:
+def preferred_spellings(records: DataFrame, labels: Sequence[str]) -> DataFrame:
     """For each label spelling that isn't the preferred one of its normalized form: field, spelling and preferred.
 
     Preferred is the most frequent spelling, among equals the first by code points.
     """
-    stacked = records.select(F.explode(F.array(*[F.struct(F.lit(n).alias("field"), F.col(n).alias("spelling")) for n in J.LABEL_FIELDS])).alias("label"))
+    stacked = records.select(F.explode(F.array(*[F.struct(F.lit(n).alias("field"), F.col(n).alias("spelling")) for n in labels])).alias("label"))
     counted = stacked.select("label.*").filter("spelling is not null").groupBy("field", "spelling").agg(F.count("*").alias("times"))
     counted = counted.withColumn("form", normalize_label(F.col("spelling")))
     best = counted.groupBy("field", "form").agg(F.min_by("spelling", F.struct(-F.col("times"), "spelling")).alias("preferred"))
     return counted.join(best, ["field", "form"]).filter("spelling <> preferred").select("field", "spelling", "preferred")
 
 
-def cleaned(topic: DataFrame) -> DataFrame:
-    """Each purchase once, with one spelling per label; labels that aren't strings become 'unknown'."""
-    records = one_per_transaction(R.usable_records(topic).select(*CLEAN_COLUMNS, "amount6"))
-    spellings = preferred_spellings(records)
-    for name in J.LABEL_FIELDS:
+def cleaned(topic: DataFrame, columns: Sequence[str] = (*CLEAN_COLUMNS, "amount6")) -> DataFrame:
+    """``columns`` of each purchase once, with one spelling per label; labels that aren't strings become 'unknown'.
+
+    With labels, the purchases are read twice, to choose the spellings and to apply them, and so are written first.
+    The written table of spellings tells Spark its size, and a small one doesn't make it shuffle the purchases.
+    """
+    records = one_per_transaction(R.decode_records(topic), columns)
+    labels = [name for name in J.LABEL_FIELDS if name in columns]
+    if not labels:
+        return records
+    records = files.kept(records, "purchases")
+    spellings = files.kept(preferred_spellings(records, labels), "spellings")
+    for name in labels:
         mine = spellings.filter(F.col("field") == name).select(F.col("spelling").alias(name), "preferred")
         records = records.join(mine, name, "left").withColumn(name, F.coalesce("preferred", name, F.lit(J.UNKNOWN))).drop("preferred")
-    return records
+    return records.select(*columns)
 
 
 def clean_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,4 +90,4 @@ def _subsets() -> str:
 
 def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Figures for every filter of a sales dashboard, from the cleaned purchases."""
-    return cube(cleaned(tables.topic_records(spark, tables_dir)))
+    return cube(cleaned(tables.topic_records(spark, tables_dir), ("event_time", *J.LABEL_FIELDS, "customer_id", "amount6")))
