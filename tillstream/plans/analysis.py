@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillstream.functions import json_fields as J
 from tillstream.functions import money, timefmt
@@ -15,6 +15,8 @@ from tillstream.sources import tables
 
 CLEAN_COLUMNS = ("partition", "offset", "event_time", *(n for n in J.PURCHASE_FIELDS if n != "transaction_date"))
 DIMENSIONS = ("hour_start", "product_category", "product_brand", "payment_method")
+#: Every subset of the four dimensions is the beginning of one of these orders.
+ORDERS = ((0, 1, 2, 3), (1, 2, 3, 0), (2, 3, 0, 1), (3, 0, 1, 2), (0, 2, 1, 3), (1, 3, 0, 2))
 
 
 def one_per_transaction(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,26 +68,28 @@ def clean_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cube(purchases: DataFrame) -> DataFrame:
     """Revenue, purchases and distinct customers for every combination of the dimensions, with all subtotals.
 
-    Sums roll up from the finest groups.  Customers don't add up, so each subset first gets its distinct customers,
-    spread over all tasks by customer, and then counts them; no task holds the customers of a group.
+    Everything rolls up from the finest groups.  Customers don't add up, so for each subset of the dimensions only the
+    first of a customer's rows with the same values in it is counted.  These are found by sorting each customer's rows,
+    which are together in a task, and not by a shuffle for each subset.
     """
     rows = purchases.withColumn("hour_start", timefmt.bucket_start(F.col("event_time"), 3600))
-    dims = ", ".join(DIMENSIONS)
     fine = rows.groupBy(*DIMENSIONS).agg(money.exact_sum(F.col("amount6")).alias("revenue"), F.count("*").alias("purchases"))
-    sums = fine.cube(*DIMENSIONS).agg(F.grouping_id().alias("subset"), money.exact_sum(F.col("revenue")).alias("revenue"), F.sum("purchases").alias("purchases"))
-    buyers = rows.filter("customer_id is not null").select(*DIMENSIONS, "customer_id").distinct()
-    each = purchases.sparkSession.sql(f"SELECT {dims}, grouping_id(customer_id, {dims}) AS subset, customer_id FROM {{buyers}} GROUP BY GROUPING SETS ({_subsets()})", buyers=buyers)
-    counts = each.groupBy("subset", *DIMENSIONS).agg(F.count("*").alias("customers"))
-    # A union instead of a join, as nulls stand for "all".
-    both = sums.withColumn("customers", F.lit(0)).unionByName(counts.withColumns({"revenue": F.lit(0).cast("decimal(38,6)"), "purchases": F.lit(0)}))
-    total = both.groupBy("subset", *DIMENSIONS).agg(money.exact_sum(F.col("revenue")).alias("revenue"), F.sum("purchases").alias("transaction_count"), F.sum("customers").alias("customers"))
-    return total.filter("transaction_count > 0").select(*DIMENSIONS, money.revenue(F.col("revenue")).alias("total_revenue"), "transaction_count", "customers")
-
-
-def _subsets() -> str:
-    """All subsets of the dimensions, each with the customer."""
-    chosen = [[d for i, d in enumerate(DIMENSIONS) if bits >> i & 1] for bits in range(1 << len(DIMENSIONS))]
-    return ", ".join(f"({', '.join([*subset, 'customer_id'])})" for subset in chosen)
+    buyers = rows.filter("customer_id is not null").select(*DIMENSIONS, "customer_id").distinct().repartition("customer_id")
+    firsts = {}
+    for order in ORDERS:
+        for n in range(len(order) + 1):
+            subset = sum(1 << len(order) - 1 - i for i in order[n:])  # as grouping_id counts
+            if subset not in firsts:
+                names = [DIMENSIONS[i] for i in order]
+                same = Window.partitionBy("customer_id", *names[:n]).orderBy(*(names[n:] or ["customer_id"]))
+                firsts[subset] = f"first_{subset}"
+                buyers = buyers.withColumn(firsts[subset], (F.row_number().over(same) == 1).cast("int"))
+    names = [firsts[subset] for subset in sorted(firsts)]
+    counts = buyers.groupBy(*DIMENSIONS).agg(*(F.sum(name).alias(name) for name in names))
+    total = fine.join(counts, list(DIMENSIONS), "left").cube(*DIMENSIONS).agg(
+        F.grouping_id().alias("subset"), money.exact_sum(F.col("revenue")).alias("revenue"), F.sum("purchases").alias("transaction_count"),
+        F.array(*(F.coalesce(F.sum(name), F.lit(0)) for name in names)).alias("customers"))
+    return total.select(*DIMENSIONS, money.revenue(F.col("revenue")).alias("total_revenue"), "transaction_count", F.expr("customers[int(subset)]").alias("customers"))
 
 
 def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
