@@ -49,7 +49,7 @@ def scored(purchases: DataFrame) -> DataFrame:
 
 def customer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every customer scored for campaigns and loyalty offers."""
-    return scored(cleaned(tables.topic_records(spark, tables_dir)))
+    return scored(cleaned(tables.topic_records(spark, tables_dir), ("customer_id", "event_time", "amount6")))
 
 
 def catalogued(purchases: DataFrame) -> DataFrame:
