@@ -79,4 +79,5 @@ def catalogued(purchases: DataFrame) -> DataFrame:
 
 def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the product table, to join reports with, and returns it."""
-    return files.kept(catalogued(cleaned(tables.topic_records(spark, tables_dir))), "product-catalog")
+    columns = ("product_id", "product_name", "product_category", "product_brand", "product_price", "event_time")
+    return files.kept(catalogued(cleaned(tables.topic_records(spark, tables_dir), columns)), "product-catalog")
