@@ -112,3 +112,16 @@ def test_numbers_that_are_not_finite_survive_a_round_trip(spark):
     value = bytes(records.encode_purchases(landed).first()["value"]).decode()
     again = records.landed_rows(topic_df(spark, [(0, 0, 1, value)])).first()
     assert str(again) == str(first)
+
+
+def test_one_number_that_is_not_finite_beside_a_missing_one(spark):
+    from tillstream.plans import records
+
+    # Made-up purchases; the last name only reads like a member.
+    texts = ['{"total_amount":null,"product_price":NaN}', '{"total_amount":1.5,"product_price":-Infinity}',
+             '{"product_name":"\\"product_price\\":\\"NaN\\""}']
+    landed = records.landed_rows(topic_df(spark, [(0, i, 1, text) for i, text in enumerate(texts)]))
+    values = {r["offset"]: bytes(r["value"]).decode() for r in records.encode_purchases(landed).collect()}
+    assert '"product_price":NaN,' in values[0] and '"total_amount":null,' in values[0]
+    assert '"product_price":-Infinity,' in values[1] and '"total_amount":1.5,' in values[1]
+    assert '"product_name":"\\"product_price\\":\\"NaN\\""' in values[2]

@@ -1,6 +1,6 @@
 """Physical plans: pruned scans, no Python in batch summaries, bounded exchanges."""
 
-from tillstream.plans import summaries
+from tillstream.plans import records, summaries
 
 
 def plan_text(df):
@@ -23,3 +23,8 @@ def test_backfill_decodes_the_topic_once(spark, sf001):
     df = summaries.backfill_summaries(spark, sf001)
     df.collect()
     assert plan_text(df).count("ReusedExchange") >= 2
+
+
+def test_encoding_serializes_each_row_once(spark, sf001):
+    plan = plan_text(records.encode_transactions(spark, sf001))
+    assert plan.count("ignoreNullFields") == 1
