@@ -76,6 +76,15 @@ def test_extra_fields_keep_their_json(spark):
     assert extras == {"shipping": '{"city":"Natal","days":2}', "tags": '["a"]', "coupon": "null"}
 
 
+def test_only_documents_with_extra_fields_are_searched_for_marks(spark):
+    column = R.extra_fields(F.col("doc"), F.col("value").cast("string"))
+    assert "rlike" not in str(column).partition(" THEN ")[0] and "rlike" in str(column)
+    # Made-up records without extra fields, and one whose extra field is an empty text.
+    rows = [(0, 0, 1, "{}"), (0, 1, 1, None), (0, 2, 1, "[1]"), (0, 3, 1, purchase(brand="NaN")), (0, 4, 1, '{"":"NaN"}')]
+    found = R.decode_records(topic_df(spark, rows)).select("offset", column.alias("x")).collect()
+    assert {r["offset"]: r["x"] for r in found} == {0: None, 1: None, 2: None, 3: None, 4: {"": '"NaN"'}}
+
+
 def test_unusual_json_and_large_numbers(spark):
     from rows import topic_df
     from tillstream.operators import records as R

encode_transactions: search only documents with extra fields for marks

Symptom: landing a purchase took far more CPU time for its extra fields than most purchases need, and encode_transactions lands every record first.
Evidence: every record's text went through a regular expression that looks for strings like "NaN", before it was known whether there are any extra fields; decoding 1,118,840 records took 61 s of JVM CPU.
Fix: list the extra fields first, and prepare their text only where there are some.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1157 -> 940 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 63 -> 62 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6496 -> 4930 s, shuffle 8.87 -> 8.87 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.22 GB, longest task 101 -> 113 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1192 -> 1030 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 68 -> 73 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -125,12 +125,15 @@ def quarantined_records(topic: DataFrame) -> DataFrame:
 
 
 def extra_fields(doc: Column, text: Column) -> Column:
-    """Top-level members of ``doc``, which was parsed from ``text``, beyond the purchase fields, as name -> JSON text."""
-    members = J.with_marks(text, doc).try_cast("map<string,variant>")
-    known = F.array(*[F.lit(name) for name in J.PURCHASE_FIELDS])
-    extras = F.map_filter(members, lambda k, v: ~F.array_contains(known, k))
-    as_text = F.transform_values(extras, lambda k, v: J.without_marks(F.to_json(v)))
-    return F.when(F.size(as_text) > 0, as_text)
+    """Top-level members of ``doc``, which was parsed from ``text``, beyond the purchase fields, as name -> JSON text.
+
+    Most documents have none, so only those that do are searched for strings to mark.
+    """
+    def extras(members: Column) -> Column:
+        return F.map_filter(members.try_cast("map<string,variant>"), lambda k, v: ~k.isin(*J.PURCHASE_FIELDS))
+
+    as_text = F.transform_values(extras(J.with_marks(text, doc)), lambda k, v: J.without_marks(F.to_json(v)))
+    return F.when(F.size(extras(doc)) > 0, as_text)
 
 
 def with_defaults(records: DataFrame) -> DataFrame:
