@@ -1,6 +1,6 @@
 """Physical plans: pruned scans, no Python in batch summaries, bounded exchanges."""
 
-from tillstream.plans import records, summaries
+from tillstream.plans import outputs, records, summaries
 
 
 def plan_text(df):
@@ -28,3 +28,9 @@ def test_backfill_decodes_the_topic_once(spark, sf001):
 def test_encoding_serializes_each_row_once(spark, sf001):
     plan = plan_text(records.encode_transactions(spark, sf001))
     assert plan.count("ignoreNullFields") == 1
+
+
+def test_output_check_decodes_the_topic_once(spark, sf001):
+    # The sums of all outputs are read from one table that is made beforehand.
+    report = outputs.validate_outputs(spark, sf001)
+    assert "from_json" not in plan_text(report)

validate_outputs: sum the topic once for all outputs

Symptom: validate_outputs shuffled far more than it read.
Evidence: the plan computed the sums per window and labels eight times, once for each output that uses them, because Spark pushes each output's filters into them; 1,118,840 records took 423 MB of shuffle written and 746 MB read.
Fix: write these sums to a work folder once, and total every output from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1022 -> 605 s, shuffle 3.05 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.87 GB, longest task 24 -> 33 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4403 -> 1988 s, shuffle 15.76 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.79 GB, longest task 34 -> 42 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1003 -> 536 s, shuffle 3.05 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.87 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.functions import money, timefmt
 from tillstream.operators import windows as W
 from tillstream.plans import summaries
+from tillstream.sinks import files
 
 
 def summary_documents(all_rows: DataFrame) -> DataFrame:
@@ -37,8 +38,10 @@ def validate_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     exactly one (window, category, payment, brand) group, so its counts and
     exact sums give the input totals, and the summaries are its roll-ups.  The
     summary documents are the summary rows, so their totals are the tables'.
+    The aggregate is kept in a work folder, as each output would otherwise
+    compute it anew.
     """
-    fine = W.fine_grain_candidates(summaries.usable(spark, tables_dir))
+    fine = files.kept(W.fine_grain_candidates(summaries.usable(spark, tables_dir)), "sums")
     input_totals = fine.agg(F.sum("record_count").alias("row_count"),
                             money.revenue(money.exact_sum(F.col("raw_revenue"))).alias("revenue"))
     per_table = summaries.summaries_from_fine(fine).groupBy("table_name").agg(
