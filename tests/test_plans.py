@@ -34,3 +34,8 @@ def test_output_check_decodes_the_topic_once(spark, sf001):
     # The sums of all outputs are read from one table that is made beforehand.
     report = outputs.validate_outputs(spark, sf001)
     assert "from_json" not in plan_text(report)
+
+
+def test_repeats_are_found_without_shuffling_values(spark, sf001):
+    plan = plan_text(records.repeated_transaction_report(spark, sf001))
+    assert "first(digest" in plan and "first(value" not in plan
